@@ -47,5 +47,5 @@ def is_fresh(last_updated: Column, checked_at: Column, count: Column, unit: Colu
     return (
         F.when(last_updated.isNull() | count.isNull(), F.lit(None).cast("boolean"))
         .when(unit == "d", days < count)
-        .when(seconds_limit.isNotNull(), elapsed < count * seconds_limit)
+        .when(seconds_limit.isNotNull(), elapsed < count.cast("decimal(38,0)") * seconds_limit)
     )

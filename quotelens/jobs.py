@@ -13,15 +13,20 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens.operators import caps as caps_ops
+from quotelens.operators import freshness, insights, quality, ranking
 from quotelens.operators import leaderboards as lb
-from quotelens.operators.periods import to_date
-from quotelens.plans.staging import stage_quotes
+from quotelens.operators.periods import to_date, to_datetime
+from quotelens.session import new_run_dir
+from quotelens import schemas
+from quotelens.plans import staging
+from quotelens.plans.staging import stage_quotes as build_staged
 from quotelens.sources.tables import read_table
 
 
 def staged_view(spark: SparkSession, base: str) -> DataFrame:
     """Staged quotes over the folder's raw quotes and caps, computed lazily."""
-    return stage_quotes(read_table(spark, base, "raw_quotes"), read_table(spark, base, "market_caps"))
+    return build_staged(read_table(spark, base, "raw_quotes"), read_table(spark, base, "market_caps"))
 
 
 def latest_quote_date(spark: SparkSession, base: str) -> dt.date:
@@ -146,3 +151,149 @@ def chg_this_quarter_iso_year(spark: SparkSession, base: str, as_of=None) -> Dat
 def all_leaderboards(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """All fifteen boards for ``as_of`` as one long table, from one scan."""
     return lb.all_leaderboards(staged_view(spark, base), _as_of(spark, base, as_of))
+
+
+def _raw(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "raw_quotes")
+
+
+def _caps(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "market_caps")
+
+
+def latest_quote_time(spark: SparkSession, base: str) -> dt.datetime:
+    """Time of the latest raw quote (now when there are none)."""
+    latest = _raw(spark, base).agg(F.max("call_at")).first()[0]
+    return latest if latest is not None else dt.datetime.now()
+
+
+def top_gainers(spark: SparkSession, base: str, as_of=None, period: str = "this_week", n: int = 25) -> DataFrame:
+    """The top ``n`` ranks of a change board (ties at the cut included)."""
+    return ranking.top_n(_board(spark, base, "chg", period, as_of), lb.RANK_COLUMNS["chg"], n)
+
+
+def top_value_stocks(spark: SparkSession, base: str, as_of=None, period: str = "this_week", n: int = 25) -> DataFrame:
+    """The top ``n`` ranks of a value board (ties at the cut included)."""
+    return ranking.top_n(_board(spark, base, "val", period, as_of), lb.RANK_COLUMNS["val"], n)
+
+
+def top_volume_stocks(spark: SparkSession, base: str, as_of=None, period: str = "this_week", n: int = 25) -> DataFrame:
+    """The top ``n`` ranks of a volume board (ties at the cut included)."""
+    return ranking.top_n(_board(spark, base, "vol", period, as_of), lb.RANK_COLUMNS["vol"], n)
+
+
+def sector_value(spark: SparkSession, base: str, as_of=None, period: str = "this_year") -> DataFrame:
+    """Sectors ranked by summed per-stock mean index value over ``period``."""
+    return insights.sector_value(staged_view(spark, base), _as_of(spark, base, as_of), period)
+
+
+def sector_volume(spark: SparkSession, base: str, as_of=None, period: str = "this_year") -> DataFrame:
+    """Sectors ranked by summed per-stock mean traded volume over ``period``."""
+    return insights.sector_volume(staged_view(spark, base), _as_of(spark, base, as_of), period)
+
+
+def busiest_weekday(spark: SparkSession, base: str) -> DataFrame:
+    """Weekdays ranked by mean traded volume per quote."""
+    return insights.busiest_period(staged_view(spark, base), "weekday")
+
+
+def busiest_week(spark: SparkSession, base: str) -> DataFrame:
+    """Sunday-based weeks of each year ranked by mean traded volume per quote."""
+    return insights.busiest_period(staged_view(spark, base), "week")
+
+
+def busiest_month(spark: SparkSession, base: str) -> DataFrame:
+    """Months of each year ranked by mean traded volume per quote."""
+    return insights.busiest_period(staged_view(spark, base), "month")
+
+
+def busiest_year(spark: SparkSession, base: str) -> DataFrame:
+    """Years ranked by mean traded volume per quote."""
+    return insights.busiest_period(staged_view(spark, base), "year")
+
+
+def trailing_movers(
+    spark: SparkSession, base: str, as_of=None, span: str = "7 days", direction: str = "gainers", n: int = 25
+) -> DataFrame:
+    """Largest gainers (or losers) over a trailing span ending at ``as_of``.
+
+    ``as_of`` is a timestamp and defaults to the latest raw quote's time.
+    """
+    end = to_datetime(as_of) if as_of is not None else latest_quote_time(spark, base)
+    return insights.trailing_movers(staged_view(spark, base), end, span, direction, n)
+
+
+def index_level(spark: SparkSession, base: str) -> DataFrame:
+    """Cap-weighted index level per half-hour poll slot."""
+    return insights.index_level(staged_view(spark, base))
+
+
+def poll_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Collector monitoring: quotes, tickers and time span per poll slot."""
+    return insights.poll_coverage(_raw(spark, base))
+
+
+def approx_active_tickers(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct tickers quoted per calendar day."""
+    return insights.approx_active_tickers(_raw(spark, base))
+
+
+def approx_volume_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile volume per sector and month."""
+    return insights.approx_volume_quantiles(staged_view(spark, base))
+
+
+def before_close_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Raw quotes taken before the 16:30 collection cutoff."""
+    return quality.before_close(_raw(spark, base))
+
+
+def dedupe_raw_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Raw quotes reduced to one row per ticker and call time."""
+    return quality.dedupe_quotes(_raw(spark, base))
+
+
+def quarantine_raw_quotes(spark: SparkSession, base: str) -> DataFrame:
+    """Raw quotes set aside for leaderboards, with their reasons.
+
+    Both the quarantined and the clean rows are written to a fresh folder
+    under the work folder; the quarantined rows are returned.
+    """
+    clean, quarantined = quality.quarantine_quotes(_raw(spark, base))
+    run = new_run_dir(spark, "quarantine")
+    quarantined.write.parquet(f"{run}/quarantined")
+    clean.write.parquet(f"{run}/clean")
+    return spark.read.schema(quarantined.schema).parquet(f"{run}/quarantined")
+
+
+def cap_weights(spark: SparkSession, base: str) -> DataFrame:
+    """Each ticker's share of total market capitalisation."""
+    return caps_ops.cap_weights(_caps(spark, base))
+
+
+def missing_caps(spark: SparkSession, base: str) -> DataFrame:
+    """Quoted tickers that staging drops for want of a usable cap."""
+    return caps_ops.missing_caps(_raw(spark, base), _caps(spark, base))
+
+
+def last_updated(spark: SparkSession, base: str) -> DataFrame:
+    """When each table, and each ticker in it, was last written."""
+    return freshness.last_updated({"raw_quotes": _raw(spark, base), "market_caps": _caps(spark, base)})
+
+
+def freshness_check(spark: SparkSession, base: str) -> DataFrame:
+    """Answers to the requested freshness checks."""
+    rules = read_table(spark, base, "freshness_rules")
+    return freshness.freshness_check(rules, {"raw_quotes": _raw(spark, base), "market_caps": _caps(spark, base)})
+
+
+def stage_quotes(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Build the staged quote table, replacing any earlier contents of ``target``.
+
+    ``target`` defaults to a fresh folder under the work folder. The table is
+    partitioned by call date; the returned DataFrame reads it back with the
+    staged columns.
+    """
+    target = target or f"{new_run_dir(spark, 'staged')}/stg_quotes"
+    staging.write_staged(staged_view(spark, base), target, "overwrite")
+    return staging.read_staged(spark, target).select(*schemas.STAGED_COLUMNS)

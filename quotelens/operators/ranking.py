@@ -1,7 +1,8 @@
 """Dense ranking without funnelling every row through one task.
 
 ``dense_rank() OVER (ORDER BY m DESC)`` with no partition moves the whole
-input to a single task. Here the input is checkpointed once, its distinct
+input to a single task. Here the input is written once to the work folder
+(it is read several times), its distinct
 values are counted, and when they exceed what one task should sort
 (``MAX_VALUES_PER_TASK``) they are split into value buckets at approximate
 quantiles. Each bucket is numbered by a window partitioned on the bucket, and
@@ -19,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelens.sources.sinks import materialize as write_once
+
 _VALUE = "_rank_value"
 _BUCKET = "_rank_bucket"
 
@@ -49,24 +52,24 @@ def dense_rank(
     rank_col: str,
     descending: bool = True,
     by: Sequence[str] = (),
-    checkpoint: bool = True,
+    materialize: bool = True,
 ) -> DataFrame:
     """Add ``rank_col``: the dense rank of ``value_col`` within each ``by`` group.
 
     The highest value ranks 1 when ``descending``; ties share a rank, ranks
     have no gaps, and nulls rank after every value. ``df`` is read several
-    times, so by default it is checkpointed first (this runs its plan now).
-    With ``checkpoint=False`` the plan stays lazy, every group is numbered in
-    one bucket and ``df`` is recomputed for each read.
+    times, so by default it is written once first (this runs its plan now).
+    With ``materialize=False`` the plan stays lazy, every group is numbered
+    in one bucket and ``df`` is recomputed for each read.
     """
     by = list(by)
-    if checkpoint:
-        df = df.checkpoint(eager=True)
+    if materialize:
+        df = write_once(df, "ranked")
     value = F.col(_VALUE)
     values = df.select(*by, F.col(value_col).alias(_VALUE)).distinct()
     boundaries: dict[tuple, list[float]] = {}
     buckets = 1
-    if checkpoint:
+    if materialize:
         distinct = values.count()
         buckets = max(1, math.ceil(distinct / MAX_VALUES_PER_TASK))
     if buckets > 1:

@@ -173,3 +173,186 @@ _ISO_NAMES = [f"{m}_{p}_iso_year" for m in ("val", "vol", "chg") for p in ("this
 BOARD_SQL: dict[str, str] = {
     name: board_sql(name[:3], name[4:]) for name in _BOARD_NAMES + _ISO_NAMES
 }
+
+
+def top_sql(measure: str, n: int = 25, period: str = "this_week") -> str:
+    rank = {"val": "stock_value_rank", "vol": "stock_volume_rank", "chg": "price_change_rank"}[measure]
+    return f"SELECT * FROM ({board_sql(measure, period)}) WHERE {rank} <= {n}"
+
+
+TOP_GAINERS_SQL = top_sql("chg")
+TOP_VALUE_STOCKS_SQL = top_sql("val")
+TOP_VOLUME_STOCKS_SQL = top_sql("vol")
+
+_VOLUME_UNITS = "CAST(CAST(total_volume AS DECIMAL(38, 6)) * 1000000 AS HUGEINT)"
+
+
+def sector_sql(measure: str, period: str = "this_year") -> str:
+    if measure == "val":
+        unit, den, col, rank = "CAST(round(stock_index * 100) AS BIGINT)", "n" if period != "today" else "n * 100", "total_index", "sector_value_rank"
+        scale = 100.0 if period != "today" else 1.0
+    else:
+        unit, den, col, rank, scale = _VOLUME_UNITS, "n * 1000000", "total_volume", "sector_volume_rank", 1.0
+    return f"""WITH {AS_OF_CTE}, {STAGED_QUOTES_CTE.strip()},
+rows AS (SELECT *, {unit} AS u FROM staged WHERE {_PERIOD_SQL[period]}),
+per_stock AS (SELECT sector, ticker_symbol, stock_name, industry, sum(u) AS s, count(u) AS n FROM rows GROUP BY ALL),
+per_sector AS (
+  SELECT sector, sum(CASE WHEN n > 0 THEN sign(s) * ((2 * abs(s) + {den}) // (2 * {den})) END) AS steps, count(*) AS stocks
+  FROM per_stock GROUP BY sector
+),
+board AS (SELECT sector, CAST(steps AS DOUBLE) / {scale} AS {col}, stocks FROM per_sector)
+SELECT CAST(dense_rank() OVER (ORDER BY {col} DESC NULLS LAST) AS INTEGER) AS {rank}, sector, {col}, stocks FROM board"""
+
+
+SECTOR_VALUE_SQL = sector_sql("val")
+SECTOR_VOLUME_SQL = sector_sql("vol")
+
+
+def busiest_sql(cols: str) -> str:
+    return f"""WITH {STAGED_QUOTES_CTE.strip()},
+agg AS (SELECT {cols}, sum({_VOLUME_UNITS}) AS s, count({_VOLUME_UNITS}) AS n, count(*) AS quotes FROM staged GROUP BY {cols}),
+board AS (SELECT {cols}, {_mean_sql('s', 'n', 1_000_000, 0)} AS avg_volume, quotes FROM agg)
+SELECT CAST(dense_rank() OVER (ORDER BY avg_volume DESC NULLS LAST) AS INTEGER) AS busiest_rank, {cols}, avg_volume, quotes FROM board"""
+
+
+BUSIEST_WEEKDAY_SQL = busiest_sql("call_at_weekday")
+BUSIEST_WEEK_SQL = busiest_sql("call_at_year, call_at_week")
+BUSIEST_MONTH_SQL = busiest_sql("call_at_year, call_at_month")
+BUSIEST_YEAR_SQL = busiest_sql("call_at_year")
+
+AS_OF_TS_CTE = "params AS (SELECT max(call_at) AS as_of FROM raw_quotes)"
+
+# Gainers over the 7 days ending at the latest raw quote, top 25 ranks.
+TRAILING_MOVERS_SQL = f"""WITH {AS_OF_TS_CTE}, {STAGED_QUOTES_CTE.strip()},
+rows AS (
+  SELECT * FROM staged
+  WHERE call_at > (SELECT as_of - INTERVAL 7 DAY FROM params) AND call_at <= (SELECT as_of FROM params) AND price IS NOT NULL
+),
+bounds AS (SELECT ticker_symbol, stock_name, industry, min(call_at) AS t0, max(call_at) AS t1 FROM rows GROUP BY ALL),
+prices AS (SELECT ticker_symbol, stock_name, industry, call_at, min(price) AS price FROM rows GROUP BY ALL),
+ends AS (
+  SELECT b.ticker_symbol, b.stock_name, b.industry, f.price AS starting_price, l.price AS ending_price FROM bounds b
+  JOIN prices f ON f.ticker_symbol = b.ticker_symbol AND f.stock_name = b.stock_name AND f.industry = b.industry AND f.call_at = b.t0
+  JOIN prices l ON l.ticker_symbol = b.ticker_symbol AND l.stock_name = b.stock_name AND l.industry = b.industry AND l.call_at = b.t1
+),
+units AS (
+  SELECT *, CAST(CAST(ending_price AS DECIMAL(24, 6)) - CAST(starting_price AS DECIMAL(24, 6)) AS DECIMAL(38, 6)) AS d,
+    CAST(CAST(starting_price AS DECIMAL(24, 6)) * 1000000 AS HUGEINT) AS su,
+    CAST((CAST(ending_price AS DECIMAL(24, 6)) - CAST(starting_price AS DECIMAL(24, 6))) * 1000000 AS HUGEINT) AS du
+  FROM ends
+),
+board AS (
+  SELECT ticker_symbol, stock_name, industry, starting_price, ending_price, CAST(round(d, 2) AS DOUBLE) AS point_change,
+    CASE WHEN su <> 0 THEN CAST(sign(du) * sign(su) * ((2 * abs(du) * 1000 + abs(su)) // (2 * abs(su))) AS DOUBLE) / 10.0 END AS pcnt_change
+  FROM units
+),
+ranked AS (
+  SELECT CAST(dense_rank() OVER (ORDER BY pcnt_change DESC) AS INTEGER) AS mover_rank, * FROM board WHERE pcnt_change IS NOT NULL
+)
+SELECT * FROM ranked WHERE mover_rank <= 25"""
+
+INDEX_LEVEL_SQL = f"""WITH {STAGED_QUOTES_CTE.strip()},
+kept AS (
+  SELECT aprx_datetime, ticker_symbol, stock_index FROM staged WHERE stock_index IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY aprx_datetime, ticker_symbol ORDER BY call_at DESC, stock_index ASC) = 1
+)
+SELECT aprx_datetime, CAST(sum(CAST(round(stock_index * 100) AS BIGINT)) AS DOUBLE) / 100.0 AS index_level, count(*) AS tickers
+FROM kept GROUP BY aprx_datetime"""
+
+_SLOT = "date_trunc('hour', call_at) + to_minutes(CAST(30 * ((minute(call_at) + 15) // 30) AS BIGINT))"
+
+POLL_COVERAGE_SQL = f"""SELECT {_SLOT} AS aprx_datetime, count(*) AS quotes, count(DISTINCT ticker_symbol) AS tickers,
+  min(call_at) AS first_call_at, max(call_at) AS last_call_at, count(*) FILTER (WHERE price IS NULL) AS null_prices
+FROM raw_quotes GROUP BY 1"""
+
+_RAW = "call_at, ticker_symbol, stock_name, sector, industry, hq_location, total_vol, price, change_point, change_percentage"
+
+BEFORE_CLOSE_QUOTES_SQL = f"SELECT {_RAW} FROM raw_quotes WHERE hour(call_at) * 60 + minute(call_at) < 990"
+
+DEDUPE_RAW_QUOTES_SQL = f"""SELECT {_RAW} FROM raw_quotes
+QUALIFY row_number() OVER (
+  PARTITION BY ticker_symbol, call_at
+  ORDER BY price DESC NULLS LAST, stock_name DESC NULLS LAST, sector DESC NULLS LAST, industry DESC NULLS LAST,
+    hq_location DESC NULLS LAST, total_vol DESC NULLS LAST, change_point DESC NULLS LAST, change_percentage DESC NULLS LAST
+) = 1"""
+
+_VOLUME_OK = (
+    "(regexp_matches(replace(total_vol, ' ', ''), '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)[KM]$') "
+    "AND TRY_CAST(left(replace(total_vol, ' ', ''), length(replace(total_vol, ' ', '')) - 1) AS DECIMAL(38, 9)) IS NOT NULL)"
+)
+
+QUARANTINE_RAW_QUOTES_SQL = f"""WITH copies AS (
+  SELECT *, row_number() OVER (PARTITION BY {_RAW}) AS copy_no FROM raw_quotes
+),
+tagged AS (
+  SELECT {_RAW}, list_sort(list_filter([
+    CASE WHEN hq_location IS NULL OR NOT contains(hq_location, ', ') THEN 'bad_location' END,
+    CASE WHEN total_vol IS NOT NULL AND NOT {_VOLUME_OK} THEN 'bad_volume' END,
+    CASE WHEN price <= 0 THEN 'nonpositive_price' END,
+    CASE WHEN price IS NULL THEN 'null_price' END,
+    CASE WHEN copy_no > 1 THEN 'repeat' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM copies
+)
+SELECT * FROM tagged WHERE len(reasons) > 0"""
+
+_CAPS_LATEST = """caps_latest AS (
+  SELECT ticker_symbol, market_cap, call_at FROM market_caps
+  QUALIFY row_number() OVER (PARTITION BY ticker_symbol ORDER BY call_at DESC, market_cap DESC NULLS LAST) = 1
+)"""
+
+CAP_WEIGHTS_SQL = f"""WITH {_CAPS_LATEST},
+usable AS (SELECT ticker_symbol, market_cap FROM caps_latest WHERE market_cap IS NOT NULL),
+total AS (SELECT sum(market_cap) AS t FROM usable)
+SELECT ticker_symbol, market_cap, CAST(market_cap AS DOUBLE) / CAST(t AS DOUBLE) AS weight FROM usable, total WHERE t <> 0"""
+
+MISSING_CAPS_SQL = f"""WITH {_CAPS_LATEST},
+quoted AS (
+  SELECT ticker_symbol, count(*) AS quote_rows, min(call_at) AS first_call_at, max(call_at) AS last_call_at
+  FROM raw_quotes GROUP BY ticker_symbol
+)
+SELECT q.ticker_symbol, q.quote_rows, q.first_call_at, q.last_call_at,
+  CASE WHEN c.ticker_symbol IS NULL THEN 'no_cap_row' ELSE 'null_cap' END AS reason
+FROM quoted q LEFT JOIN caps_latest c ON q.ticker_symbol = c.ticker_symbol
+WHERE c.market_cap IS NULL"""
+
+LAST_UPDATED_SQL = """SELECT 'raw_quotes' AS table_name, CAST(NULL AS VARCHAR) AS ticker_symbol, max(call_at) AS last_updated
+FROM raw_quotes HAVING max(call_at) IS NOT NULL
+UNION ALL SELECT 'raw_quotes', ticker_symbol, max(call_at) FROM raw_quotes WHERE ticker_symbol IS NOT NULL GROUP BY ticker_symbol
+UNION ALL SELECT 'market_caps', CAST(NULL AS VARCHAR), max(call_at) FROM market_caps HAVING max(call_at) IS NOT NULL
+UNION ALL SELECT 'market_caps', ticker_symbol, max(call_at) FROM market_caps WHERE ticker_symbol IS NOT NULL GROUP BY ticker_symbol"""
+
+FRESHNESS_CHECK_SQL = """WITH events AS (
+  SELECT 'raw_quotes' AS table_name, ticker_symbol, call_at FROM raw_quotes
+  UNION ALL SELECT 'market_caps', ticker_symbol, call_at FROM market_caps
+),
+answered AS (
+  SELECT r.rule_id, r.checked_at,
+    (SELECT max(e.call_at) FROM events e
+      WHERE e.table_name = r.target_table AND (r.ticker_symbol IS NULL OR e.ticker_symbol = r.ticker_symbol)
+        AND e.call_at <= r.checked_at) AS last_updated,
+    CASE WHEN regexp_matches(r.max_age, '^[0-9]+[smhdSMHD]$') THEN TRY_CAST(left(r.max_age, length(r.max_age) - 1) AS BIGINT) END AS limit_count,
+    CASE WHEN regexp_matches(r.max_age, '^[0-9]+[smhdSMHD]$') THEN lower(right(r.max_age, 1)) END AS limit_unit
+  FROM freshness_rules r
+)
+SELECT rule_id, last_updated, limit_count, limit_unit,
+  CASE
+    WHEN last_updated IS NULL OR limit_count IS NULL THEN NULL
+    WHEN limit_unit = 'd' THEN (CAST(checked_at AS DATE) - CAST(last_updated AS DATE)) < limit_count
+    ELSE (epoch_us(checked_at) - epoch_us(last_updated)) // 1000000
+      < CAST(limit_count AS HUGEINT) * CASE limit_unit WHEN 's' THEN 1 WHEN 'm' THEN 60 ELSE 3600 END
+  END AS is_fresh
+FROM answered"""
+
+
+def _board_entries(name: str) -> str:
+    m = name[:3]
+    rank = {"val": "stock_value_rank", "vol": "stock_volume_rank", "chg": "price_change_rank"}[m]
+    col = {"val": "avg_index", "vol": "avg_volume", "chg": "pcnt_change"}[m]
+    return (
+        f"SELECT '{name}' AS board, {rank} AS board_rank, ticker_symbol, stock_name, industry, {col} AS measure "
+        f"FROM ({BOARD_SQL[name]})"
+    )
+
+
+ALL_LEADERBOARDS_SQL = "\nUNION ALL\n".join(_board_entries(n) for n in _BOARD_NAMES)
