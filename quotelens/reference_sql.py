@@ -169,10 +169,31 @@ FROM board"""
 _BOARD_NAMES = [f"{m}_{p}" for m in ("val", "vol", "chg") for p in ("today", "this_week", "this_month", "this_quarter", "this_year")]
 _ISO_NAMES = [f"{m}_{p}_iso_year" for m in ("val", "vol", "chg") for p in ("this_month", "this_quarter")]
 
-# One query per board, keyed by board name (e.g. ``val_this_week``).
-BOARD_SQL: dict[str, str] = {
-    name: board_sql(name[:3], name[4:]) for name in _BOARD_NAMES + _ISO_NAMES
-}
+# One query per board: stocks ranked by mean value (val), mean volume (vol)
+# or percent price change (chg) over the period containing the reporting date.
+VAL_TODAY_SQL = board_sql("val", "today")
+VAL_THIS_WEEK_SQL = board_sql("val", "this_week")
+VAL_THIS_MONTH_SQL = board_sql("val", "this_month")
+VAL_THIS_QUARTER_SQL = board_sql("val", "this_quarter")
+VAL_THIS_YEAR_SQL = board_sql("val", "this_year")
+VAL_THIS_MONTH_ISO_YEAR_SQL = board_sql("val", "this_month_iso_year")
+VAL_THIS_QUARTER_ISO_YEAR_SQL = board_sql("val", "this_quarter_iso_year")
+VOL_TODAY_SQL = board_sql("vol", "today")
+VOL_THIS_WEEK_SQL = board_sql("vol", "this_week")
+VOL_THIS_MONTH_SQL = board_sql("vol", "this_month")
+VOL_THIS_QUARTER_SQL = board_sql("vol", "this_quarter")
+VOL_THIS_YEAR_SQL = board_sql("vol", "this_year")
+VOL_THIS_MONTH_ISO_YEAR_SQL = board_sql("vol", "this_month_iso_year")
+VOL_THIS_QUARTER_ISO_YEAR_SQL = board_sql("vol", "this_quarter_iso_year")
+CHG_TODAY_SQL = board_sql("chg", "today")
+CHG_THIS_WEEK_SQL = board_sql("chg", "this_week")
+CHG_THIS_MONTH_SQL = board_sql("chg", "this_month")
+CHG_THIS_QUARTER_SQL = board_sql("chg", "this_quarter")
+CHG_THIS_YEAR_SQL = board_sql("chg", "this_year")
+CHG_THIS_MONTH_ISO_YEAR_SQL = board_sql("chg", "this_month_iso_year")
+CHG_THIS_QUARTER_ISO_YEAR_SQL = board_sql("chg", "this_quarter_iso_year")
+
+BOARD_SQL: dict[str, str] = {name: globals()[f"{name.upper()}_SQL"] for name in _BOARD_NAMES + _ISO_NAMES}
 
 
 def top_sql(measure: str, n: int = 25, period: str = "this_week") -> str:
