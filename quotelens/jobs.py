@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators import caps as caps_ops
-from quotelens.operators import freshness, insights, quality, ranking
+from quotelens.operators import freshness, insights, members, quality, ranking
 from quotelens.operators import leaderboards as lb
 from quotelens.operators.periods import to_date, to_datetime
 from quotelens.session import new_run_dir
 from quotelens import schemas
 from quotelens.plans import staging
 from quotelens.plans.staging import stage_quotes as build_staged
+from quotelens.sources import pages, payloads, sinks
 from quotelens.sources.tables import read_table
 
 
@@ -297,3 +298,88 @@ def stage_quotes(spark: SparkSession, base: str, target: str | None = None) -> D
     target = target or f"{new_run_dir(spark, 'staged')}/stg_quotes"
     staging.write_staged(staged_view(spark, base), target, "overwrite")
     return staging.read_staged(spark, target).select(*schemas.STAGED_COLUMNS)
+
+
+def _payloads(spark: SparkSession, base: str, name: str) -> DataFrame:
+    return read_table(spark, base, name)
+
+
+def html_constituents(spark: SparkSession, base: str) -> DataFrame:
+    """Member rows of every stored member-list page."""
+    return pages.html_constituents(read_table(spark, base, "member_pages"))
+
+
+def decode_quotes(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Decoded quote replies, one per request; undecodable ones are set aside.
+
+    The decoded rows go to ``<target>/decoded`` and the quarantined replies,
+    with their reason, to ``<target>/quarantine`` (``target`` defaults to a
+    fresh folder under the work folder). Returns the decoded rows.
+    """
+    target = target or new_run_dir(spark, "decode_quotes")
+    decoded, quarantined = payloads.decode_quote_payloads(_payloads(spark, base, "quote_payloads"))
+    decoded = decoded.select(*schemas.DECODED_QUOTES.fieldNames())
+    sinks.write_parquet(quarantined, f"{target}/quarantine", "overwrite")
+    sinks.write_parquet(decoded, f"{target}/decoded", "overwrite")
+    return spark.read.schema(schemas.DECODED_QUOTES).parquet(f"{target}/decoded")
+
+
+def _cap_lookups(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    return payloads.decode_cap_payloads(_payloads(spark, base, "cap_payloads"))
+
+
+def cap_snapshot(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """The market-cap table as of ``as_of`` (default: every lookup counts)."""
+    lookups, _ = _cap_lookups(spark, base)
+    return payloads.cap_snapshot(lookups, to_datetime(as_of) if as_of is not None else None)
+
+
+def cap_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Every decoded cap lookup appended to the history table at ``target``.
+
+    Lookups already in the table (by request id) are not appended again, so
+    a rerun adds nothing. Quarantined replies go to ``<target>_quarantine``.
+    Returns the history table.
+    """
+    target = target or f"{new_run_dir(spark, 'cap_history')}/cap_history"
+    lookups, quarantined = _cap_lookups(spark, base)
+    sinks.append_new(lookups.select(*schemas.CAP_LOOKUPS.fieldNames()), target, schemas.CAP_LOOKUPS, ["request_id"])
+    sinks.write_parquet(quarantined, f"{target}_quarantine", "append")
+    return spark.read.schema(schemas.CAP_LOOKUPS).parquet(target)
+
+
+def quote_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Raw-quote rows built from decoded quote replies and the member list."""
+    decoded, _ = payloads.decode_quote_payloads(_payloads(spark, base, "quote_payloads"))
+    return members.quote_snapshot(decoded, html_constituents(spark, base))
+
+
+def member_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Members added, removed or changed between consecutive page fetches."""
+    return members.member_changes(html_constituents(spark, base))
+
+
+def upsert_market_caps(
+    spark: SparkSession, base: str, target: str | None = None, table: str | None = "market_caps"
+) -> DataFrame:
+    """Merge the latest cap lookups into the market-cap table by ticker.
+
+    The merged table becomes the current version under ``target`` (default:
+    a fresh folder under the work folder) and of the catalog table
+    ``table``; it is returned as read back.
+    """
+    target = target or f"{new_run_dir(spark, 'market_caps')}/market_caps"
+    merged = caps_ops.upsert_caps(_caps(spark, base), cap_snapshot(spark, base))
+    return sinks.replace_whole(merged, target, schemas.MARKET_CAPS, table)
+
+
+def overwrite_market_caps(
+    spark: SparkSession, base: str, target: str | None = None, table: str | None = "market_caps"
+) -> DataFrame:
+    """Replace the market-cap table whole with the current snapshot.
+
+    The snapshot becomes the current version under ``target`` and of the
+    catalog table ``table``; no earlier row is part of it.
+    """
+    target = target or f"{new_run_dir(spark, 'market_caps')}/market_caps"
+    return sinks.replace_whole(cap_snapshot(spark, base), target, schemas.MARKET_CAPS, table)

@@ -377,3 +377,70 @@ def _board_entries(name: str) -> str:
 
 
 ALL_LEADERBOARDS_SQL = "\nUNION ALL\n".join(_board_entries(n) for n in _BOARD_NAMES)
+
+
+def _json_number(field: str) -> str:
+    path = f"'$.{field}'"
+    return (
+        f"CASE WHEN json_type(body, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+        f"THEN CAST(json_extract(body, {path}) AS DOUBLE) "
+        f"WHEN json_type(body, {path}) = 'VARCHAR' AND regexp_full_match(json_extract_string(body, {path}), '[+-]?[0-9]+([.][0-9]+)?') "
+        f"THEN CAST(json_extract_string(body, {path}) AS DOUBLE) END"
+    )
+
+
+_DECODABLE = "error IS NULL AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'"
+
+# Quote replies decoded to typed fields, one row per decodable request.
+DECODE_QUOTES_SQL = f"""WITH once AS (
+  SELECT * FROM quote_payloads QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at) = 1
+)
+SELECT request_id, ticker_symbol, date_trunc('second', fetched_at) AS call_at,
+  CASE WHEN json_type(body, '$.total_vol') = 'VARCHAR' THEN json_extract_string(body, '$.total_vol') END AS total_vol,
+  {_json_number('price')} AS price,
+  {_json_number('change_point')} AS change_point,
+  {_json_number('change_percentage')} AS change_percentage
+FROM once WHERE {_DECODABLE}"""
+
+# Every decodable company-info reply as a cap lookup with a dotted symbol.
+CAP_HISTORY_SQL = f"""WITH once AS (
+  SELECT * FROM cap_payloads QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY fetched_at) = 1
+)
+SELECT request_id, replace(ticker_symbol, '-', '.') AS ticker_symbol,
+  CASE
+    WHEN json_type(body, '$.marketCap') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(body, '$.marketCap') AS BIGINT)
+    WHEN json_type(body, '$.marketCap') = 'VARCHAR' AND regexp_full_match(json_extract_string(body, '$.marketCap'), '[0-9]+')
+      THEN TRY_CAST(json_extract_string(body, '$.marketCap') AS BIGINT)
+  END AS market_cap,
+  fetched_at AS call_at
+FROM once WHERE {_DECODABLE}"""
+
+# The cap table as of now: each ticker's latest decodable lookup.
+CAP_SNAPSHOT_SQL = f"""SELECT ticker_symbol, market_cap, call_at FROM ({CAP_HISTORY_SQL})
+QUALIFY row_number() OVER (PARTITION BY ticker_symbol ORDER BY call_at DESC, request_id DESC) = 1"""
+
+# The cap table merged with the snapshot: the snapshot's cap where it has one,
+# else the current cap, else the later of the two rows.
+UPSERT_MARKET_CAPS_SQL = f"""WITH cur AS (
+  SELECT ticker_symbol, market_cap, call_at FROM market_caps
+  QUALIFY row_number() OVER (PARTITION BY ticker_symbol ORDER BY call_at DESC, market_cap DESC NULLS LAST) = 1
+),
+new AS ({CAP_SNAPSHOT_SQL}),
+both_sides AS (
+  SELECT coalesce(n.ticker_symbol, c.ticker_symbol) AS ticker_symbol,
+    n.market_cap AS n_cap, n.call_at AS n_at, n.ticker_symbol IS NOT NULL AS has_n,
+    c.market_cap AS c_cap, c.call_at AS c_at, c.ticker_symbol IS NOT NULL AS has_c
+  FROM new n FULL OUTER JOIN cur c ON n.ticker_symbol = c.ticker_symbol
+),
+pick AS (
+  SELECT ticker_symbol,
+    CASE WHEN n_cap IS NOT NULL THEN 'n' WHEN c_cap IS NOT NULL THEN 'c'
+         WHEN NOT has_c THEN 'n' WHEN NOT has_n THEN 'c' WHEN n_at >= c_at THEN 'n' ELSE 'c' END AS side,
+    n_cap, n_at, c_cap, c_at
+  FROM both_sides
+)
+SELECT ticker_symbol, CASE side WHEN 'n' THEN n_cap ELSE c_cap END AS market_cap,
+  CASE side WHEN 'n' THEN n_at ELSE c_at END AS call_at
+FROM pick"""
+
+OVERWRITE_MARKET_CAPS_SQL = CAP_SNAPSHOT_SQL

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,3 +47,48 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when there is none yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException:
+        return None
+
+
+def append_new(df: DataFrame, path: str, schema: T.StructType, keys: list[str]) -> None:
+    """Append the rows of ``df`` whose ``keys`` are not yet in the table.
+
+    Rerunning with the same rows appends nothing. The existing keys are
+    read once and anti-joined, a shuffle on the keys on both sides.
+    """
+    check_layout(df, schema, path)
+    existing = read_if_exists(df.sparkSession, path, schema)
+    rows = df if existing is None else df.join(existing.select(*keys), keys, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
+def replace_whole(df: DataFrame, root: str, schema: T.StructType, table: str | None = None) -> DataFrame:
+    """Replace a table whole, so that readers see the old or the new rows.
+
+    The new contents are written to a new version folder under ``root``;
+    only after the write has committed does the catalog table ``table``
+    (when given) switch its location to it, which is a single metadata
+    change. Earlier versions are left for readers still using them.
+    Returns the new version as read back.
+    """
+    spark = df.sparkSession
+    rows = df.select(*schema.fieldNames())
+    check_layout(rows, schema, root)
+    version = f"{root.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    rows.write.mode("errorifexists").parquet(version)
+    if table:
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=version, source="parquet", schema=schema)
+    return spark.read.schema(schema).parquet(version)
