@@ -383,3 +383,13 @@ def overwrite_market_caps(
     """
     target = target or f"{new_run_dir(spark, 'market_caps')}/market_caps"
     return sinks.replace_whole(cap_snapshot(spark, base), target, schemas.MARKET_CAPS, table)
+
+
+def publish_leaderboards(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Stage the folder's quotes into ``target`` and publish the fifteen board
+    views over it. Returns the published (namespace, view_name) pairs."""
+    from quotelens.plans.publish import publish_leaderboards as publish
+
+    target = target or f"{new_run_dir(spark, 'staged')}/stg_quotes"
+    staging.write_staged(staged_view(spark, base), target, "overwrite")
+    return publish(spark, target)

@@ -31,18 +31,21 @@ def with_timestamp(sql: str, name: str, value: str) -> str:
     return sql.replace(f"/*{name}*/", f"TIMESTAMP '{value}' /*{name}*/", 1)
 
 
-STAGED_QUOTES_CTE = f"""
+CAPS_CTE = """
 caps_latest AS (
   SELECT ticker_symbol, market_cap FROM market_caps
   QUALIFY row_number() OVER (PARTITION BY ticker_symbol ORDER BY call_at DESC, market_cap DESC NULLS LAST) = 1
 ),
 usable_caps AS (SELECT ticker_symbol, market_cap FROM caps_latest WHERE market_cap IS NOT NULL),
-cap_total AS (SELECT sum(market_cap) AS total_cap FROM usable_caps),
-raw_parts AS (
+cap_total AS (SELECT sum(market_cap) AS total_cap FROM usable_caps)"""
+
+def staged_cte(source: str, name: str = "staged") -> str:
+    """CTEs staging the rows of ``source`` into ``name``; needs ``CAPS_CTE``."""
+    return f"""{name}_parts AS (
   SELECT r.*, string_split(r.hq_location, ', ') AS loc_parts, replace(r.total_vol, ' ', '') AS vol_text
-  FROM raw_quotes r
+  FROM {source} r
 ),
-staged AS (
+{name} AS (
   SELECT
     r.call_at,
     date_trunc('hour', r.call_at) + to_minutes(CAST(30 * ((minute(r.call_at) + 15) // 30) AS BIGINT)) AS aprx_datetime,
@@ -63,9 +66,13 @@ staged AS (
     r.price, r.change_point, r.change_percentage,
     u.market_cap,
     round(CAST(u.market_cap AS DOUBLE) / CAST(t.total_cap AS DOUBLE) * r.price, 2) AS stock_index
-  FROM raw_parts r JOIN usable_caps u ON r.ticker_symbol = u.ticker_symbol CROSS JOIN cap_total t
+  FROM {name}_parts r JOIN usable_caps u ON r.ticker_symbol = u.ticker_symbol CROSS JOIN cap_total t
 )"""
 
+
+STAGED_QUOTES_CTE = f"""{CAPS_CTE.strip()},
+{staged_cte("raw_quotes")}"""
+
 STAGED_COLUMNS_SQL = (
     "call_at, aprx_datetime, call_at_year, call_at_quarter, call_at_month, call_at_week, "
     "call_at_weekday, ticker_symbol, stock_name, sector, industry, hq_city, hq_state, hq_country, "

@@ -92,3 +92,15 @@ def replace_whole(df: DataFrame, root: str, schema: T.StructType, table: str | N
         else:
             spark.catalog.createTable(table, path=version, source="parquet", schema=schema)
     return spark.read.schema(schema).parquet(version)
+
+
+def write_checked(df: DataFrame, path: str, schema: T.StructType, mode: str = "append") -> DataFrame:
+    """Append ``df`` to (or, with ``overwrite``, replace) the table at ``path``.
+
+    The mode and the batch's columns, order and types are checked before
+    anything is written. Returns the table after the write.
+    """
+    check_mode(mode)
+    check_layout(df, schema, path)
+    df.write.mode(mode).parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
