@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from quotelens import schemas
 from quotelens.operators.quality import dedupe_quotes
-from quotelens.plans.staging import PARTITION_COLUMN, read_staged, stage_quotes, write_staged
+from quotelens.plans.staging import PARTITION_COLUMN, cap_dimension, read_staged, stage_quotes, stage_with_caps, write_staged
 from quotelens.sources.sinks import read_if_exists
 
 
@@ -114,7 +114,8 @@ def backfill_daily(
 
     The raw rows are first written once to ``work`` partitioned by call
     date, so each day's load reads only that day's files instead of scanning
-    all raw rows again. Days before the target's mark are already loaded and
+    all raw rows again, and the cap dimension (one row per listed ticker) is
+    computed once and broadcast to every day's load. Days before the target's mark are already loaded and
     are skipped, so a rerun after a failure restarts at the first unfinished
     day; on the mark's own day only rows after the mark are loaded, so no
     row is staged twice. Returns the target after the last day.
@@ -123,6 +124,9 @@ def backfill_daily(
     raw.withColumn("call_day", F.to_date("call_at")).write.mode("overwrite").partitionBy("call_day").parquet(by_day)
     day_rows = spark.read.schema(T.StructType([*raw.schema.fields, T.StructField("call_day", T.DateType())])).parquet(by_day)
     days = [r[0] for r in day_rows.select("call_day").distinct().orderBy("call_day").collect()]
+    caps_path = f"{work.rstrip('/')}/cap_dimension"
+    cap_dimension(market_caps).write.mode("overwrite").parquet(caps_path)
+    caps = F.broadcast(spark.read.parquet(caps_path))
     mark = high_water_mark(spark, target)
     for day in days:
         if mark is not None and day < mark.date():
@@ -130,7 +134,7 @@ def backfill_daily(
         rows = day_rows.where(F.col("call_day") == F.lit(day)).drop("call_day")
         if mark is not None and day == mark.date():
             rows = rows.where(F.col("call_at") > F.lit(mark).cast("timestamp_ntz"))
-        write_staged(stage_quotes(rows, market_caps), target, "append")
+        write_staged(stage_with_caps(rows, caps), target, "append")
     if read_target(spark, target) is None:
         write_staged(stage_quotes(raw.where(F.lit(False)), market_caps), target, "append")
     return read_staged(spark, target)

@@ -26,14 +26,28 @@ from quotelens.operators.caps import total_cap, usable_caps
 PARTITION_COLUMN = "call_date"
 
 
+def cap_dimension(market_caps: DataFrame) -> DataFrame:
+    """Usable caps with the cap total: ticker_symbol, market_cap, total_cap.
+
+    One row per ticker whose latest cap is not null; the total is over all
+    of them, quoted or not. Small (one row per listed ticker), so loads that
+    stage many batches compute it once and reuse it.
+    """
+    caps = usable_caps(market_caps)
+    return caps.select("ticker_symbol", "market_cap", total_cap(caps).alias("total_cap"))
+
+
 def stage_quotes(raw_quotes: DataFrame, market_caps: DataFrame) -> DataFrame:
     """Staged rows (the 20 columns of ``schemas.STAGED_QUOTES``) for raw quotes.
 
     One row per raw row, repeats kept, whose ticker's latest cap is not null.
     The cap total is over every usable cap, quoted or not.
     """
-    caps = usable_caps(market_caps)
-    total = total_cap(caps)
+    return stage_with_caps(raw_quotes, cap_dimension(market_caps))
+
+
+def stage_with_caps(raw_quotes: DataFrame, caps: DataFrame) -> DataFrame:
+    """Staged rows for raw quotes, given ``cap_dimension`` output."""
     t = F.col("call_at")
     location = F.col("hq_location")
     joined = raw_quotes.join(caps, "ticker_symbol", "inner")
@@ -57,7 +71,7 @@ def stage_quotes(raw_quotes: DataFrame, market_caps: DataFrame) -> DataFrame:
         "change_point",
         "change_percentage",
         F.col("market_cap").cast("bigint").alias("market_cap"),
-        stock_index(F.col("market_cap"), total, F.col("price")).alias("stock_index"),
+        stock_index(F.col("market_cap"), F.col("total_cap"), F.col("price")).alias("stock_index"),
     )
 
 
