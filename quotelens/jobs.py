@@ -393,3 +393,17 @@ def publish_leaderboards(spark: SparkSession, base: str, target: str | None = No
     target = target or f"{new_run_dir(spark, 'staged')}/stg_quotes"
     staging.write_staged(staged_view(spark, base), target, "overwrite")
     return publish(spark, target)
+
+
+def refresh_caps_if_stale(
+    spark: SparkSession, base: str, now=None, limit: str = "1d", target: str | None = None
+) -> DataFrame:
+    """The cap table after a staleness check at ``now`` (default: the current
+    time): unchanged when fresh, else replaced by the snapshot as of ``now``
+    under ``target`` (default: a fresh folder under the work folder)."""
+    from quotelens.operators import collector
+
+    now = to_datetime(now) if now is not None else dt.datetime.now()
+    target = target or f"{new_run_dir(spark, 'market_caps')}/market_caps"
+    lookups, _ = _cap_lookups(spark, base)
+    return collector.refresh_caps_if_stale(_caps(spark, base), lookups, now, target, limit)
