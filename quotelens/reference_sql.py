@@ -451,3 +451,14 @@ SELECT ticker_symbol, CASE side WHEN 'n' THEN n_cap ELSE c_cap END AS market_cap
 FROM pick"""
 
 OVERWRITE_MARKET_CAPS_SQL = CAP_SNAPSHOT_SQL
+
+# The fifteen published board views, one row per view.
+PUBLISH_LEADERBOARDS_SQL = "SELECT * FROM (VALUES " + ", ".join(
+    f"('{ns}', '{m}_{p}')"
+    for m, ns in (("val", "byValue"), ("vol", "byVolume"), ("chg", "byChange"))
+    for p in ("today", "this_week", "this_month", "this_quarter", "this_year")
+) + ") AS views(namespace, view_name)"
+
+# With the cap table older than a day at the current time, the refresh
+# replaces it with the snapshot of every lookup made so far.
+REFRESH_CAPS_IF_STALE_SQL = CAP_SNAPSHOT_SQL

@@ -14,6 +14,8 @@ CASES = {
     "cap_snapshot": ref.CAP_SNAPSHOT_SQL,
     "upsert_market_caps": ref.UPSERT_MARKET_CAPS_SQL,
     "overwrite_market_caps": ref.OVERWRITE_MARKET_CAPS_SQL,
+    "refresh_caps_if_stale": ref.REFRESH_CAPS_IF_STALE_SQL,
+    "publish_leaderboards": ref.PUBLISH_LEADERBOARDS_SQL,
 }
 
 
