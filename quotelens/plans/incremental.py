@@ -12,6 +12,7 @@ reads only the date partitions of that span.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,20 +113,21 @@ def backfill_daily(
 ) -> DataFrame:
     """Rebuild the staged table one calendar day at a time, in date order.
 
-    The raw rows are first written once to ``work`` partitioned by call
-    date, so each day's load reads only that day's files instead of scanning
+    The raw rows are first written once to a new folder under ``work``,
+    partitioned by call date, so each day's load reads only that day's files instead of scanning
     all raw rows again, and the cap dimension (one row per listed ticker) is
     computed once and broadcast to every day's load. Days before the target's mark are already loaded and
     are skipped, so a rerun after a failure restarts at the first unfinished
     day; on the mark's own day only rows after the mark are loaded, so no
     row is staged twice. Returns the target after the last day.
     """
-    by_day = f"{work.rstrip('/')}/raw_by_day"
-    raw.withColumn("call_day", F.to_date("call_at")).write.mode("overwrite").partitionBy("call_day").parquet(by_day)
+    run = f"{work.rstrip('/')}/backfill-{uuid.uuid4().hex[:12]}"
+    by_day = f"{run}/raw_by_day"
+    raw.withColumn("call_day", F.to_date("call_at")).write.mode("errorifexists").partitionBy("call_day").parquet(by_day)
     day_rows = spark.read.schema(T.StructType([*raw.schema.fields, T.StructField("call_day", T.DateType())])).parquet(by_day)
     days = [r[0] for r in day_rows.select("call_day").distinct().orderBy("call_day").collect()]
-    caps_path = f"{work.rstrip('/')}/cap_dimension"
-    cap_dimension(market_caps).write.mode("overwrite").parquet(caps_path)
+    caps_path = f"{run}/cap_dimension"
+    cap_dimension(market_caps).write.mode("errorifexists").parquet(caps_path)
     caps = F.broadcast(spark.read.parquet(caps_path))
     mark = high_water_mark(spark, target)
     for day in days:

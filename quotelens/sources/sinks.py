@@ -45,16 +45,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The Parquet table at ``path``, or None when there is none yet."""
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.limit(0).collect()
-        return df
+        # Reading resolves the path at once and fails when it does not exist.
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
