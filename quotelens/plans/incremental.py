@@ -16,11 +16,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotelens import schemas
 from quotelens.operators.quality import dedupe_quotes
-from quotelens.plans.staging import PARTITION_COLUMN, cap_dimension, read_staged, stage_quotes, stage_with_caps, write_staged
+from quotelens.plans.staging import PARTITION_COLUMN, read_staged, stage_quotes, write_staged
 from quotelens.sources.sinks import read_if_exists
 
 
@@ -113,30 +112,28 @@ def backfill_daily(
 ) -> DataFrame:
     """Rebuild the staged table one calendar day at a time, in date order.
 
-    The raw rows are first written once to a new folder under ``work``,
-    partitioned by call date, so each day's load reads only that day's files instead of scanning
-    all raw rows again, and the cap dimension (one row per listed ticker) is
-    computed once and broadcast to every day's load. Days before the target's mark are already loaded and
-    are skipped, so a rerun after a failure restarts at the first unfinished
-    day; on the mark's own day only rows after the mark are loaded, so no
-    row is staged twice. Returns the target after the last day.
+    The caps are the same for every day of a backfill, so the raw rows are
+    staged against them in one pass and written once to a new folder under
+    ``work``, partitioned by call date; each day's load then reads only that
+    day's files and appends the rows after the target's mark. Days before
+    the mark are already loaded and are skipped, so a rerun after a failure
+    restarts at the first unfinished day; on the mark's own day only rows
+    after the mark are loaded, so no row is staged twice. Returns the target
+    after the last day.
     """
     run = f"{work.rstrip('/')}/backfill-{uuid.uuid4().hex[:12]}"
-    by_day = f"{run}/raw_by_day"
-    raw.withColumn("call_day", F.to_date("call_at")).write.mode("errorifexists").partitionBy("call_day").parquet(by_day)
-    day_rows = spark.read.schema(T.StructType([*raw.schema.fields, T.StructField("call_day", T.DateType())])).parquet(by_day)
-    days = [r[0] for r in day_rows.select("call_day").distinct().orderBy("call_day").collect()]
-    caps_path = f"{run}/cap_dimension"
-    cap_dimension(market_caps).write.mode("errorifexists").parquet(caps_path)
-    caps = F.broadcast(spark.read.parquet(caps_path))
+    by_day = f"{run}/staged_by_day"
+    write_staged(stage_quotes(raw, market_caps), by_day, "overwrite")
+    staged = read_staged(spark, by_day)
+    days = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().orderBy(PARTITION_COLUMN).collect()]
     mark = high_water_mark(spark, target)
     for day in days:
         if mark is not None and day < mark.date():
             continue
-        rows = day_rows.where(F.col("call_day") == F.lit(day)).drop("call_day")
+        rows = staged.where(F.col(PARTITION_COLUMN) == F.lit(day))
         if mark is not None and day == mark.date():
             rows = rows.where(F.col("call_at") > F.lit(mark).cast("timestamp_ntz"))
-        write_staged(stage_with_caps(rows, caps), target, "append")
+        write_staged(rows.select(*schemas.STAGED_COLUMNS), target, "append")
     if read_target(spark, target) is None:
         write_staged(stage_quotes(raw.where(F.lit(False)), market_caps), target, "append")
     return read_staged(spark, target)
