@@ -257,14 +257,18 @@ def dedupe_raw_quotes(spark: SparkSession, base: str) -> DataFrame:
 def quarantine_raw_quotes(spark: SparkSession, base: str) -> DataFrame:
     """Raw quotes set aside for leaderboards, with their reasons.
 
-    Both the quarantined and the clean rows are written to a fresh folder
-    under the work folder; the quarantined rows are returned.
+    Every row is tagged in one pass and written once to a fresh folder under
+    the work folder, split by ``status`` into ``clean`` (the rows staging
+    should read, reasons empty) and ``quarantined``; the quarantined rows
+    are returned.
     """
-    clean, quarantined = quality.quarantine_quotes(_raw(spark, base))
+    tagged = quality.tag_quotes(_raw(spark, base))
+    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantined"))
     run = new_run_dir(spark, "quarantine")
-    quarantined.write.parquet(f"{run}/quarantined")
-    clean.write.parquet(f"{run}/clean")
-    return spark.read.schema(quarantined.schema).parquet(f"{run}/quarantined")
+    tagged.withColumn("status", status).write.partitionBy("status").parquet(f"{run}/rows")
+    schema = tagged.schema.add("status", "string")
+    rows = spark.read.schema(schema).parquet(f"{run}/rows")
+    return rows.where(F.col("status") == "quarantined").drop("status")
 
 
 def cap_weights(spark: SparkSession, base: str) -> DataFrame:

@@ -36,15 +36,9 @@ def dedupe_quotes(raw_quotes: DataFrame) -> DataFrame:
 QUARANTINE_REASONS = ("bad_location", "bad_volume", "nonpositive_price", "null_price", "repeat")
 
 
-def quarantine_quotes(raw_quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw quotes into (clean, quarantined).
-
-    Quarantined rows carry ``reasons``: the sorted distinct reasons among
-    ``null_price``, ``nonpositive_price``, ``bad_volume`` (text that does not
-    parse), ``bad_location`` (no comma-space) and ``repeat`` (every copy of an
-    identical row but one). Identical rows are counted with an aggregate and
-    expanded back into copies, so no row is compared with its neighbours.
-    """
+def tag_quotes(raw_quotes: DataFrame) -> DataFrame:
+    """Raw quotes with ``reasons``, the sorted reasons each row is unusable
+    for leaderboards (empty for a clean row); see ``quarantine_quotes``."""
     counted = raw_quotes.groupBy(*schemas.RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     price = F.col("price")
     base = F.array_compact(
@@ -61,7 +55,19 @@ def quarantine_quotes(raw_quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
     reasons = F.when(F.col("_copy") > 1, F.array_sort(F.array_union(F.col("_base"), F.array(F.lit("repeat"))))).otherwise(
         F.col("_base")
     )
-    tagged = copies.select(*schemas.RAW_COLUMNS, reasons.alias("reasons"))
+    return copies.select(*schemas.RAW_COLUMNS, reasons.alias("reasons"))
+
+
+def quarantine_quotes(raw_quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw quotes into (clean, quarantined).
+
+    Quarantined rows carry ``reasons``: the sorted distinct reasons among
+    ``null_price``, ``nonpositive_price``, ``bad_volume`` (text that does not
+    parse), ``bad_location`` (no comma-space) and ``repeat`` (every copy of an
+    identical row but one). Identical rows are counted with an aggregate and
+    expanded back into copies, so no row is compared with its neighbours.
+    """
+    tagged = tag_quotes(raw_quotes)
     clean = tagged.where(F.size("reasons") == 0).select(*schemas.RAW_COLUMNS)
     quarantined = tagged.where(F.size("reasons") > 0)
     return clean, quarantined
