@@ -304,10 +304,6 @@ def stage_quotes(spark: SparkSession, base: str, target: str | None = None) -> D
     return staging.read_staged(spark, target).select(*schemas.STAGED_COLUMNS)
 
 
-def _payloads(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return read_table(spark, base, name)
-
-
 def html_constituents(spark: SparkSession, base: str) -> DataFrame:
     """Member rows of every stored member-list page."""
     return pages.html_constituents(read_table(spark, base, "member_pages"))
@@ -321,20 +317,21 @@ def decode_quotes(spark: SparkSession, base: str, target: str | None = None) ->
     fresh folder under the work folder). Returns the decoded rows.
     """
     target = target or new_run_dir(spark, "decode_quotes")
-    decoded, quarantined = payloads.decode_quote_payloads(_payloads(spark, base, "quote_payloads"))
+    decoded, quarantined = payloads.decode_quote_payloads(read_table(spark, base, "quote_payloads"))
     decoded = decoded.select(*schemas.DECODED_QUOTES.fieldNames())
     sinks.write_parquet(quarantined, f"{target}/quarantine", "overwrite")
     sinks.write_parquet(decoded, f"{target}/decoded", "overwrite")
     return spark.read.schema(schemas.DECODED_QUOTES).parquet(f"{target}/decoded")
 
 
-def _cap_lookups(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    return payloads.decode_cap_payloads(_payloads(spark, base, "cap_payloads"))
+def decoded_cap_lookups(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Decoded company-info replies as (cap lookups, quarantined replies)."""
+    return payloads.decode_cap_payloads(read_table(spark, base, "cap_payloads"))
 
 
 def cap_snapshot(spark: SparkSession, base: str, as_of=None) -> DataFrame:
     """The market-cap table as of ``as_of`` (default: every lookup counts)."""
-    lookups, _ = _cap_lookups(spark, base)
+    lookups, _ = decoded_cap_lookups(spark, base)
     return payloads.cap_snapshot(lookups, to_datetime(as_of) if as_of is not None else None)
 
 
@@ -346,7 +343,7 @@ def cap_history(spark: SparkSession, base: str, target: str | None = None) -> Da
     Returns the history table.
     """
     target = target or f"{new_run_dir(spark, 'cap_history')}/cap_history"
-    lookups, quarantined = _cap_lookups(spark, base)
+    lookups, quarantined = decoded_cap_lookups(spark, base)
     sinks.append_new(lookups.select(*schemas.CAP_LOOKUPS.fieldNames()), target, schemas.CAP_LOOKUPS, ["request_id"])
     sinks.write_parquet(quarantined, f"{target}_quarantine", "append")
     return spark.read.schema(schemas.CAP_LOOKUPS).parquet(target)
@@ -354,7 +351,7 @@ def cap_history(spark: SparkSession, base: str, target: str | None = None) -> Da
 
 def quote_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Raw-quote rows built from decoded quote replies and the member list."""
-    decoded, _ = payloads.decode_quote_payloads(_payloads(spark, base, "quote_payloads"))
+    decoded, _ = payloads.decode_quote_payloads(read_table(spark, base, "quote_payloads"))
     return members.quote_snapshot(decoded, html_constituents(spark, base))
 
 
@@ -409,5 +406,5 @@ def refresh_caps_if_stale(
 
     now = to_datetime(now) if now is not None else dt.datetime.now()
     target = target or f"{new_run_dir(spark, 'market_caps')}/market_caps"
-    lookups, _ = _cap_lookups(spark, base)
+    lookups, _ = decoded_cap_lookups(spark, base)
     return collector.refresh_caps_if_stale(_caps(spark, base), lookups, now, target, limit)

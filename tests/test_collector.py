@@ -47,7 +47,7 @@ def test_refresh_only_when_stale(spark, tmp_path):
 
 
 def _cycle(spark, base, start, now, tmp_path):
-    lookups, _ = jobs._cap_lookups(spark, base)
+    lookups, _ = jobs.decoded_cap_lookups(spark, base)
     return collector.ingest_cycle(
         read_table(spark, base, "quote_payloads"),
         pages.html_constituents(read_table(spark, base, "member_pages")),
