@@ -125,18 +125,49 @@ SELECT CAST(dense_rank() OVER (ORDER BY pcnt_change DESC NULLS LAST) AS INT) AS
 FROM board"""
 
 
+AS_OF_SUFFIX = "_as_of"
+
+
+_LABEL_TYPES = {"date": "date", "year": "bigint", "quarter": "bigint", "week": "bigint"}
+
+
+def board_columns(measure: str, period: str) -> list[tuple[str, str]]:
+    """Names and SQL types of a board's columns, in order."""
+    labels = [
+        (n, ("bigint" if measure == "chg" else "string") if n == "month" else _LABEL_TYPES[n])
+        for n in label_names(measure, period)
+    ]
+    key = [("ticker_symbol", "string"), ("stock_name", "string"), ("industry", "string")]
+    if measure == "chg":
+        measures = [(c, "double") for c in ("starting_price", "ending_price", "point_change", "pcnt_change")]
+    else:
+        measures = [(MEASURE_COLUMNS[measure], "double")]
+    return [(RANK_COLUMNS[measure], "int"), *labels, *key, *measures]
+
+
 def publish_leaderboards(spark: SparkSession, staged_path: str) -> DataFrame:
     """Create or replace the fifteen board views over the staged table.
 
+    Each view reports for the reading day. Beside it, a table function
+    ``<view>_as_of(as_of DATE DEFAULT current_date())`` in the same
+    namespace reports for any date the reader passes; it is called after
+    ``USE <namespace>``, as ``SELECT * FROM val_today_as_of(DATE'2024-01-24')``.
     Returns one row per view, as the catalog lists it: namespace,
-    view_name. Nothing is computed: creating a view only stores its SQL.
+    view_name. Nothing is computed: creating a view or function only stores
+    its SQL.
     """
     listings = []
     for measure, namespace in NAMESPACES.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         names = [f"{measure}_{period}" for period in PERIODS]
         for name in names:
-            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {board_view_sql(measure, name[4:], staged_path)}")
+            view_sql = board_view_sql(measure, name[4:], staged_path)
+            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {view_sql}")
+            spark.sql(
+                f"CREATE OR REPLACE FUNCTION {namespace}.{name}{AS_OF_SUFFIX}(as_of DATE DEFAULT current_date()) "
+                f"RETURNS TABLE ({', '.join(f'`{n}` {t}' for n, t in board_columns(measure, name[4:]))}) "
+                f"RETURN {board_view_sql(measure, name[4:], staged_path, 'as_of')}"
+            )
         shown = spark.sql(f"SHOW VIEWS IN {namespace}").where(~F.col("isTemporary") & F.col("viewName").isin(*names))
         listings.append(shown.select(F.lit(namespace).alias("namespace"), F.col("viewName").alias("view_name")))
     return reduce(DataFrame.unionByName, listings)
