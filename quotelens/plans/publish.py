@@ -12,6 +12,7 @@ so a read prunes to the period's files.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +128,25 @@ FROM board"""
 
 AS_OF_SUFFIX = "_as_of"
 
+# Creating a view or function analyses its SQL, which lists the staged
+# table's date folders. Past this many folders Spark lists them with a job
+# of its own; for the thirty creations here listing on the driver is far
+# quicker, so the threshold is raised while they run and restored after.
+_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
+@contextmanager
+def _conf(spark: SparkSession, key: str, value: str):
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
 
 _LABEL_TYPES = {"date": "date", "year": "bigint", "quarter": "bigint", "week": "bigint"}
 
@@ -160,14 +180,15 @@ def publish_leaderboards(spark: SparkSession, staged_path: str) -> DataFrame:
     for measure, namespace in NAMESPACES.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         names = [f"{measure}_{period}" for period in PERIODS]
-        for name in names:
-            view_sql = board_view_sql(measure, name[4:], staged_path)
-            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {view_sql}")
-            spark.sql(
-                f"CREATE OR REPLACE FUNCTION {namespace}.{name}{AS_OF_SUFFIX}(as_of DATE DEFAULT current_date()) "
-                f"RETURNS TABLE ({', '.join(f'`{n}` {t}' for n, t in board_columns(measure, name[4:]))}) "
-                f"RETURN {board_view_sql(measure, name[4:], staged_path, 'as_of')}"
-            )
+        with _conf(spark, _LISTING_THRESHOLD, "1000000"):
+            for name in names:
+                view_sql = board_view_sql(measure, name[4:], staged_path)
+                spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {view_sql}")
+                spark.sql(
+                    f"CREATE OR REPLACE FUNCTION {namespace}.{name}{AS_OF_SUFFIX}(as_of DATE DEFAULT current_date()) "
+                    f"RETURNS TABLE ({', '.join(f'`{n}` {t}' for n, t in board_columns(measure, name[4:]))}) "
+                    f"RETURN {board_view_sql(measure, name[4:], staged_path, 'as_of')}"
+                )
         shown = spark.sql(f"SHOW VIEWS IN {namespace}").where(~F.col("isTemporary") & F.col("viewName").isin(*names))
         listings.append(shown.select(F.lit(namespace).alias("namespace"), F.col("viewName").alias("view_name")))
     return reduce(DataFrame.unionByName, listings)
