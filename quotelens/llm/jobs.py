@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm import exact_copies, language_id, near_copies, phrase_index, source_mix, url_rules
+from quotelens.llm import exact_copies, language_id, near_copies, page_text, perspectives, phrase_index, repeated_passages, source_mix, text_scores, url_rules
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +53,26 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose three-word shingles give almost the same fingerprint."""
     return near_copies.near_copies(table(spark, folder, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, less the passages that an earlier one already has."""
+    docs = table(spark, folder, "documents")
+    return repeated_passages.without_passages(docs, repeated_passages.repeated_passages(docs))
+
+
+def conversation_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as a training text from each participant's point of view."""
+    return perspectives.speaker_views(table(spark, folder, "conversations"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, by a model trained on documents set in common page layouts."""
+    texts = page_text.sample_texts(table(spark, folder, "documents"))
+    return page_text.extract(table(spark, folder, "pages"), page_text.train(page_text.marked_pages(texts)))
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable each document is under a model of nine tenths of them."""
+    docs = table(spark, folder, "documents")
+    return text_scores.score_texts(docs, ~held_out(10)).withColumn("held_out", held_out(10))
