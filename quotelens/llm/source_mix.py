@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.llm.tables import join_spread, saved
+from quotelens.llm.tables import saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 CYCLE = (5.0, 2.0, 1.0)
@@ -49,11 +49,15 @@ def source_sizes(docs: DataFrame, id_col: str, text_col: str, source_col: str) -
     return saved(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.cast("long").alias("size")), "source-sizes")
 
 
-def with_targets(rows: DataFrame, targets: DataFrame, source: Column, by: str) -> DataFrame:
-    """Add source_size, target and rate to each row. Null is a source of its own, which a join on the name alone would miss."""
+def with_targets(rows: DataFrame, targets: DataFrame, source: Column) -> DataFrame:
+    """Add source_size, target and rate to each row. Null is a source of its own, which a join on the name alone would miss.
+
+    ``targets`` is a written table, so Spark knows its size: it goes to all
+    tasks when small, else both sides are shuffled and large sources split.
+    """
     named = lambda source: [F.coalesce(source, F.lit("")).alias("_source"), source.isNull().alias("_unnamed")]
     groups = targets.select(*named(F.col("source")), "source_size", "target", "rate")
-    return join_spread(rows.select("*", *named(source)), groups, ["_source", "_unnamed"], by).drop("_source", "_unnamed")
+    return rows.select("*", *named(source)).join(groups, ["_source", "_unnamed"], "left").drop("_source", "_unnamed")
 
 
 def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0, **shares) -> DataFrame:
@@ -65,7 +69,7 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     options of ``source_targets``.
     """
     sizes = source_sizes(docs, id_col, text_col, source_col)
-    rows = with_targets(sizes, saved(source_targets(sizes, **shares), "source-targets"), F.col("source"), "doc_id")
+    rows = with_targets(sizes, saved(source_targets(sizes, **shares), "source-targets"), F.col("source"))
     copies = copies_of(F.col("rate"), F.col("doc_id"), seed)
     return rows.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
 
@@ -74,6 +78,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """The mixed corpus: each document as often as ``mixing_plan`` takes it, with the columns of ``docs``."""
     targets = saved(source_targets(source_sizes(docs, id_col, text_col, source_col), **shares), "source-targets")
     rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"))
-    rows = with_targets(rows, targets, F.col("row")[source_col], "doc_id")
+    rows = with_targets(rows, targets, F.col("row")[source_col])
     copies = copies_of(F.col("rate"), F.col("doc_id"), seed)
     return rows.where(copies > 0).select("row", F.explode(F.array_repeat(F.lit(0), copies.cast("int")))).select("row.*")

@@ -22,9 +22,10 @@ def join_spread(rows: DataFrame, groups: DataFrame, keys: list[str], by: str | C
 
     One key may hold a large share of all rows. Its rows are therefore dealt
     by ``by`` over 32 partitions, each of which gets a copy of the group's row.
+    The copies are never broadcast: Spark would judge their size by one of them.
     """
     part = F.pmod(F.xxhash64(by), F.lit(SPREAD)).cast("int")
-    copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))).hint("merge")
     return rows.withColumn("_part", part).join(copies, [*keys, "_part"], how).drop("_part")
 
 
