@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quotelens.llm.tables import saved
 from quotelens.llm.words import ALPHANUMERIC, column, in_blocks, split_words
 
-SEGMENT_BYTES = 16 << 20
+SEGMENT_BYTES = 8 << 20
 CANDIDATES = 1 << 20
 INDEX_SCHEMA = "segment long, word binary, n int, places binary, doc_ids array<long>"
 MATCH_SCHEMA = "doc_id long, n_words long, n_hit long, items array<string>, first array<int>, last array<int>"
