@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A literal of this wall-clock time. Spark converts ``datetime`` literals through the time zone of the driver's machine, text it takes as it is."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def snap_half_hour(ts: Column) -> Column:
     """Snap a timestamp to the nearest half hour by its minute alone.
 

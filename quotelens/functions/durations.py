@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 # Seconds per unit for the elapsed-time units; ``d`` counts calendar days.
 UNIT_SECONDS = {"s": 1, "m": 60, "h": 3600}
 
-_LIMIT = r"^([0-9]+)([smhdSMHD])$"
+_FORM = r"([0-9]+)([smhdSMHD])"
+_LIMIT = rf"^{_FORM}\z"
 
 
 def limit_count(limit: Column) -> Column:
@@ -28,7 +29,7 @@ def parse_limit(limit: str) -> tuple[int, str]:
     """Validate a limit given as an argument; raises ``ValueError`` if invalid."""
     if not isinstance(limit, str):
         raise ValueError(f"invalid age limit: {limit!r}")
-    m = re.fullmatch(_LIMIT, limit)
+    m = re.fullmatch(_FORM, limit)
     if not m:
         raise ValueError(f"invalid age limit: {limit!r}")
     return int(m.group(1)), m.group(2).lower()

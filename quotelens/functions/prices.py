@@ -44,8 +44,8 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def to_cents(value: Column) -> Column:
-    """A value with at most two decimals as a whole number of hundredths."""
-    return F.round(value * F.lit(100), 0).cast("bigint")
+    """A value with at most two decimals as a whole number of hundredths; null for NaN."""
+    return F.round(F.when(~F.isnan(value), value) * F.lit(100), 0).cast("bigint")
 
 
 def rounded_mean(total: Column, count: Column, units: int, decimals: int) -> Column:

@@ -13,7 +13,7 @@ VOLUME_SUFFIXES: Mapping[str, int] = {"K": 1_000, "M": 1_000_000}
 # Exact decimal type used while scaling, so 8.2M is 8200000 and not 8199999.99...
 VOLUME_DECIMAL = "decimal(38,9)"
 
-_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def parse_volume_decimal(text: Column, suffixes: Mapping[str, int] = VOLUME_SUFFIXES) -> Column:
@@ -28,7 +28,7 @@ def parse_volume_decimal(text: Column, suffixes: Mapping[str, int] = VOLUME_SUFF
     result = None
     for suffix, factor in suffixes.items():
         branch = number * F.lit(factor).cast("decimal(10,0)")
-        cond = compact.endswith(suffix)
+        cond = text.endswith(suffix)
         result = F.when(cond, branch) if result is None else result.when(cond, branch)
     return result.cast(VOLUME_DECIMAL)
 

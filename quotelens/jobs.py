@@ -330,8 +330,13 @@ def decoded_cap_lookups(spark: SparkSession, base: str) -> tuple[DataFrame, Data
 
 
 def cap_snapshot(spark: SparkSession, base: str, as_of=None) -> DataFrame:
-    """The market-cap table as of ``as_of`` (default: every lookup counts)."""
-    lookups, _ = decoded_cap_lookups(spark, base)
+    """The market-cap table as of ``as_of`` (default: every lookup counts).
+
+    Replies that can't be decoded are set aside, with their reason, in a fresh
+    folder under the work folder.
+    """
+    lookups, quarantined = decoded_cap_lookups(spark, base)
+    sinks.write_parquet(quarantined, f"{new_run_dir(spark, 'cap_snapshot')}/quarantine", "overwrite")
     return payloads.cap_snapshot(lookups, to_datetime(as_of) if as_of is not None else None)
 
 
@@ -397,14 +402,36 @@ def publish_leaderboards(spark: SparkSession, base: str, target: str | None = No
 
 
 def refresh_caps_if_stale(
-    spark: SparkSession, base: str, now=None, limit: str = "1d", target: str | None = None
+    spark: SparkSession, base: str, now=None, limit: str = "1d", target: str | None = None, table: str | None = "market_caps"
 ) -> DataFrame:
     """The cap table after a staleness check at ``now`` (default: the current
     time): unchanged when fresh, else replaced by the snapshot as of ``now``
-    under ``target`` (default: a fresh folder under the work folder)."""
+    under ``target`` (default: a fresh folder under the work folder) and in
+    the catalog table ``table``."""
     from quotelens.operators import collector
 
     now = to_datetime(now) if now is not None else dt.datetime.now()
     target = target or f"{new_run_dir(spark, 'market_caps')}/market_caps"
     lookups, _ = decoded_cap_lookups(spark, base)
-    return collector.refresh_caps_if_stale(_caps(spark, base), lookups, now, target, limit)
+    return collector.refresh_caps_if_stale(_caps(spark, base), lookups, now, target, limit, table)
+
+
+def sector_change(spark: SparkSession, base: str, as_of=None, period: str = "this_year") -> DataFrame:
+    """Sectors ranked by the cap-weighted mean percent change of their stocks over ``period``."""
+    return insights.sector_change(staged_view(spark, base), period, _as_of(spark, base, as_of))
+
+
+def daily_bars(spark: SparkSession, base: str) -> DataFrame:
+    """Open, high, low, close and volume per ticker and day."""
+    return insights.daily_bars(_raw(spark, base))
+
+
+def stale_tickers(spark: SparkSession, base: str, n: int = 14, as_of=None) -> DataFrame:
+    """Index members for which no quote arrived in the last ``n`` poll slots."""
+    return members.stale_tickers(_raw(spark, base), html_constituents(spark, base), n, to_datetime(as_of) if as_of is not None else None)
+
+
+def cap_weight_drift(spark: SparkSession, base: str) -> DataFrame:
+    """How each ticker's share of total market capitalisation changed from refresh to refresh."""
+    lookups, _ = decoded_cap_lookups(spark, base)
+    return caps_ops.cap_weight_drift(lookups)

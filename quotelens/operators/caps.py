@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -83,3 +83,20 @@ def upsert_caps(current: DataFrame, update: DataFrame) -> DataFrame:
     return both.select("ticker_symbol", chosen.alias("_c")).select(
         "ticker_symbol", F.col("_c.market_cap").alias("market_cap"), F.col("_c.call_at").alias("call_at")
     )
+
+
+def cap_weight_drift(lookups: DataFrame) -> DataFrame:
+    """Each ticker's share of total capitalisation, compared with its previous refresh.
+
+    A refresh is all lookups of one date; a ticker's cap there is that of its
+    latest lookup. A refresh in which a ticker has no cap is skipped for it.
+    """
+    day = F.to_date("call_at").alias("refresh_date")
+    latest = lookups.groupBy(day, "ticker_symbol").agg(F.max(F.struct("call_at", "request_id", "market_cap")).alias("_latest"))
+    caps = latest.select("refresh_date", "ticker_symbol", F.col("_latest.market_cap").alias("_cap")).where("_cap IS NOT NULL")
+    totals = caps.groupBy("refresh_date").agg(F.sum(F.col("_cap").cast("decimal(38,0)")).alias("_total")).where("_total <> 0")
+    weights = caps.join(totals, "refresh_date").select("refresh_date", "ticker_symbol", (F.col("_cap") / F.col("_total").cast("double")).alias("weight"))
+    before = Window.partitionBy("ticker_symbol").orderBy("refresh_date")
+    rows = weights.select("*", F.lag("refresh_date").over(before).alias("previous_date"), F.lag("weight").over(before).alias("previous_weight"))
+    change = (F.col("weight") - F.col("previous_weight")).alias("weight_change")
+    return rows.where("previous_date IS NOT NULL").select("refresh_date", "ticker_symbol", "previous_date", "previous_weight", "weight", change)

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotelens import schemas
+from quotelens.functions.calendar import wall_clock
 from quotelens.functions.durations import is_fresh, parse_limit
 from quotelens.operators import members
 from quotelens.operators.quality import CUTOFF_HOUR, CUTOFF_MINUTE
 from quotelens.sources import payloads
-from quotelens.sources.sinks import replace_whole, write_checked
+from quotelens.sources.sinks import read_if_exists, replace_whole, write_checked
 
 REPLIES = T.StructType(
     [
@@ -42,11 +43,17 @@ def fetch_per_symbol(
 
     Each reply lands at ``target`` with request_id, ticker_symbol,
     fetched_at (when the reply came back), body and error (the exception
-    text when the call failed; body is then null). Returns the landed rows.
+    text when the call failed; body is then null). Request ids go on from the
+    largest at ``target``, so later calls never repeat one; one process at a
+    time may land replies there. Returns this call's rows.
     """
+    spark = symbols.sparkSession
+    landed = read_if_exists(spark, target, schemas.QUOTE_PAYLOADS)
+    last = landed.agg(F.max("request_id")).first()[0] if landed is not None else None
+    first_id = 0 if last is None else last + 1
     distinct = symbols.select("ticker_symbol").where(F.col("ticker_symbol").isNotNull()).distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions)
+    # A set number, which adaptive execution leaves alone: lookups wait on the service, not on data.
+    distinct = distinct.repartition(partitions or spark.sparkContext.defaultParallelism)
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -60,11 +67,10 @@ def fetch_per_symbol(
             yield pd.DataFrame(out, columns=REPLIES.fieldNames())
 
     replies = distinct.mapInPandas(call, REPLIES).select(
-        F.monotonically_increasing_id().alias("request_id"), *REPLIES.fieldNames()
+        (F.monotonically_increasing_id() + F.lit(first_id)).alias("request_id"), *REPLIES.fieldNames()
     )
-    spark = symbols.sparkSession
     replies.write.mode("append").parquet(target)
-    return spark.read.schema(schemas.QUOTE_PAYLOADS).parquet(target)
+    return spark.read.schema(schemas.QUOTE_PAYLOADS).parquet(target).where(F.col("request_id") >= first_id)
 
 
 def caps_are_fresh(market_caps: DataFrame, now: dt.datetime, limit: str = "1d") -> bool:
@@ -73,7 +79,7 @@ def caps_are_fresh(market_caps: DataFrame, now: dt.datetime, limit: str = "1d")
     an invalid limit raises ``ValueError``."""
     count, unit = parse_limit(limit)
     last = F.max("call_at")
-    fresh = is_fresh(last, F.lit(now).cast("timestamp_ntz"), F.lit(count), F.lit(unit))
+    fresh = is_fresh(last, wall_clock(now), F.lit(count), F.lit(unit))
     return bool(market_caps.agg(fresh.alias("fresh")).first()["fresh"])
 
 
@@ -102,6 +108,7 @@ def ingest_cycle(
     raw_target: str,
     caps_target: str,
     quarantine_target: str,
+    caps_table: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """One collection cycle for replies with ``start <= fetched_at < now``.
 
@@ -109,14 +116,14 @@ def ingest_cycle(
     replies are decoded (bad ones appended to ``quarantine_target``), turned
     into raw quote rows with the member list as of each reply, appended to
     the raw table at ``raw_target``, and the caps are refreshed when stale
-    at ``now`` (limit one day). Returns (appended rows, cap table after).
+    at ``now`` (limit one day), in the catalog table ``caps_table`` too. Returns (appended rows, cap table after).
     """
     spark: SparkSession = quote_payloads.sparkSession
     empty = spark.createDataFrame([], schemas.RAW_QUOTES)
     if (now.hour, now.minute) >= (CUTOFF_HOUR, CUTOFF_MINUTE):
         return empty, market_caps
-    window = (F.col("fetched_at") >= F.lit(start).cast("timestamp_ntz")) & (
-        F.col("fetched_at") < F.lit(now).cast("timestamp_ntz")
+    window = (F.col("fetched_at") >= wall_clock(start)) & (
+        F.col("fetched_at") < wall_clock(now)
     )
     decoded, quarantined = payloads.decode_quote_payloads(quote_payloads.where(window))
     rows = members.quote_snapshot(decoded, constituents)
@@ -125,5 +132,5 @@ def ingest_cycle(
     batch = spark.read.schema(schemas.RAW_QUOTES).parquet(batch_dir)
     write_checked(batch, raw_target, schemas.RAW_QUOTES, "append")
     quarantined.write.mode("append").parquet(quarantine_target)
-    caps = refresh_caps_if_stale(market_caps, cap_lookups, now, caps_target)
+    caps = refresh_caps_if_stale(market_caps, cap_lookups, now, caps_target, table=caps_table)
     return batch, caps

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelens.functions.calendar import snap_half_hour
 from quotelens.functions.prices import rounded_mean, rounded_ratio, to_cents
+from quotelens.functions.volume import parse_volume
 from quotelens.operators import leaderboards as lb
 from quotelens.operators.periods import filter_period, filter_trailing
 from quotelens.operators.ranking import dense_rank, top_n
@@ -153,3 +154,40 @@ def approx_volume_quantiles(staged: DataFrame, accuracy: int = 10_000) -> DataFr
         "sector", "call_at_year", "call_at_month", "n",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def sector_change(staged: DataFrame, period: str, as_of) -> DataFrame:
+    """Sectors ranked by the cap-weighted mean percent change of their stocks.
+
+    A stock is a (sector, ticker) pair, so a renamed one counts once; its
+    change is that of the change boards. Columns: sector_change_rank, sector,
+    avg_pcnt_change (1 decimal) and stocks (those with a change).
+    """
+    per_stock = filter_period(staged, period, as_of).groupBy("sector", "ticker_symbol").agg(F.max("market_cap").alias("_cap"), *[c.alias(f"_{n}") for n, c in lb.partial_aggregates("chg").items()])
+    change = lb.measure_columns("chg", lambda name: F.col(f"_{name}"))["pcnt_change"]
+    # Changes have one decimal: summed as whole tenths, the mean is exact.
+    tenths = F.round(change * 10, 0).cast("bigint")
+    changed = per_stock.where("_n > 0").select("sector", tenths.alias("_tenths"), F.when(tenths.isNotNull(), F.col("_cap")).alias("_cap"))
+    caps = F.sum(F.col("_cap").cast("decimal(38,0)"))
+    mean = F.when(caps > 0, rounded_ratio(F.sum(F.col("_cap").cast("decimal(38,0)") * F.col("_tenths")), caps).cast("double") / 10.0)
+    board = changed.groupBy("sector").agg(mean.alias("avg_pcnt_change"), F.count("_tenths").alias("stocks"))
+    return dense_rank(board, "avg_pcnt_change", "sector_change_rank").select("sector_change_rank", "sector", "avg_pcnt_change", "stocks")
+
+
+def daily_bars(raw_quotes: DataFrame) -> DataFrame:
+    """One price bar per ticker and day from quotes with a finite price above 0.
+
+    Quotes are first reduced to one row per call time, the lowest price
+    opening or closing the day where several share it, so repeats don't count.
+    """
+    price = F.col("price")
+    good = raw_quotes.where((price > 0) & ~F.isnan(price) & (price < float("inf")))
+    times = good.groupBy("ticker_symbol", "call_at").agg(F.min("price").alias("_low"), F.max("price").alias("_high"), F.max(parse_volume(F.col("total_vol"))).alias("_volume"))
+    return times.groupBy("ticker_symbol", F.to_date("call_at").alias("quote_date")).agg(
+        F.min_by("_low", "call_at").alias("open"),
+        F.max("_high").alias("high"),
+        F.min("_low").alias("low"),
+        F.max_by("_low", "call_at").alias("close"),
+        F.max("_volume").alias("volume"),
+        F.count(F.lit(1)).alias("quotes"),
+    )

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelens.functions.calendar import snap_half_hour, wall_clock
+
 from quotelens.sources.pages import MEMBER_CELLS
 
 DETAIL_CELLS = [c for c in MEMBER_CELLS if c != "ticker_symbol"]
@@ -111,3 +113,25 @@ def quote_snapshot(decoded: DataFrame, constituents: DataFrame) -> DataFrame:
     return joined.select(
         "call_at", "ticker_symbol", *DETAIL_CELLS, "total_vol", "price", "change_point", "change_percentage"
     )
+
+
+def stale_tickers(raw_quotes: DataFrame, constituents: DataFrame, n: int = 14, as_of=None) -> DataFrame:
+    """Listed tickers without a quote in the ``n`` latest poll slots.
+
+    A ticker is listed if it is on the latest page of any address. Columns:
+    ticker_symbol, last_call_at (null if never quoted) and missed_slots, the
+    poll slots since that quote. Quotes and pages after ``as_of`` don't count.
+    """
+    if as_of is not None:
+        raw_quotes = raw_quotes.where(F.col("call_at") <= wall_clock(as_of))
+        constituents = constituents.where(F.col("fetched_at") <= wall_clock(as_of))
+    latest = constituents.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("_latest"))
+    listed = constituents.join(latest, "url").where((F.col("page_id") == F.col("_latest.page_id")) & F.col("ticker_symbol").isNotNull()).select("ticker_symbol").distinct()
+    last = raw_quotes.groupBy("ticker_symbol").agg(F.max("call_at").alias("last_call_at"))
+    slots = raw_quotes.select(snap_half_hour(F.col("call_at")).alias("_slot")).distinct()
+    # One row per half hour of the calendar, however many quotes there are.
+    later = slots.withColumn("_later", F.row_number().over(Window.orderBy(F.col("_slot").desc())) - 1)
+    total = slots.agg(F.count(F.lit(1)).alias("_total"))
+    rows = listed.join(last, "ticker_symbol", "left").withColumn("_slot", snap_half_hour(F.col("last_call_at"))).join(later, "_slot", "left").join(F.broadcast(total))
+    missed = F.coalesce(F.col("_later"), F.col("_total")).cast("bigint")
+    return rows.where(F.col("last_call_at").isNull() | (missed >= n)).select("ticker_symbol", "last_call_at", missed.alias("missed_slots"))

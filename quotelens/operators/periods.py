@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.functions.calendar import wall_clock
+
 PERIODS = ("today", "this_week", "this_month", "this_quarter", "this_year")
 
 Range = tuple[dt.datetime, dt.datetime]
@@ -96,14 +98,10 @@ def period_ranges(period: str, as_of, iso_year: bool = False) -> list[Range]:
     return [(_midnight(lo), _midnight(hi)) for lo, hi in days]
 
 
-def _ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def in_ranges(ts: Column, ranges: Sequence[Range]) -> Column:
     cond = None
     for lo, hi in ranges:
-        part = (ts >= _ts(lo)) & (ts < _ts(hi))
+        part = (ts >= wall_clock(lo)) & (ts < wall_clock(hi))
         cond = part if cond is None else cond | part
     return cond if cond is not None else F.lit(False)
 
@@ -158,7 +156,7 @@ def filter_trailing(df: DataFrame, as_of, span: str, ts_col: str = "call_at") ->
     end = to_datetime(as_of)
     start = trailing_start(end, span)
     ts = F.col(ts_col)
-    cond = (ts > _ts(start)) & (ts <= _ts(end))
+    cond = (ts > wall_clock(start)) & (ts <= wall_clock(end))
     if "call_date" in df.columns:
         df = df.where((F.col("call_date") >= F.lit(start.date())) & (F.col("call_date") <= F.lit(end.date())))
     return df.where(cond)

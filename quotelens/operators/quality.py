@@ -46,7 +46,7 @@ def tag_quotes(raw_quotes: DataFrame) -> DataFrame:
             F.when(~has_location_separator(F.col("hq_location")) | F.col("hq_location").isNull(), F.lit("bad_location")),
             F.when(F.col("total_vol").isNotNull() & parse_volume_decimal(F.col("total_vol")).isNull(), F.lit("bad_volume")),
             F.when(price <= 0, F.lit("nonpositive_price")),
-            F.when(price.isNull(), F.lit("null_price")),
+            F.when(price.isNull() | F.isnan(price), F.lit("null_price")),
         )
     )
     copies = counted.select(

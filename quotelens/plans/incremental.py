@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens import schemas
+from quotelens.functions.calendar import wall_clock
 from quotelens.operators.quality import dedupe_quotes
 from quotelens.plans.staging import PARTITION_COLUMN, read_staged, stage_quotes, write_staged
 from quotelens.sources.sinks import read_if_exists
@@ -63,7 +64,7 @@ def incremental_stage(
         write_staged(stage_quotes(new_raw, market_caps), target, "overwrite")
         return read_staged(spark, target)
     mark = high_water_mark(spark, target)
-    rows = new_raw if mark is None else new_raw.where(F.col("call_at") > F.lit(mark).cast("timestamp_ntz"))
+    rows = new_raw if mark is None else new_raw.where(F.col("call_at") > wall_clock(mark))
     write_staged(stage_quotes(rows, market_caps), target, "append")
     return read_staged(spark, target)
 
@@ -89,11 +90,11 @@ def load_late_rows(
         staged_pairs = None
     else:
         start = mark - lookback
-        candidates = new_raw.where(F.col("call_at") >= F.lit(start).cast("timestamp_ntz"))
+        candidates = new_raw.where(F.col("call_at") >= wall_clock(start))
         staged_pairs = (
             read_staged(spark, target)
             .where(F.col(PARTITION_COLUMN) >= F.lit(start.date()))
-            .where(F.col("call_at") >= F.lit(start).cast("timestamp_ntz"))
+            .where(F.col("call_at") >= wall_clock(start))
             .select("ticker_symbol", "call_at")
         )
     unseen = candidates if staged_pairs is None else candidates.join(staged_pairs, ["ticker_symbol", "call_at"], "left_anti")
@@ -132,7 +133,7 @@ def backfill_daily(
             continue
         rows = staged.where(F.col(PARTITION_COLUMN) == F.lit(day))
         if mark is not None and day == mark.date():
-            rows = rows.where(F.col("call_at") > F.lit(mark).cast("timestamp_ntz"))
+            rows = rows.where(F.col("call_at") > wall_clock(mark))
         write_staged(rows.select(*schemas.STAGED_COLUMNS), target, "append")
     if read_target(spark, target) is None:
         write_staged(stage_quotes(raw.where(F.lit(False)), market_caps), target, "append")

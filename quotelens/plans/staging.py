@@ -80,11 +80,16 @@ def with_partition_column(staged: DataFrame) -> DataFrame:
 
 
 def write_staged(staged: DataFrame, path: str, mode: str) -> None:
-    """Write staged rows partitioned by call date (``append`` or ``overwrite``)."""
+    """Write staged rows partitioned by call date (``append`` or ``overwrite``).
+
+    Rows are brought together by date first, so an ordinary day is one file
+    however many tasks staged it; days too large for one task are split.
+    """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"unsupported write mode {mode!r}")
     (
         with_partition_column(staged.select(*schemas.STAGED_COLUMNS))
+        .hint("rebalance", PARTITION_COLUMN)
         .write.mode(mode)
         .option("partitionOverwriteMode", "static")
         .partitionBy(PARTITION_COLUMN)

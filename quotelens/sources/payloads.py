@@ -13,11 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.functions.calendar import wall_clock
 from quotelens.functions.text import dotted_symbol
 
 # A quoted number the decoder accepts: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?$"
-DIGITS_ONLY = r"^[0-9]+$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+([.][0-9]+)?\z"
+DIGITS_ONLY = r"^[0-9]+\z"
+JSON_INTEGER = r"^-?[0-9]+\z"
 
 # Quarantine reasons, in the order they are tested.
 REASON_ERROR = "error"
@@ -25,7 +27,6 @@ REASON_NO_BODY = "no_body"
 REASON_NOT_OBJECT = "not_json_object"
 
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
 def one_landing_per_request(payloads: DataFrame) -> DataFrame:
@@ -53,12 +54,13 @@ def json_number(value: Column, field: str) -> Column:
     return F.when(numeric | quoted, F.try_variant_get(value, f"$.{field}", "double"))
 
 
-def json_integer(value: Column, field: str) -> Column:
+def json_integer(value: Column, body: Column, field: str) -> Column:
     """``field`` as a 64-bit integer: a JSON integer, or a string of digits
-    only; null for anything else or when it does not fit."""
+    only; null for anything else or when it does not fit. A parsed value no
+    longer tells ``3.0`` from ``3``, so the number's text in ``body`` decides."""
     kind = json_type(value, field)
     text = F.try_variant_get(value, f"$.{field}", "string")
-    integral = kind.isin(*_INTEGER_TYPES) | kind.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    integral = (kind != "STRING") & F.get_json_object(body, f"$.{field}").rlike(JSON_INTEGER)
     quoted = (kind == "STRING") & text.rlike(DIGITS_ONLY)
     return F.when(integral, F.try_variant_get(value, f"$.{field}", "bigint")).when(
         quoted, text.try_cast("bigint")
@@ -131,7 +133,7 @@ def decode_cap_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     lookups = good.select(
         "request_id",
         dotted_symbol(F.col("ticker_symbol")).alias("ticker_symbol"),
-        json_integer(F.col("_json"), "marketCap").alias("market_cap"),
+        json_integer(F.col("_json"), F.col("body"), "marketCap").alias("market_cap"),
         F.col("fetched_at").alias("call_at"),
     )
     return lookups, bad
@@ -144,7 +146,7 @@ def cap_snapshot(lookups: DataFrame, as_of=None) -> DataFrame:
     is kept. ``as_of`` (a timestamp) drops lookups after it. The choice is a
     max over a struct, so it is combined map-side per ticker.
     """
-    rows = lookups if as_of is None else lookups.where(F.col("call_at") <= F.lit(as_of).cast("timestamp_ntz"))
+    rows = lookups if as_of is None else lookups.where(F.col("call_at") <= wall_clock(as_of))
     latest = F.max(F.struct("call_at", "request_id", "market_cap")).alias("_latest")
     return rows.groupBy("ticker_symbol").agg(latest).select(
         "ticker_symbol", F.col("_latest.market_cap").alias("market_cap"), F.col("_latest.call_at").alias("call_at")

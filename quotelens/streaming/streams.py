@@ -30,11 +30,13 @@ from quotelens.functions.calendar import snap_half_hour
 from quotelens.operators import members
 from quotelens.plans.staging import stage_quotes, write_staged
 from quotelens.sources import pages, payloads
+from quotelens.sources.sinks import read_if_exists
 
 BATCH_COLUMN = "batch_id"
 
-# Rows this far behind the latest event time already read may be dropped.
-LATENESS = "4 days"
+# Rows more than four days behind the latest event time already read may be
+# dropped; a watermark also drops those exactly as late as its delay.
+LATENESS = "4 days 1 second"
 # Slots sit up to a quarter hour either side of a quote's time, so watermarks
 # on a slot column allow that much more.
 SLOT_LATENESS = "4 days 30 minutes"
@@ -56,7 +58,7 @@ def with_event_time(df: DataFrame, column: str, delay: str) -> DataFrame:
     return df.withColumn(EVENT_COLUMN, event).withWatermark(EVENT_COLUMN, delay)
 
 
-def read_landed(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1000) -> DataFrame:
     """A stream of the Parquet files landing in ``folder``, oldest first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -87,7 +89,7 @@ def latest_updates(spark: SparkSession, root: str, schema: T.StructType, key: li
 
 
 def _overwrite_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(batch_path(root, batch_id))
@@ -286,12 +288,27 @@ def ingest_stream(
     Each batch decodes its replies (bad ones to ``<target>_quarantine``),
     rereads the stored member pages with ``read_pages`` and takes each
     quote's member row as of its reply time.
+
+    Replies may land any time late. A repeated landing is found by its
+    request id among those taken in by earlier batches, which are kept by
+    reply date in ``<target>_requests``; copies share their reply time, so
+    only the batch's own dates are read.
     """
+    requests = f"{target}_requests"
+    taken = T.StructType([T.StructField("request_id", T.LongType()), T.StructField(BATCH_COLUMN, T.LongType()), T.StructField("fetched_on", T.DateType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded, quarantined = payloads.decode_quote_payloads(batch)
+        batch = batch.withColumn("fetched_on", F.to_date("fetched_at"))
+        first, last = batch.agg(F.min("fetched_on"), F.max("fetched_on")).first()
+        known = read_if_exists(spark, requests, taken)
+        if known is not None and first is not None:
+            # A batch that is run again must not meet its own ids.
+            known = known.where((F.col(BATCH_COLUMN) < batch_id) & F.col("fetched_on").between(first, last))
+            batch = batch.join(known.select("request_id", "fetched_on"), ["request_id", "fetched_on"], "left_anti")
+        _overwrite_batch(batch.select("request_id", "fetched_on"), requests, batch_id, ("fetched_on",))
+        decoded, quarantined = payloads.decode_quote_payloads(batch.drop("fetched_on"))
         rows = members.quote_snapshot(decoded, pages.html_constituents(read_pages()))
         _overwrite_batch(rows, target, batch_id)
         _overwrite_batch(quarantined, f"{target}_quarantine", batch_id)
 
-    return run_available(_one_landing(payload_stream).writeStream.foreachBatch(write), checkpoint)
+    return run_available(payload_stream.writeStream.foreachBatch(write), checkpoint)
