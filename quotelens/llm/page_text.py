@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotelens.llm.tables import saved
+
 # HTML's elements whose text is never shown as prose; their contents are skipped.
 SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "button", "head", "title", "math", "canvas", "audio", "video"}
 # Elements that stand within a line; all others begin and end blocks.
@@ -268,7 +270,8 @@ def main_texts(sources: list[str | None], model: TextModel) -> list[str]:
 def sample_texts(docs: DataFrame, text_col: str = "text", most_rows: int = 400) -> list[str]:
     """At most ``most_rows`` non-empty texts to make training pages from, those with the smallest hash."""
     rows = docs.select(F.col(text_col).alias("text")).where(F.length("text").between(200, 20000))
-    return [r.text for r in rows.orderBy(F.xxhash64("text"), "text").limit(most_rows).collect()]
+    # Written, so that tasks merge their candidates among themselves and not on the driver.
+    return [r.text for r in saved(rows.orderBy(F.xxhash64("text"), "text").limit(most_rows), "sample-texts").collect()]
 
 
 def extract(pages: DataFrame, model: TextModel, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
