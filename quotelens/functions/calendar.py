@@ -65,3 +65,8 @@ def clock_before(ts: Column, hour: int, minute: int) -> Column:
     Seconds and fractions count: 16:29:59.9 is before 16:30, 16:30:00 is not.
     """
     return (F.hour(ts) * F.lit(60) + F.minute(ts)) < F.lit(hour * 60 + minute)
+
+
+def local_time(ts: Column, zone: str) -> Column:
+    """The wall-clock time in ``zone`` at the UTC time ``ts``, with the summer time in force on that date."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), ts)

@@ -13,7 +13,7 @@ VOLUME_SUFFIXES: Mapping[str, int] = {"K": 1_000, "M": 1_000_000}
 # Exact decimal type used while scaling, so 8.2M is 8200000 and not 8199999.99...
 VOLUME_DECIMAL = "decimal(38,9)"
 
-_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
+VOLUME_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def parse_volume_decimal(text: Column, suffixes: Mapping[str, int] = VOLUME_SUFFIXES) -> Column:
@@ -24,7 +24,7 @@ def parse_volume_decimal(text: Column, suffixes: Mapping[str, int] = VOLUME_SUFF
     """
     compact = F.regexp_replace(text, " ", "")
     prefix = F.substring(compact, F.lit(1), F.length(compact) - F.lit(1))
-    number = F.when(prefix.rlike(_NUMBER), prefix.try_cast(VOLUME_DECIMAL))
+    number = F.when(prefix.rlike(VOLUME_NUMBER), prefix.try_cast(VOLUME_DECIMAL))
     result = None
     for suffix, factor in suffixes.items():
         branch = number * F.lit(factor).cast("decimal(10,0)")

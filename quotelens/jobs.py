@@ -22,7 +22,7 @@ from quotelens import schemas
 from quotelens.plans import staging
 from quotelens.plans.staging import stage_quotes as build_staged
 from quotelens.sources import pages, payloads, sinks
-from quotelens.sources.tables import read_table
+from quotelens.sources.tables import read_table, table_path
 
 
 def staged_view(spark: SparkSession, base: str) -> DataFrame:
@@ -391,14 +391,12 @@ def overwrite_market_caps(
     return sinks.replace_whole(cap_snapshot(spark, base), target, schemas.MARKET_CAPS, table)
 
 
-def publish_leaderboards(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Stage the folder's quotes into ``target`` and publish the fifteen board
-    views over it. Returns the published (namespace, view_name) pairs."""
-    from quotelens.plans.publish import publish_leaderboards as publish
+def publish_leaderboards(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the fifteen board views over the folder's quotes and caps, which
+    are read when a view is. Returns the published (namespace, view_name) pairs."""
+    from quotelens.plans.publish import publish_over_raw
 
-    target = target or f"{new_run_dir(spark, 'staged')}/stg_quotes"
-    staging.write_staged(staged_view(spark, base), target, "overwrite")
-    return publish(spark, target)
+    return publish_over_raw(spark, table_path(base, "raw_quotes"), table_path(base, "market_caps"))
 
 
 def refresh_caps_if_stale(
@@ -435,3 +433,18 @@ def cap_weight_drift(spark: SparkSession, base: str) -> DataFrame:
     """How each ticker's share of total market capitalisation changed from refresh to refresh."""
     lookups, _ = decoded_cap_lookups(spark, base)
     return caps_ops.cap_weight_drift(lookups)
+
+
+def member_history(spark: SparkSession, base: str) -> DataFrame:
+    """The index member list as a history table of each member's details."""
+    return members.member_history(html_constituents(spark, base))
+
+
+def collector_outages(spark: SparkSession, base: str, until=None) -> DataFrame:
+    """Runs of scheduled polls in which no quote arrived, up to ``until`` (default: the latest quote)."""
+    return insights.collector_outages(_raw(spark, base), to_datetime(until) if until is not None else None)
+
+
+def localize_quotes(spark: SparkSession, base: str, zone: str = "America/New_York") -> DataFrame:
+    """Raw quotes collected on a UTC clock, brought to the local time of ``zone``."""
+    return quality.localize_quotes(_raw(spark, base), zone)

@@ -33,15 +33,18 @@ def latest_at_or_before(events: DataFrame, rules: DataFrame, keys: list[str]) ->
     """As-of lookup: for each rule, the latest event time ``t`` at or before ``checked_at``.
 
     ``events`` has ``keys`` and ``t``; ``rules`` has ``rule_id``, ``keys`` and
-    ``checked_at``. Events are reduced to distinct times per key, then rules
-    and times share one timeline per (key, day) and a window carries the last
-    time forward. A rule with no earlier time on its day takes the latest time
-    of earlier days, found the same way on a timeline of one row per key and
-    day. No rule is paired with all events, and no window holds more than one
-    day of one key's distinct times, or more than one row per day of a key.
+    ``checked_at``. Exact times are read only for the days on which a rule asks
+    for their key; there rules and distinct times share one timeline and a
+    window carries the last time forward. A rule with no earlier time on its
+    day takes the latest time of earlier days, found the same way on a timeline
+    of one row per key and day. No rule is paired with all events, and no
+    window holds more than one day of one key's distinct times, or more than
+    one row per day of a key.
     """
-    times = events.groupBy(*keys, "t").agg(F.to_date("t").alias("_day"))
+    events = events.withColumn("_day", F.to_date("t"))
     rule_rows = rules.select("rule_id", *keys, "checked_at", F.to_date("checked_at").alias("_day"))
+    rule_days = rule_rows.select(*keys, "_day").distinct()
+    times = events.join(rule_days, [*keys, "_day"], "left_semi").select(*keys, "_day", "t").distinct()
     timeline = times.select(*keys, "_day", F.col("t").alias("_at"), F.lit(0).alias("_kind"),
                             F.lit(None).cast("bigint").alias("rule_id"), F.col("t").alias("_t")).unionByName(
         rule_rows.select(*keys, "_day", F.col("checked_at").alias("_at"), F.lit(1).alias("_kind"), "rule_id",
@@ -54,8 +57,7 @@ def latest_at_or_before(events: DataFrame, rules: DataFrame, keys: list[str]) ->
         .where(F.col("_kind") == 1)
         .select("rule_id", *keys, "_day", "_same_day")
     )
-    daily = times.groupBy(*keys, "_day").agg(F.max("t").alias("_day_max"))
-    rule_days = rule_rows.select(*keys, "_day").distinct()
+    daily = events.groupBy(*keys, "_day").agg(F.max("t").alias("_day_max"))
     # A rule's day sorts before that day's events, so only earlier days count.
     days = daily.select(*keys, "_day", F.lit(1).alias("_kind"), "_day_max").unionByName(
         rule_days.select(*keys, "_day", F.lit(0).alias("_kind"), F.lit(None).cast("timestamp_ntz").alias("_day_max"))
@@ -82,9 +84,11 @@ def freshness_check(rules: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     """
     keys = ["table_name", "_whole", "_ticker"]
     events = None
+    latest_check = rules.agg(F.max("checked_at")).scalar()
     for name, df in tables.items():
-        base = df.select(F.lit(name).alias("table_name"), F.col("ticker_symbol"), F.col("call_at").alias("t"))
-        per_ticker = base.where(F.col("ticker_symbol").isNotNull()).select(
+        base = df.select(F.lit(name).alias("table_name"), F.col("ticker_symbol"), F.col("call_at").alias("t")).where(F.col("t") <= latest_check)
+        asked = rules.where(F.col("target_table") == name).select("ticker_symbol").distinct()
+        per_ticker = base.join(asked, "ticker_symbol", "left_semi").select(
             "table_name", F.lit(False).alias("_whole"), F.col("ticker_symbol").alias("_ticker"), "t"
         )
         whole = base.select("table_name", F.lit(True).alias("_whole"), F.lit("").alias("_ticker"), "t")

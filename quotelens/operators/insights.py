@@ -7,10 +7,10 @@ followed where needed by the distributed dense rank.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.functions.calendar import snap_half_hour
+from quotelens.functions.calendar import snap_half_hour, wall_clock
 from quotelens.functions.prices import rounded_mean, rounded_ratio, to_cents
 from quotelens.functions.volume import parse_volume
 from quotelens.operators import leaderboards as lb
@@ -191,3 +191,34 @@ def daily_bars(raw_quotes: DataFrame) -> DataFrame:
         F.max("_volume").alias("volume"),
         F.count(F.lit(1)).alias("quotes"),
     )
+
+
+# Polls run Monday to Friday, every half hour from 09:30 to 16:00.
+FIRST_POLL_MINUTE = 9 * 60 + 30
+POLLS_PER_DAY = 14
+
+
+def collector_outages(raw_quotes: DataFrame, until=None) -> DataFrame:
+    """Longest runs of scheduled polls in which no quote of any ticker arrived.
+
+    Considered are the polls after the earliest quote's half hour and at least
+    15 minutes before ``until`` (default: the latest quote). Friday's last
+    poll is followed by Monday's first. Columns: first_missed, last_missed and
+    missed_polls. The final window runs over missed polls only, of which the
+    calendar has 14 a day however many quotes there are.
+    """
+    slots = raw_quotes.select(snap_half_hour(F.col("call_at")).alias("_poll")).distinct()
+    end = F.max("call_at") if until is None else F.first(wall_clock(until))
+    span = raw_quotes.agg(F.min("call_at").alias("_start"), end.alias("_end")).where("_start <= _end")
+    days = span.select(snap_half_hour(F.col("_start")).alias("_start"), "_end", F.explode(F.expr("sequence(to_date(_start), to_date(_end))")).alias("_day"))
+    polls = days.where(F.weekday("_day") < 5).withColumn("_nth", F.explode(F.sequence(F.lit(0), F.lit(POLLS_PER_DAY - 1))))
+    poll = F.timestamp_add("MINUTE", F.col("_nth") * 30 + FIRST_POLL_MINUTE, F.col("_day").cast("timestamp_ntz"))
+    # Day 0 is a Monday, so the schedule's polls are numbered without gaps.
+    day = F.date_diff("_day", F.lit("1900-01-01").cast("date"))
+    number = (F.floor(day / 7) * 5 + day % 7) * POLLS_PER_DAY + F.col("_nth")
+    due = polls.select("_start", "_end", poll.alias("_poll"), number.alias("_number")).where("_poll > _start AND _poll <= _end - INTERVAL 15 MINUTES")
+    missed = due.join(slots, "_poll", "left_anti")
+    run = F.col("_number") - F.row_number().over(Window.orderBy("_number"))
+    return missed.withColumn("_run", run).groupBy("_run").agg(
+        F.min("_poll").alias("first_missed"), F.max("_poll").alias("last_missed"), F.count(F.lit(1)).alias("missed_polls")
+    ).drop("_run")

@@ -4,7 +4,7 @@ Member rows come from stored pages (see ``quotelens.sources.pages``). The
 set of pages is small and grows slowly, so per-page windows are cheap; the
 quote side of an as-of lookup is large and is never windowed or sorted by
 ticker. It is joined on ticker with a time-range condition against one
-validity interval per (ticker, page), which the planner broadcasts when the
+validity interval per change of a ticker's details, which the planner broadcasts when the
 interval table is small and otherwise sort-merge joins with adaptive skew
 splitting of the hot ticker.
 """
@@ -74,17 +74,20 @@ def member_changes(constituents: DataFrame) -> DataFrame:
 
 
 def listing_intervals(constituents: DataFrame) -> DataFrame:
-    """Per (ticker, page listing it): the time range in which that page is
-    the latest fetched page listing the ticker.
-
-    Columns: ticker_symbol, valid_from (the page's fetch time), valid_to
-    (the next such page's fetch time, null for the last) and the detail cells.
-    Pages with equal fetch times are ordered by page id, so the earlier one
-    gets an empty range.
+    """Per ticker and change of its details: the time range in which they are
+    those of the latest fetched page listing the ticker.
+
+    Columns: ticker_symbol, valid_from (fetch time of the first page with these
+    details), valid_to (that of the first page with other ones, null for the
+    last) and the detail cells. Pages are ordered by fetch time, then page id.
+    Repeated fetches of an unchanged list add no row, so an as-of join meets
+    each ticker's changes, not its pages.
     """
-    listings = first_listing_per_page(constituents)
     order = Window.partitionBy("ticker_symbol").orderBy("fetched_at", "page_id")
-    return listings.select(
+    details = F.struct(*DETAIL_CELLS)
+    listings = first_listing_per_page(constituents).withColumn("_before", F.lag(details).over(order))
+    changes = listings.where(F.col("_before").isNull() | ~details.eqNullSafe(F.col("_before")))
+    return changes.select(
         "ticker_symbol",
         F.col("fetched_at").alias("valid_from"),
         F.lead("fetched_at").over(order).alias("valid_to"),
@@ -92,6 +95,30 @@ def listing_intervals(constituents: DataFrame) -> DataFrame:
     )
 
 
+def member_history(constituents: DataFrame) -> DataFrame:
+    """Which details each member had on each list address, and from when until when.
+
+    One row per longest run of consecutive pages of a url that list the ticker
+    with equal details. valid_from is the fetch time of the run's first page,
+    valid_to that of the url's next page after the run (null if there is none).
+    A ticker that leaves and returns has two rows.
+    """
+    by_url = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    pages = constituents.select("url", "page_id", "fetched_at").distinct()
+    pages = pages.select("page_id", F.row_number().over(by_url).alias("_number"), F.lead("fetched_at").over(by_url).alias("_next"))
+    by_ticker = Window.partitionBy("url", "ticker_symbol").orderBy("_number")
+    details = F.struct(*DETAIL_CELLS)
+    goes_on = (F.lag("_number").over(by_ticker) == F.col("_number") - 1) & details.eqNullSafe(F.lag(details).over(by_ticker))
+    listings = first_listing_per_page(constituents).join(pages, "page_id").withColumn("_new", F.when(goes_on, 0).otherwise(1))
+    runs = listings.withColumn("_run", F.sum("_new").over(by_ticker)).groupBy("url", "ticker_symbol", "_run").agg(
+        F.min(F.struct("_number", "page_id", "fetched_at", *DETAIL_CELLS)).alias("_first"), F.max(F.struct("_number", "_next")).alias("_last")
+    )
+    return runs.select(
+        "url", "ticker_symbol", F.col("_first.page_id").alias("first_page_id"), *[F.col(f"_first.{c}").alias(c) for c in DETAIL_CELLS],
+        F.col("_first.fetched_at").alias("valid_from"), F.col("_last._next").alias("valid_to"),
+    )
+
+
 def with_listing_as_of(events: DataFrame, constituents: DataFrame, time_column: str) -> DataFrame:
     """``events`` joined with the listing of its ticker in force at
     ``time_column``: from the latest page fetched at or before that time that

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens import schemas
-from quotelens.functions.calendar import clock_before
+from quotelens.functions.calendar import clock_before, local_time
 from quotelens.functions.location import has_location_separator
 from quotelens.functions.volume import parse_volume_decimal
 
@@ -71,3 +71,8 @@ def quarantine_quotes(raw_quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = tagged.where(F.size("reasons") == 0).select(*schemas.RAW_COLUMNS)
     quarantined = tagged.where(F.size("reasons") > 0)
     return clean, quarantined
+
+
+def localize_quotes(raw_quotes: DataFrame, zone: str = "America/New_York") -> DataFrame:
+    """Quotes stamped by a UTC clock, with ``call_at`` in the exchange's local time; repeats and other columns stay as they are."""
+    return raw_quotes.withColumn("call_at", local_time(F.col("call_at"), zone))

@@ -12,6 +12,7 @@ reads only the date partitions of that span.
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +35,16 @@ def read_target(spark: SparkSession, target: str) -> DataFrame | None:
 def high_water_mark(spark: SparkSession, target: str) -> dt.datetime | None:
     """Largest staged call time, or None for a missing or empty table.
 
-    Only the latest date partition is scanned: its date is found from the
-    partition values, which Spark lists without reading files.
+    Only the latest date partition is read: its date comes from the names of
+    the table's files, which Spark has listed anyway.
     """
     staged = read_target(spark, target)
     if staged is None:
         return None
-    last_day = staged.select(PARTITION_COLUMN).distinct().agg(F.max(PARTITION_COLUMN)).first()[0]
-    if last_day is None:
+    days = re.findall(rf"/{PARTITION_COLUMN}=(\d{{4}}-\d\d-\d\d)/", "\n".join(staged.inputFiles()))
+    if not days:
         return None
-    return staged.where(F.col(PARTITION_COLUMN) == F.lit(last_day)).agg(F.max("call_at")).first()[0]
+    return staged.where(F.col(PARTITION_COLUMN) == F.lit(max(days)).cast("date")).agg(F.max("call_at")).first()[0]
 
 
 def incremental_stage(
@@ -153,5 +154,5 @@ def transform_run(
     from quotelens.plans.publish import publish_leaderboards
 
     staged = incremental_stage(spark, new_raw, market_caps, target, full_refresh)
-    publish_leaderboards(spark, target)
+    publish_leaderboards(spark, f"parquet.`{target}`")
     return staged

@@ -1,7 +1,7 @@
 """Publishing the fifteen leaderboards as catalog views.
 
 Each board becomes a view in one of three namespaces (``byValue``,
-``byVolume``, ``byChange``). A view is SQL over the staged table's location,
+``byVolume``, ``byChange``). A view is SQL over a staged table or over raw quotes,
 so nothing is computed until it is read, and it reports on the period that
 contains the reading day (``current_date()``). The SQL mirrors the DataFrame
 boards of ``quotelens.operators.leaderboards``: the same exact integer
@@ -18,9 +18,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens.functions.volume import VOLUME_DECIMAL, VOLUME_NUMBER, VOLUME_SUFFIXES
 from quotelens.operators.leaderboards import MEASURE_COLUMNS, RANK_COLUMNS, label_names, value_decimals
 from quotelens.operators.periods import PERIODS
 
+STAGING_NAMESPACE = "staging"
 NAMESPACES = {"val": "byValue", "vol": "byVolume", "chg": "byChange"}
 
 KEY_SQL = "ticker_symbol, stock_name, industry"
@@ -72,9 +74,28 @@ def _rounded(num: str, den: str) -> str:
     )
 
 
-def board_view_sql(measure: str, period: str, staged_path: str, as_of: str = "current_date()") -> str:
-    """Spark SQL for one board over the staged table at ``staged_path``."""
-    source = f"parquet.`{staged_path}`"
+def staging_view_sql(raw_quotes: str, market_caps: str) -> str:
+    """Spark SQL for the staged columns that boards use, from the raw quotes and caps at these paths.
+
+    The same rows and values as ``quotelens.plans.staging.stage_quotes``.
+    """
+    volume = "replace(total_vol, ' ', '')"
+    number = f"substring({volume}, 1, length({volume}) - 1)"
+    number = f"CASE WHEN {number} RLIKE r'{VOLUME_NUMBER}' THEN try_cast({number} AS {VOLUME_DECIMAL}) END"
+    scaled = " ".join(f"WHEN endswith(total_vol, '{suffix}') THEN {number} * {factor}" for suffix, factor in VOLUME_SUFFIXES.items())
+    return f"""WITH latest AS (
+  SELECT ticker_symbol, max(struct(call_at, market_cap)).market_cap AS market_cap
+  FROM parquet.`{market_caps}` GROUP BY ticker_symbol
+),
+caps AS (SELECT * FROM latest WHERE market_cap IS NOT NULL)
+SELECT call_at, to_date(call_at) AS call_date, ticker_symbol, stock_name, industry, price,
+  CAST(CASE {scaled} END AS DOUBLE) AS total_volume,
+  round(try_divide(CAST(market_cap AS DOUBLE), CAST((SELECT sum(market_cap) FROM caps) AS DOUBLE)) * price, 2) AS stock_index
+FROM parquet.`{raw_quotes}` JOIN caps USING (ticker_symbol)"""
+
+
+def board_view_sql(measure: str, period: str, source: str, as_of: str = "current_date()") -> str:
+    """Spark SQL for one board over ``source``, a staged table or view."""
     where = _period_predicate(period, as_of)
     labels = label_names(measure, period)
     rank = RANK_COLUMNS[measure]
@@ -82,7 +103,7 @@ def board_view_sql(measure: str, period: str, staged_path: str, as_of: str = "cu
     label_list = ", ".join(labels)
     if measure in ("val", "vol"):
         if measure == "val":
-            unit = "CAST(round(stock_index * 100, 0) AS BIGINT)"
+            unit = "CAST(round(CASE WHEN NOT isnan(stock_index) THEN stock_index * 100 END, 0) AS BIGINT)"
             decimals = value_decimals(period)
             den = "n" if decimals == 2 else "n * 100"
             scale = 100.0 if decimals == 2 else 1.0
@@ -165,8 +186,16 @@ def board_columns(measure: str, period: str) -> list[tuple[str, str]]:
     return [(RANK_COLUMNS[measure], "int"), *labels, *key, *measures]
 
 
-def publish_leaderboards(spark: SparkSession, staged_path: str) -> DataFrame:
-    """Create or replace the fifteen board views over the staged table.
+def publish_over_raw(spark: SparkSession, raw_quotes: str, market_caps: str) -> DataFrame:
+    """Publish the boards over raw quotes and caps, which are staged when a board is read."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_NAMESPACE}")
+    source = f"{STAGING_NAMESPACE}.quotes_for_boards"
+    spark.sql(f"CREATE OR REPLACE VIEW {source} AS {staging_view_sql(raw_quotes, market_caps)}")
+    return publish_leaderboards(spark, source)
+
+
+def publish_leaderboards(spark: SparkSession, source: str) -> DataFrame:
+    """Create or replace the fifteen board views over ``source``, a staged table or view (``parquet.`<path>` `` for a folder).
 
     Each view reports for the reading day. Beside it, a table function
     ``<view>_as_of(as_of DATE DEFAULT current_date())`` in the same
@@ -182,12 +211,12 @@ def publish_leaderboards(spark: SparkSession, staged_path: str) -> DataFrame:
         names = [f"{measure}_{period}" for period in PERIODS]
         with _conf(spark, _LISTING_THRESHOLD, "1000000"):
             for name in names:
-                view_sql = board_view_sql(measure, name[4:], staged_path)
+                view_sql = board_view_sql(measure, name[4:], source)
                 spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {view_sql}")
                 spark.sql(
                     f"CREATE OR REPLACE FUNCTION {namespace}.{name}{AS_OF_SUFFIX}(as_of DATE DEFAULT current_date()) "
                     f"RETURNS TABLE ({', '.join(f'`{n}` {t}' for n, t in board_columns(measure, name[4:]))}) "
-                    f"RETURN {board_view_sql(measure, name[4:], staged_path, 'as_of')}"
+                    f"RETURN {board_view_sql(measure, name[4:], source, 'as_of')}"
                 )
         shown = spark.sql(f"SHOW VIEWS IN {namespace}").where(~F.col("isTemporary") & F.col("viewName").isin(*names))
         listings.append(shown.select(F.lit(namespace).alias("namespace"), F.col("viewName").alias("view_name")))

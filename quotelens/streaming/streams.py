@@ -305,7 +305,9 @@ def ingest_stream(
             # A batch that is run again must not meet its own ids.
             known = known.where((F.col(BATCH_COLUMN) < batch_id) & F.col("fetched_on").between(first, last))
             batch = batch.join(known.select("request_id", "fetched_on"), ["request_id", "fetched_on"], "left_anti")
-        _overwrite_batch(batch.select("request_id", "fetched_on"), requests, batch_id, ("fetched_on",))
+        # A few files a day, however many tasks the batch has.
+        ids = batch.select("request_id", "fetched_on").repartition("fetched_on", F.pmod("request_id", F.lit(4)))
+        _overwrite_batch(ids, requests, batch_id, ("fetched_on",))
         decoded, quarantined = payloads.decode_quote_payloads(batch.drop("fetched_on"))
         rows = members.quote_snapshot(decoded, pages.html_constituents(read_pages()))
         _overwrite_batch(rows, target, batch_id)

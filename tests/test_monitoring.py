@@ -6,7 +6,7 @@ from quotelens import schemas
 from quotelens.functions.calendar import wall_clock
 from quotelens.functions.durations import limit_count
 from quotelens.functions.volume import parse_volume
-from quotelens.operators import caps, insights, members
+from quotelens.operators import caps, freshness, insights, members, quality
 from quotelens.operators.collector import fetch_per_symbol
 from quotelens.plans.staging import stage_quotes
 from quotelens.sources import payloads
@@ -75,3 +75,69 @@ def test_two_polls_keep_all_their_replies(spark, tmp_path):
     assert [p.count() for p in polls][1] == 2
     decoded, _ = payloads.decode_quote_payloads(spark.read.parquet(str(tmp_path / "landed")))
     assert decoded.count() == 4
+
+
+def member(page, time, ticker, name="Name", url="u", position=1):
+    return (page, url, at(time), position, ticker, name, "Sector", "Industry", "City, Texas")
+
+
+def test_unchanged_pages_add_no_listing_interval(spark):
+    minutes = [dt.timedelta(minutes=i) for i in range(1000)]
+    pages = [(i, "u", at("2024-01-01") + m, 1, "A", "Old" if i < 500 else "New", "", "", "") for i, m in enumerate(minutes)]
+    rows = members.listing_intervals(spark.createDataFrame(pages, schemas.CONSTITUENTS)).orderBy("valid_from").collect()
+    change = at("2024-01-01") + minutes[500]
+    assert [(r.valid_from, r.valid_to, r.stock_name) for r in rows] == [(at("2024-01-01"), change, "Old"), (change, None, "New")]
+
+
+def test_member_history_splits_at_changes_and_absences(spark):
+    listed = spark.createDataFrame(
+        [
+            member(1, "2024-01-01", "A"), member(1, "2024-01-01", "B"), member(1, "2024-01-01", "A", "Second row", position=2),
+            member(2, "2024-01-02", "A"),
+            member(3, "2024-01-03", "A", "New name"), member(3, "2024-01-03", "B"),
+            member(9, "2024-01-02", "A", url="other"),
+        ],
+        schemas.CONSTITUENTS,
+    )
+    rows = members.member_history(listed).select("url", "ticker_symbol", "first_page_id", "stock_name", "valid_from", "valid_to")
+    assert sorted((tuple(r) for r in rows.collect()), key=repr) == sorted(
+        [
+            ("u", "A", 1, "Name", at("2024-01-01"), at("2024-01-03")), ("u", "A", 3, "New name", at("2024-01-03"), None),
+            ("u", "B", 1, "Name", at("2024-01-01"), at("2024-01-02")), ("u", "B", 3, "Name", at("2024-01-03"), None),
+            ("other", "A", 9, "Name", at("2024-01-02"), None),
+        ],
+        key=repr,
+    )
+
+
+def test_outages_span_weekends_and_stop_before_the_end(spark):
+    # 2024-01-05 is a Friday. A Saturday quote doesn't end the outage.
+    raw = quotes(spark, ("2024-01-05 15:00:05", "A", "S", None, 1.0), ("2024-01-06 12:00", "A", "S", None, 1.0), ("2024-01-08 10:00", "A", "S", None, None), ("2024-01-08 11:10", "B", "S", None, 1.0))
+    missed = lambda until=None: sorted(tuple(r) for r in insights.collector_outages(raw, until).collect())
+    first = (at("2024-01-05 15:30"), at("2024-01-08 09:30"), 3)
+    assert missed() == [first, (at("2024-01-08 10:30"), at("2024-01-08 10:30"), 1)]
+    assert missed(at("2024-01-08 10:44")) == [first]
+    assert missed(at("2024-01-01")) == []
+    assert insights.collector_outages(raw.limit(0)).collect() == []
+
+
+def test_local_time_follows_summer_time(spark):
+    cases = {
+        "2024-01-15 14:30:00": "2024-01-15 09:30:00", "2024-07-15 14:30:00.25": "2024-07-15 10:30:00.25", "2024-03-10 06:59:59": "2024-03-10 01:59:59",
+        "2024-03-10 07:00:00": "2024-03-10 03:00:00", "2024-11-03 05:30:00": "2024-11-03 01:30:00", "2024-11-03 06:30:00": "2024-11-03 01:30:00",
+    }
+    raw = quotes(spark, *[(t, t, "S", None, 1.0) for t in cases])
+    local = quality.localize_quotes(raw)
+    assert local.schema == raw.schema
+    assert {r.ticker_symbol: r.call_at for r in local.collect()} == {k: at(v) for k, v in cases.items()}
+
+
+def test_freshness_by_hand(spark):
+    raw = quotes(spark, ("2024-01-02 23:59", "A", "S", None, 1.0), ("2024-01-03 10:00", "B", "S", None, 1.0), ("2024-01-03 12:00", "A", "S", None, 1.0))
+    asked = [(1, "A", "1d", "2024-01-03 00:01"), (2, "A", "1h", "2024-01-03 12:59:59"), (3, "A", "1h", "2024-01-03 13:00"), (4, None, "2h", "2024-01-03 11:00"), (5, "C", "1d", "2024-01-03"), (6, "B", "1 d", "2024-02-01")]
+    rules = spark.createDataFrame([(i, "raw_quotes", k, age, at(t)) for i, k, age, t in asked], schemas.TABLES["freshness_rules"])
+    answers = freshness.freshness_check(rules, {"raw_quotes": raw})
+    assert {r.rule_id: (r.last_updated, r.is_fresh) for r in answers.collect()} == {
+        1: (at("2024-01-02 23:59"), False), 2: (at("2024-01-03 12:00"), True), 3: (at("2024-01-03 12:00"), False),
+        4: (at("2024-01-03 10:00"), True), 5: (None, None), 6: (at("2024-01-03 10:00"), None),
+    }
