@@ -78,7 +78,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", m
     predictions. Rows whose text or language is null are left out.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(most_rows).mapInArrow(count_subwords, "lang string, buckets array<int>, counts array<int>").toArrow()
+    # The sample's last hash is found first, so only texts of the sample are sent to the task that sorts them.
+    last = rows.select(F.xxhash64("text").alias("hash"), "lang").orderBy("hash", "lang").limit(most_rows).agg(F.max("hash")).first()[0]
+    sample = rows.where(F.xxhash64("text") <= F.lit(last)).orderBy(F.xxhash64("text"), "lang").limit(most_rows).mapInArrow(count_subwords, "lang string, buckets array<int>, counts array<int>").toArrow()
     languages = sorted(set(sample["lang"].to_pylist()))
     target = np.array([languages.index(x) for x in sample["lang"].to_pylist()], dtype=np.int64)
     texts = [(np.asarray(b.values, np.int64), np.asarray(c.values, np.float64) / max(1, sum(c.values.to_numpy()))) for b, c in zip(sample["buckets"], sample["counts"])]
