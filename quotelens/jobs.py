@@ -362,7 +362,7 @@ def quote_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 def member_changes(spark: SparkSession, base: str) -> DataFrame:
     """Members added, removed or changed between consecutive page fetches."""
-    return members.member_changes(html_constituents(spark, base))
+    return members.member_changes(sinks.materialize(html_constituents(spark, base), "constituents"))
 
 
 def upsert_market_caps(
@@ -437,7 +437,7 @@ def cap_weight_drift(spark: SparkSession, base: str) -> DataFrame:
 
 def member_history(spark: SparkSession, base: str) -> DataFrame:
     """The index member list as a history table of each member's details."""
-    return members.member_history(html_constituents(spark, base))
+    return members.member_history(sinks.materialize(html_constituents(spark, base), "constituents"))
 
 
 def collector_outages(spark: SparkSession, base: str, until=None) -> DataFrame:
@@ -448,3 +448,39 @@ def collector_outages(spark: SparkSession, base: str, until=None) -> DataFrame:
 def localize_quotes(spark: SparkSession, base: str, zone: str = "America/New_York") -> DataFrame:
     """Raw quotes collected on a UTC clock, brought to the local time of ``zone``."""
     return quality.localize_quotes(_raw(spark, base), zone)
+
+
+def restate_past_caps(spark: SparkSession, base: str) -> DataFrame:
+    """The staged table rebuilt with the market caps known when each quote was taken.
+
+    It is written to a fresh folder and then replaces the earlier contents
+    of the view ``staging.restated_quotes``.
+    """
+    lookups, _ = decoded_cap_lookups(spark, base)
+    staged = staging.stage_with_past_caps(_raw(spark, base), sinks.materialize(lookups, "cap_lookups"))
+    target = f"{new_run_dir(spark, 'restated')}/stg_quotes"
+    staging.write_staged(staged, target, "append")
+    sinks.point_view(spark, "staging.restated_quotes", target)
+    return staging.read_staged(spark, target).select(*schemas.STAGED_COLUMNS)
+
+
+def rebuild_from_landing(spark: SparkSession, base: str, as_of=None, namespace: str = "rebuilt") -> DataFrame:
+    """Rebuild every table from landed replies and pages alone, and return all leaderboards over them.
+
+    Raw quotes, market caps and staged quotes are written to a fresh folder,
+    with undecodable replies beside them. Once all three are complete, the
+    views ``raw_quotes``, ``market_caps`` and ``stg_quotes`` of ``namespace``
+    change over to them. ``as_of`` defaults to the date of the latest quote.
+    """
+    run = new_run_dir(spark, "rebuilt")
+    decoded, bad_quotes = payloads.decode_quote_payloads(read_table(spark, base, "quote_payloads"))
+    lookups, bad_caps = decoded_cap_lookups(spark, base)
+    sinks.write_parquet(bad_quotes, f"{run}/quote_quarantine")
+    sinks.write_parquet(bad_caps, f"{run}/cap_quarantine")
+    raw = sinks.write_checked(members.quote_snapshot(decoded, html_constituents(spark, base)), f"{run}/raw_quotes", schemas.RAW_QUOTES)
+    caps = sinks.write_checked(payloads.cap_snapshot(lookups), f"{run}/market_caps", schemas.MARKET_CAPS)
+    staging.write_staged(build_staged(raw, caps), f"{run}/stg_quotes", "append")
+    for table in ("raw_quotes", "market_caps", "stg_quotes"):
+        sinks.point_view(spark, f"{namespace}.{table}", f"{run}/{table}")
+    latest = raw.agg(F.max("call_at")).first()[0] or dt.datetime.now()
+    return lb.all_leaderboards(staging.read_staged(spark, f"{run}/stg_quotes"), to_date(as_of or latest))

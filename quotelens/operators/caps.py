@@ -100,3 +100,32 @@ def cap_weight_drift(lookups: DataFrame) -> DataFrame:
     rows = weights.select("*", F.lag("refresh_date").over(before).alias("previous_date"), F.lag("weight").over(before).alias("previous_weight"))
     change = (F.col("weight") - F.col("previous_weight")).alias("weight_change")
     return rows.where("previous_date IS NOT NULL").select("refresh_date", "ticker_symbol", "previous_date", "previous_weight", "weight", change)
+
+
+def caps_over_time(lookups: DataFrame) -> DataFrame:
+    """Which cap each ticker had from when until when, by its successive lookups.
+
+    Columns: ticker_symbol, market_cap, valid_from, valid_to (exclusive; null
+    for the last) and cap_change, by which the sum of all caps rose at
+    valid_from. A lookup without a cap ends the one before it.
+    """
+    latest = lookups.groupBy("ticker_symbol", "call_at").agg(F.max(F.struct("request_id", "market_cap")).alias("_latest"))
+    in_order = Window.partitionBy("ticker_symbol").orderBy("valid_from")
+    rows = latest.select("ticker_symbol", F.col("_latest.market_cap").alias("market_cap"), F.col("call_at").alias("valid_from"))
+    known = F.coalesce("market_cap", F.lit(0))
+    return rows.select("*", F.lead("valid_from").over(in_order).alias("valid_to"), (known - F.lag(known, 1, 0).over(in_order)).alias("cap_change"))
+
+
+def total_caps_at(times: DataFrame, periods: DataFrame) -> DataFrame:
+    """The sum of all caps in force at each time: call_at, total_cap.
+
+    ``times`` has the column call_at, ``periods`` is ``caps_over_time``
+    output. Changes are added up over the days first, one row a day, and then
+    within each day, so days are summed in parallel.
+    """
+    changes = periods.select(F.col("valid_from").alias("call_at"), "cap_change").unionByName(times.select("call_at").distinct().withColumn("cap_change", F.lit(0).cast("bigint")))
+    changes = changes.groupBy("call_at").agg(F.sum("cap_change").alias("_change")).withColumn("_day", F.to_date("call_at"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = changes.groupBy("_day").agg(F.sum("_change").alias("_sum")).select("_day", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
+    so_far = F.sum("_change").over(Window.partitionBy("_day").orderBy("call_at"))
+    return changes.withColumn("_so_far", so_far).join(days, "_day").select("call_at", (F.col("_before") + F.col("_so_far")).alias("total_cap"))

@@ -88,6 +88,10 @@ def partial_aggregates(measure: str) -> dict[str, Column]:
     raise ValueError(f"unknown measure {measure!r}")
 
 
+# How partial aggregates of several days become those of all of them.
+COMBINE = {"sum": F.sum, "n": F.sum, "label_at": F.max, "first": F.min, "last": F.max}
+
+
 def value_decimals(period: str) -> int:
     """Decimals of the value board's mean: 0 for today, else 2."""
     return 0 if period == "today" else 2
@@ -165,21 +169,20 @@ def change_board(staged: DataFrame, period: str, as_of, iso_year: bool = False)
 def all_leaderboards(staged: DataFrame, as_of) -> DataFrame:
     """All fifteen boards for ``as_of`` in one job, as one long table.
 
-    The staged table is scanned once over the union of the five periods.
-    Each row is tagged with the periods it falls in (at most five), one
-    aggregation computes every measure's partial results per (period, stock),
-    each aggregated row then yields one entry per board, and one dense rank
-    partitioned by board ranks all boards at once.
+    The staged table is scanned once over the union of the five periods and
+    aggregated per stock and day. Each day's results then count for the
+    periods it lies in (at most five), each (period, stock) yields one entry
+    per board, and one dense rank partitioned by board ranks all boards at once.
     Columns: board, board_rank, ticker_symbol, stock_name, industry, measure.
     """
     ranges = {p: period_ranges(p, as_of) for p in PERIODS}
     every = [r for rs in ranges.values() for r in rs]
     rows = filter_ranges(staged, [(min(r[0] for r in every), max(r[1] for r in every))])
-    t = F.col("call_at")
-    tags = F.array_compact(F.array(*[F.when(in_ranges(t, ranges[p]), F.lit(p)) for p in PERIODS]))
-    tagged = rows.select(F.explode(tags).alias("_period"), *KEY, "call_at", "stock_index", "total_volume", "price")
-    aggs = [c.alias(f"_{m}_{n}") for m in MEASURES for n, c in partial_aggregates(m).items()]
-    agg = tagged.groupBy("_period", *KEY).agg(*aggs)
+    partial = {f"_{m}_{n}": (c, COMBINE[n]) for m in MEASURES for n, c in partial_aggregates(m).items()}
+    daily = rows.groupBy(F.to_date("call_at").alias("_day"), *KEY).agg(*[c.alias(n) for n, (c, _) in partial.items()])
+    day = F.col("_day").cast("timestamp_ntz")
+    tags = F.array_compact(F.array(*[F.when(in_ranges(day, ranges[p]), F.lit(p)) for p in PERIODS]))
+    agg = daily.withColumn("_period", F.explode(tags)).groupBy("_period", *KEY).agg(*[combine(n).alias(n) for n, (_, combine) in partial.items()])
     period = F.col("_period")
     entries = []
     for m in MEASURES:

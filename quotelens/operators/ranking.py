@@ -1,114 +1,46 @@
 """Dense ranking without funnelling every row through one task.
 
 ``dense_rank() OVER (ORDER BY m DESC)`` with no partition moves the whole
-input to a single task. Here the input is written once to the work folder
-(it is read several times), its distinct
-values are counted, and when they exceed what one task should sort
-(``MAX_VALUES_PER_TASK``) they are split into value buckets at approximate
-quantiles. Each bucket is numbered by a window partitioned on the bucket, and
-the numbers are shifted by the count of distinct values in the buckets that
-rank before it. Bucket membership is a deterministic expression of the value,
-so a recomputed stage assigns the same ranks. Only the per-bucket counts (one
-row per bucket) and the bucket boundaries reach the driver or a broadcast.
+input to a single task. Here the distinct values are sorted into ranges, one
+per task. Each range is numbered on its own, and its numbers are shifted by
+the count of values in the ranges before it. The input and the ranges are
+written once to the work folder, so every later read sees the same ranges.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotelens.sources.sinks import materialize as write_once
+from quotelens.sources.sinks import materialize
 
 _VALUE = "_rank_value"
-_BUCKET = "_rank_bucket"
+_RANGE = "_rank_range"
 
-# Distinct values one task may sort while numbering a bucket.
-MAX_VALUES_PER_TASK = 2_000_000
 
-
-def _ordering(col: Column, descending: bool) -> Column:
-    return col.desc_nulls_last() if descending else col.asc_nulls_last()
-
-
-def _bucket_expr(value: Column, boundaries: Sequence[float], descending: bool) -> Column:
-    """Bucket index of ``value``: buckets are numbered in rank order.
-
-    With ascending boundaries ``b``, ``count(b < v)`` groups equal values in
-    one bucket. Nulls get the bucket after every other.
-    """
-    below = F.lit(0)
-    for b in boundaries:
-        below = below + F.when(value > F.lit(b), 1).otherwise(0)
-    index = (F.lit(len(boundaries)) - below) if descending else below
-    return F.when(value.isNull(), F.lit(len(boundaries) + 1)).otherwise(index)
-
-
-def dense_rank(
-    df: DataFrame,
-    value_col: str,
-    rank_col: str,
-    descending: bool = True,
-    by: Sequence[str] = (),
-    materialize: bool = True,
-) -> DataFrame:
+def dense_rank(df: DataFrame, value_col: str, rank_col: str, descending: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank_col``: the dense rank of ``value_col`` within each ``by`` group.
 
     The highest value ranks 1 when ``descending``; ties share a rank, ranks
-    have no gaps, and nulls rank after every value. ``df`` is read several
-    times, so by default it is written once first (this runs its plan now).
-    With ``materialize=False`` the plan stays lazy, every group is numbered
-    in one bucket and ``df`` is recomputed for each read.
+    have no gaps, and nulls rank after every value.
     """
     by = list(by)
-    if materialize:
-        df = write_once(df, "ranked")
-    value = F.col(_VALUE)
-    values = df.select(*by, F.col(value_col).alias(_VALUE)).distinct()
-    boundaries: dict[tuple, list[float]] = {}
-    buckets = 1
-    if materialize:
-        distinct = values.count()
-        buckets = max(1, math.ceil(distinct / MAX_VALUES_PER_TASK))
-    if buckets > 1:
-        probs = [i / buckets for i in range(1, buckets)]
-        quantiles = values.where(value.isNotNull()).groupBy(*by).agg(
-            F.percentile_approx(value, probs, 10_000).alias("_q")
-        )
-        # One row per ``by`` group, each with ``buckets - 1`` boundaries.
-        for row in quantiles.collect():
-            key = tuple(row[c] for c in by)
-            boundaries[key] = sorted(set(float(x) for x in row["_q"]))
-    if boundaries:
-        bucket = None
-        for key, bounds in boundaries.items():
-            cond = F.lit(True)
-            for c, k in zip(by, key):
-                cond = cond & F.col(c).eqNullSafe(F.lit(k))
-            expr = _bucket_expr(value, bounds, descending)
-            bucket = F.when(cond, expr) if bucket is None else bucket.when(cond, expr)
-        bucket = bucket.otherwise(F.lit(0))
-    else:
-        bucket = F.when(value.isNull(), F.lit(1)).otherwise(F.lit(0))
-    numbered = values.withColumn(_BUCKET, bucket).withColumn(
-        "_rank_local",
-        F.row_number().over(Window.partitionBy(*by, _BUCKET).orderBy(_ordering(value, descending))),
-    )
-    counts = numbered.groupBy(*by, _BUCKET).agg(F.count(F.lit(1)).alias("_rank_n"))
-    earlier = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*by, _BUCKET, F.coalesce(F.sum("_rank_n").over(earlier), F.lit(0)).alias("_rank_offset"))
-    # One row per (group, bucket): small by construction.
-    ranks = numbered.join(F.broadcast(offsets), [*by, _BUCKET]).select(
-        *[F.col(c).alias(f"_rank_by_{c}") for c in by],
-        value,
-        (F.col("_rank_offset") + F.col("_rank_local")).cast("int").alias(rank_col),
-    )
-    cond = df[value_col].eqNullSafe(ranks[_VALUE])
-    for c in by:
-        cond = cond & df[c].eqNullSafe(ranks[f"_rank_by_{c}"])
-    return df.join(ranks, cond, "inner").drop(_VALUE, *[f"_rank_by_{c}" for c in by])
+    df = materialize(df, "ranked")
+    order = F.col(_VALUE).desc_nulls_last() if descending else F.col(_VALUE).asc_nulls_last()
+    values = df.select(*[F.col(c).alias(f"_rank_by_{c}") for c in by], F.col(value_col).alias(_VALUE)).distinct()
+    groups = values.columns[:-1]
+    ranges = materialize(values.repartitionByRange(*groups, order).withColumn(_RANGE, F.spark_partition_id()), "rank-ranges")
+    # One row per group and range.
+    sizes = ranges.groupBy(*groups, _RANGE).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*groups).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select(*[F.col(c).alias(f"{c}_") for c in (*groups, _RANGE)], F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_shift"))
+    within = F.row_number().over(Window.partitionBy(*groups, _RANGE).orderBy(order))
+    same_range = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in (*groups, _RANGE)]
+    ranks = ranges.withColumn("_within", within).join(shifts, same_range).select(*groups, _VALUE, (F.col("_shift") + F.col("_within")).cast("int").alias(rank_col))
+    same_value = [df[c].eqNullSafe(ranks[r]) for c, r in zip((*by, value_col), (*groups, _VALUE))]
+    return df.join(ranks, same_value).drop(_VALUE, *groups)
 
 
 def sort_by_rank(df: DataFrame, rank_col: str, *tiebreak: str) -> DataFrame:

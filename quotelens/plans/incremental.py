@@ -114,28 +114,22 @@ def backfill_daily(
 ) -> DataFrame:
     """Rebuild the staged table one calendar day at a time, in date order.
 
-    The caps are the same for every day of a backfill, so the raw rows are
-    staged against them in one pass and written once to a new folder under
-    ``work``, partitioned by call date; each day's load then reads only that
-    day's files and appends the rows after the target's mark. Days before
-    the mark are already loaded and are skipped, so a rerun after a failure
-    restarts at the first unfinished day; on the mark's own day only rows
-    after the mark are loaded, so no row is staged twice. Returns the target
+    The caps are the same for every day of a backfill, so the raw rows after
+    the target's mark are staged against them in one pass and written once to
+    a new folder under ``work``, partitioned by call date; each day's load
+    then reads only that day's files. A rerun after a failure thus restarts
+    at the first unfinished day and stages no row twice. Returns the target
     after the last day.
     """
     run = f"{work.rstrip('/')}/backfill-{uuid.uuid4().hex[:12]}"
     by_day = f"{run}/staged_by_day"
-    write_staged(stage_quotes(raw, market_caps), by_day, "overwrite")
+    mark = high_water_mark(spark, target)
+    unfinished = raw if mark is None else raw.where(F.col("call_at") > wall_clock(mark))
+    write_staged(stage_quotes(unfinished, market_caps), by_day, "overwrite")
     staged = read_staged(spark, by_day)
     days = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().orderBy(PARTITION_COLUMN).collect()]
-    mark = high_water_mark(spark, target)
     for day in days:
-        if mark is not None and day < mark.date():
-            continue
-        rows = staged.where(F.col(PARTITION_COLUMN) == F.lit(day))
-        if mark is not None and day == mark.date():
-            rows = rows.where(F.col("call_at") > wall_clock(mark))
-        write_staged(rows.select(*schemas.STAGED_COLUMNS), target, "append")
+        write_staged(staged.where(F.col(PARTITION_COLUMN).eqNullSafe(F.lit(day))).select(*schemas.STAGED_COLUMNS), target, "append")
     if read_target(spark, target) is None:
         write_staged(stage_quotes(raw.where(F.lit(False)), market_caps), target, "append")
     return read_staged(spark, target)
@@ -151,8 +145,8 @@ def transform_run(
     after it succeeded, so a failed load publishes nothing. Returns the
     staged table after the run.
     """
-    from quotelens.plans.publish import publish_leaderboards
+    from quotelens.plans.publish import publish_leaderboards, staged_table
 
     staged = incremental_stage(spark, new_raw, market_caps, target, full_refresh)
-    publish_leaderboards(spark, f"parquet.`{target}`")
+    publish_leaderboards(spark, staged_table(spark, target))
     return staged

@@ -12,15 +12,17 @@ so a read prunes to the period's files.
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+import zlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelens import schemas
 from quotelens.functions.volume import VOLUME_DECIMAL, VOLUME_NUMBER, VOLUME_SUFFIXES
 from quotelens.operators.leaderboards import MEASURE_COLUMNS, RANK_COLUMNS, label_names, value_decimals
 from quotelens.operators.periods import PERIODS
+from quotelens.plans.staging import PARTITION_COLUMN
 
 STAGING_NAMESPACE = "staging"
 NAMESPACES = {"val": "byValue", "vol": "byVolume", "chg": "byChange"}
@@ -149,26 +151,6 @@ FROM board"""
 
 AS_OF_SUFFIX = "_as_of"
 
-# Creating a view or function analyses its SQL, which lists the staged
-# table's date folders. Past this many folders Spark lists them with a job
-# of its own; for the thirty creations here listing on the driver is far
-# quicker, so the threshold is raised while they run and restored after.
-_LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
-
-
-@contextmanager
-def _conf(spark: SparkSession, key: str, value: str):
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
-
-
 _LABEL_TYPES = {"date": "date", "year": "bigint", "quarter": "bigint", "week": "bigint"}
 
 
@@ -186,6 +168,20 @@ def board_columns(measure: str, period: str) -> list[tuple[str, str]]:
     return [(RANK_COLUMNS[measure], "int"), *labels, *key, *measures]
 
 
+def staged_table(spark: SparkSession, target: str) -> str:
+    """The catalog table over the staged folder ``target``, with all of its date partitions registered.
+
+    Queries over it look up the dates they need in the catalog and list only
+    their folders. Called again after a load, it registers the new dates.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_NAMESPACE}")
+    name = f"{STAGING_NAMESPACE}.stg_quotes_{zlib.crc32(target.encode()):08x}"
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGED_QUOTES.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {PARTITION_COLUMN} date) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{target}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")
+    return name
+
+
 def publish_over_raw(spark: SparkSession, raw_quotes: str, market_caps: str) -> DataFrame:
     """Publish the boards over raw quotes and caps, which are staged when a board is read."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_NAMESPACE}")
@@ -195,7 +191,7 @@ def publish_over_raw(spark: SparkSession, raw_quotes: str, market_caps: str) ->
 
 
 def publish_leaderboards(spark: SparkSession, source: str) -> DataFrame:
-    """Create or replace the fifteen board views over ``source``, a staged table or view (``parquet.`<path>` `` for a folder).
+    """Create or replace the fifteen board views over ``source``, a staged table or view (``staged_table`` names that of a folder).
 
     Each view reports for the reading day. Beside it, a table function
     ``<view>_as_of(as_of DATE DEFAULT current_date())`` in the same
@@ -209,15 +205,14 @@ def publish_leaderboards(spark: SparkSession, source: str) -> DataFrame:
     for measure, namespace in NAMESPACES.items():
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
         names = [f"{measure}_{period}" for period in PERIODS]
-        with _conf(spark, _LISTING_THRESHOLD, "1000000"):
-            for name in names:
-                view_sql = board_view_sql(measure, name[4:], source)
-                spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {view_sql}")
-                spark.sql(
-                    f"CREATE OR REPLACE FUNCTION {namespace}.{name}{AS_OF_SUFFIX}(as_of DATE DEFAULT current_date()) "
-                    f"RETURNS TABLE ({', '.join(f'`{n}` {t}' for n, t in board_columns(measure, name[4:]))}) "
-                    f"RETURN {board_view_sql(measure, name[4:], source, 'as_of')}"
-                )
+        for name in names:
+            view_sql = board_view_sql(measure, name[4:], source)
+            spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {view_sql}")
+            spark.sql(
+                f"CREATE OR REPLACE FUNCTION {namespace}.{name}{AS_OF_SUFFIX}(as_of DATE DEFAULT current_date()) "
+                f"RETURNS TABLE ({', '.join(f'`{n}` {t}' for n, t in board_columns(measure, name[4:]))}) "
+                f"RETURN {board_view_sql(measure, name[4:], source, 'as_of')}"
+            )
         shown = spark.sql(f"SHOW VIEWS IN {namespace}").where(~F.col("isTemporary") & F.col("viewName").isin(*names))
         listings.append(shown.select(F.lit(namespace).alias("namespace"), F.col("viewName").alias("view_name")))
     return reduce(DataFrame.unionByName, listings)

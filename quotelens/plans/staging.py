@@ -20,7 +20,7 @@ from quotelens.functions import calendar as cal
 from quotelens.functions import location as loc
 from quotelens.functions.prices import stock_index
 from quotelens.functions.volume import parse_volume
-from quotelens.operators.caps import total_cap, usable_caps
+from quotelens.operators.caps import caps_over_time, total_cap, total_caps_at, usable_caps
 
 # Staged tables are partitioned by this date so period filters prune files.
 PARTITION_COLUMN = "call_date"
@@ -48,9 +48,29 @@ def stage_quotes(raw_quotes: DataFrame, market_caps: DataFrame) -> DataFrame:
 
 def stage_with_caps(raw_quotes: DataFrame, caps: DataFrame) -> DataFrame:
     """Staged rows for raw quotes, given ``cap_dimension`` output."""
+    return staged_columns(raw_quotes.join(caps, "ticker_symbol", "inner"))
+
+
+def stage_with_past_caps(raw_quotes: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Staged rows with the caps that were known when each quote was taken.
+
+    ``lookups`` are decoded cap lookups. A quote meets its ticker's latest
+    lookup up to its own time and the total of all caps then in force, so
+    later lookups never change it. Quotes without a cap at that time, and
+    quotes without a time, are left out.
+    """
+    periods = caps_over_time(lookups)
+    totals = total_caps_at(raw_quotes.where(F.col("call_at").isNotNull()), periods)
+    caps = periods.where(F.col("market_cap").isNotNull()).select(F.col("ticker_symbol").alias("_ticker"), "market_cap", "valid_from", "valid_to")
+    t = F.col("call_at")
+    in_force = (F.col("ticker_symbol") == F.col("_ticker")) & (t >= F.col("valid_from")) & (F.col("valid_to").isNull() | (t < F.col("valid_to")))
+    return staged_columns(raw_quotes.join(caps, in_force).join(totals, "call_at"))
+
+
+def staged_columns(joined: DataFrame) -> DataFrame:
+    """The staged columns from raw quotes that carry market_cap and total_cap."""
     t = F.col("call_at")
     location = F.col("hq_location")
-    joined = raw_quotes.join(caps, "ticker_symbol", "inner")
     return joined.select(
         t.alias("call_at"),
         cal.snap_half_hour(t).alias("aprx_datetime"),

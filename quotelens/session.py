@@ -9,10 +9,7 @@ from pyspark.sql import SparkSession
 
 # Settings that suit the jobs in this package: adaptive execution re-plans
 # joins and partition counts from runtime sizes and splits skewed partitions.
-# The staged table has one folder per calendar day (a few thousand over
-# years), which the driver lists faster than a listing job would.
 RECOMMENDED_CONF = {
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -169,13 +169,12 @@ POLL_COUNTS = T.StructType(
 )
 
 
-def poll_counts_stream(raw_stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+def poll_counts(raw_stream: DataFrame) -> DataFrame:
     """Per half-hour slot: quotes, distinct tickers, first and last call time
-    and quotes without a price, updated as batches land.
+    and quotes without a price.
 
     Distinct tickers are kept as a set per slot (at most one entry per listed
-    ticker); a slot's state is dropped once the watermark passes it, after
-    which its last update is final.
+    ticker); a slot's state is dropped once the watermark passes it.
     """
     agg = _with_slot(raw_stream).groupBy(EVENT_COLUMN, "aprx_datetime").agg(
         F.count(F.lit(1)).alias("quotes"),
@@ -184,9 +183,17 @@ def poll_counts_stream(raw_stream: DataFrame, target: str, checkpoint: str) -> S
         F.max("call_at").alias("last_call_at"),
         F.count(F.when(F.col("price").isNull(), F.lit(1))).alias("null_prices"),
     )
-    out = agg.drop(EVENT_COLUMN)
-    writer = out.writeStream.outputMode("update").foreachBatch(update_writer(target))
-    return run_available(writer, checkpoint)
+    return agg.drop(EVENT_COLUMN)
+
+
+def poll_counts_stream(raw_stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """``poll_counts`` as a running table that every batch updates."""
+    return run_available(poll_counts(raw_stream).writeStream.outputMode("update").foreachBatch(update_writer(target)), checkpoint)
+
+
+def closed_slots_stream(raw_stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Emit each slot's ``poll_counts`` to Parquet files at ``target`` once, when it can no longer change."""
+    return run_available(poll_counts(raw_stream).writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
 
 
 HALF_HOUR_PRICES = T.StructType(
