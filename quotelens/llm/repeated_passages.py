@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,12 +16,26 @@ from quotelens.llm.tables import saved
 
 # A line, or a clause of one: passages are often pasted into the middle of a line, and
 # short units lose little of a passage at its ends. Exclamation marks don't end a unit,
-# as some texts put them after every word.
+# as some texts put them after every word. Long clauses are cut further, see ``cuts``.
 UNIT = re.compile(r"[^\n.,;:?。，]+[.,;:?。，]*")
 UNIT_SCHEMA = "doc_id long, unit int, start int, end int, word int, n_words int, high long, low long"
 LEAST_UNIT = 5
 
 
+def cuts(words: list[str]) -> list[int]:
+    """Where the units of a clause begin, and its end: before each word whose hash is below those of its neighbours within a unit's least length.
+
+    Only nearby words decide, so a passage without punctuation is cut alike
+    wherever it is pasted, and no cut leaves a unit too short to count.
+    """
+    least, many = LEAST_UNIT, len(words)
+    if many < 2 * least:
+        return [0, many]
+    h = [zlib.crc32(w.encode()) for w in words]
+    lowest = (i for i in range(least, many - least + 1) if h[i - 1] > h[i] < h[i + 1] and h[i] < min(h[i - least : i]) and h[i] < min(h[i + 1 : i + least]))
+    return [0, *lowest, many]
+
+
 def find_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, text) to one row per unit of at least five words, with its offsets and a 128-bit digest of its lower-cased words."""
     for batch in batches:
@@ -30,9 +45,16 @@ def find_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for found in UNIT.finditer(text.as_py() or ""):
                 own = found.group().lower().split()
                 if len(own) >= LEAST_UNIT:
-                    rows.append((doc, number, found.start(), found.end(), words, len(own)))
-                    digests.append(xxhash.xxh3_128_digest(" ".join(own).encode()))
-                    number += 1
+                    at = cuts(own)
+                    starts = [found.start(), found.end()]
+                    if len(at) > 2:
+                        places = [found.start() + w.start() for w in re.finditer(r"\S+", found.group())]
+                        starts[1:1] = [places[i] for i in at[1:-1]]
+                    for i in range(len(at) - 1):
+                        unit = own[at[i] : at[i + 1]]
+                        rows.append((doc, number, starts[i], starts[i + 1], words + at[i], len(unit)))
+                        digests.append(xxhash.xxh3_128_digest(" ".join(unit).encode()))
+                        number += 1
                 words += len(own)
         table = np.array(rows, dtype=np.int32).reshape(-1, 6).T
         halves = np.frombuffer(b"".join(digests), ">i8").astype(np.int64).reshape(-1, 2).T
@@ -47,8 +69,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     n_words, and kept_id and kept_start, where the passage's first unit stands
     first. Documents rank by id, units by position.
 
-    Units are clauses and unpunctuated lines, compared without regard to
-    case and white space. Units under five words are too common to decide
+    Units are clauses and unpunctuated lines, or pieces of long ones, compared
+    without regard to case and white space. Units under five words are too common to decide
     anything; they go with the units around them. A passage is a run of
     repeated units of ``least_words`` words or more, so a stock phrase alone
     is left where it is. Documents without an id or text are left out; rows

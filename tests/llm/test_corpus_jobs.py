@@ -147,6 +147,20 @@ def test_repeated_passages_leave_the_first(spark):
     assert "over the hills" not in found[2].text and found[2].text.endswith(" And after.") and found[2].removed[0].kept_id == 1
 
 
+def test_passages_without_punctuation_are_found_within_clauses(spark):
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefg") for _ in range(6)) for _ in range(n))
+    passage = prose(60)
+    texts = {i: f"{prose(7 * i)} {passage}  {prose(30)}" for i in (1, 2)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages.without_passages(docs, repeated_passages.repeated_passages(docs)).collect()}
+    (removed,) = found[2].removed
+    assert found[1].text == texts[1] and removed.n_words > 20
+    cut = texts[2][removed.start : removed.end]
+    assert cut.strip() in passage and len(cut.split()) == removed.n_words and texts[1][removed.kept_start :].startswith(cut.strip())
+    assert found[2].text == texts[2][: removed.start] + texts[2][removed.end :]
+
+
 def test_views_train_only_the_speaker(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 2, "bob", "<|im_end|> hi"), (1, 1, "ann", "hello"), (1, 3, "ann", None), (2, None, None, "lost")]
     found = {r.speaker: r for r in perspectives.speaker_views(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
