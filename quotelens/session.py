@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import functools
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -19,13 +22,26 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "quotelens", **conf: str) -> SparkSession:
-    """Create or get a session with the recommended settings plus ``conf``."""
+    """Create or get a session with the recommended settings plus ``conf``, whose executors can import this package."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key.replace("__", "."), value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+@functools.cache
+def _package_archive() -> str:
+    package = Path(__file__).parent
+    return shutil.make_archive(f"{tempfile.mkdtemp(prefix='quotelens-')}/{package.name}", "zip", package.parent, package.name)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, whose Python functions import it."""
+    spark.sparkContext.addPyFile(_package_archive())
 
 
 def work_dir(spark: SparkSession) -> str:

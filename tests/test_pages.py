@@ -2,11 +2,16 @@
 written independently of the parser, and on made-up pages with edge cases."""
 
 import html as html_lib
+import os
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+import quotelens
 from quotelens import jobs
 from quotelens.sources.pages import member_rows
 from tests.conftest import data_dir
@@ -62,3 +67,16 @@ def test_edge_cases():
     ]
     assert member_rows("<html><table class='wikitable'></table></html>") == []
     assert member_rows(None) == []
+
+
+def test_executors_need_no_installed_package(tmp_path):
+    code = f"""import sys
+sys.path.insert(0, {str(Path(quotelens.__file__).parents[1])!r})
+from quotelens import jobs
+from quotelens.session import build_session
+spark = build_session("local[2]", **{{"spark.ui.enabled": "false"}})
+assert jobs.html_constituents(spark, {data_dir("sf0.001")!r}).count() > 0
+build_session()  # again in the same process
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, check=True, timeout=120)
