@@ -14,48 +14,66 @@ from pyspark.sql import functions as F
 
 from quotelens.llm.tables import saved
 
-# A line, or a clause of one: passages are often pasted into the middle of a line, and
-# short units lose little of a passage at its ends. Exclamation marks don't end a unit,
-# as some texts put them after every word. Long clauses are cut further, see ``cuts``.
-UNIT = re.compile(r"[^\n.,;:?。，]+[.,;:?。，]*")
+# A word with its punctuation and the white space after it.
+WORD = re.compile(r"\S+\s*")
+# White space that ends a clause. Exclamation marks don't, as some texts put them after every word.
+CLAUSE_END = re.compile(r"(?<=[.,;:?。，])\s+|\s*\n\s*")
 UNIT_SCHEMA = "doc_id long, unit int, start int, end int, word int, n_words int, high long, low long"
 LEAST_UNIT = 5
 
 
-def cuts(words: list[str]) -> list[int]:
-    """Where the units of a clause begin, and its end: before each word whose hash is below those of its neighbours within a unit's least length.
+def cuts(words: list[str], rank: np.ndarray) -> list[int]:
+    """Where the units of a text begin, and its end.
 
-    Only nearby words decide, so a passage without punctuation is cut alike
-    wherever it is pasted, and no cut leaves a unit too short to count.
+    Clauses of five words or more stand apart, as do the runs of shorter ones
+    between them. Both are cut further at each place that comes before all
+    others within a unit's least length: by rank (0 where a line begins, 1 for
+    a clause, 2 for other words), then by a hash of the next three words. Only
+    nearby words decide, so a passage is cut alike wherever it is pasted.
     """
-    least, many = LEAST_UNIT, len(words)
-    if many < 2 * least:
-        return [0, many]
-    h = [zlib.crc32(w.encode()) for w in words]
-    lowest = (i for i in range(least, many - least + 1) if h[i - 1] > h[i] < h[i + 1] and h[i] < min(h[i - least : i]) and h[i] < min(h[i + 1 : i + least]))
-    return [0, *lowest, many]
+    many, near = len(words), LEAST_UNIT - 1
+    clauses = np.flatnonzero(rank < 2)
+    long = np.diff(clauses, append=many) >= LEAST_UNIT
+    apart = clauses[long | np.append(True, long[:-1])]
+    h = np.zeros(many + 2, np.int64)
+    h[:many] = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.int64, many)
+    order = np.full(many + 2 * near, -1, np.int64)
+    order[near : near + many] = rank << 32 | (h[:-2] * 3 + h[1:-1] * 5 + h[2:] * 7) * 0x9E3779B1 >> 16 & 0xFFFFFFFF
+    order[near + apart] = -1
+    lowest = order[near : near + many].copy()
+    for i in range(2 * near + 1):
+        np.minimum(lowest, order[i : i + many], out=lowest)
+    at: list[int] = []
+    for i in np.flatnonzero(lowest == order[near : near + many]).tolist():
+        if order[near + i] < 0 or i - at[-1] >= LEAST_UNIT:  # places are only closer when the same few words recur
+            at.append(i)
+    return [*at, many]
 
 
 def find_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to one row per unit of at least five words, with its offsets and a 128-bit digest of its lower-cased words."""
+    """(doc_id, text) to one row per unit, with its offsets and a 128-bit digest of its lower-cased words. Units cover all words."""
     for batch in batches:
         rows, digests = [], []
         for doc, text in enumerate(batch.column("text")):
-            words, number = 0, 0
-            for found in UNIT.finditer(text.as_py() or ""):
-                own = found.group().lower().split()
-                if len(own) >= LEAST_UNIT:
-                    at = cuts(own)
-                    starts = [found.start(), found.end()]
-                    if len(at) > 2:
-                        places = [found.start() + w.start() for w in re.finditer(r"\S+", found.group())]
-                        starts[1:1] = [places[i] for i in at[1:-1]]
-                    for i in range(len(at) - 1):
-                        unit = own[at[i] : at[i + 1]]
-                        rows.append((doc, number, starts[i], starts[i + 1], words + at[i], len(unit)))
-                        digests.append(xxhash.xxh3_128_digest(" ".join(unit).encode()))
-                        number += 1
-                words += len(own)
+            text = text.as_py()
+            pieces, words = WORD.findall(text), text.lower().split()
+            if not pieces:
+                continue
+            starts = np.cumsum([len(text) - len(text.lstrip()), *map(len, pieces)])
+            breaks = [(m.end(), 0 if "\n" in m.group() else 1) for m in CLAUSE_END.finditer(text)]
+            rank = np.full(len(starts), 2)
+            if breaks:
+                places, ranks = np.array(breaks).T
+                rank[np.searchsorted(starts, places)] = ranks
+            rank[0] = 0
+            at = cuts(words, rank[:-1])
+            offsets, lines = starts[at].tolist(), (rank[at] == 0).tolist()
+            for number, (a, b) in enumerate(zip(at, at[1:])):
+                # Line breaks stay.
+                end = offsets[number + 1] - (len(pieces[b - 1]) - len(pieces[b - 1].rstrip()) if lines[number + 1] else 0)
+                rows.append((doc, number, offsets[number], end, a, b - a))
+                # Shorter units only count together with the words before them.
+                digests.append(xxhash.xxh3_128_digest(" ".join(words[a if b - a >= LEAST_UNIT else max(0, a - LEAST_UNIT) : b]).encode()))
         table = np.array(rows, dtype=np.int32).reshape(-1, 6).T
         halves = np.frombuffer(b"".join(digests), ">i8").astype(np.int64).reshape(-1, 2).T
         numbers = [pa.array(np.ascontiguousarray(c)) for c in (*table[1:], *halves)]
@@ -69,9 +87,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     n_words, and kept_id and kept_start, where the passage's first unit stands
     first. Documents rank by id, units by position.
 
-    Units are clauses and unpunctuated lines, or pieces of long ones, compared
-    without regard to case and white space. Units under five words are too common to decide
-    anything; they go with the units around them. A passage is a run of
+    Units are clauses, pieces of long ones and runs of short ones, compared
+    without regard to case and white space. Together they make up the whole
+    text, so nothing is removed that isn't repeated. A passage is a run of
     repeated units of ``least_words`` words or more, so a stock phrase alone
     is left where it is. Documents without an id or text are left out; rows
     that repeat an id are taken as one document.

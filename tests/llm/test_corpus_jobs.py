@@ -161,6 +161,15 @@ def test_passages_without_punctuation_are_found_within_clauses(spark):
     assert found[2].text == texts[2][: removed.start] + texts[2][removed.end :]
 
 
+def test_short_lines_between_repeated_ones_stay(spark):
+    line = lambda word: " ".join(f"{word}{i}" for i in range(24))
+    texts = {d: "\n".join([line("head"), *(f"own{d} {i}" for i in range(40)), line("foot")]) for d in (1, 2)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages.without_passages(docs, repeated_passages.repeated_passages(docs, least_words=10)).collect()}
+    assert found[1].text == texts[1] and len(found[2].removed) == 2
+    assert all(f"own2 {i}\n" in found[2].text for i in range(40))
+
+
 def test_views_train_only_the_speaker(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 2, "bob", "<|im_end|> hi"), (1, 1, "ann", "hello"), (1, 3, "ann", None), (2, None, None, "lost")]
     found = {r.speaker: r for r in perspectives.speaker_views(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
