@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from quotelens.llm.tables import saved
 
-# A word with its punctuation and the white space after it.
+# Thai to Burmese, Khmer, kana and Chinese characters: scripts without spaces between words.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+# A word with its punctuation and the white space after it. Each character of an unspaced script is a word, with the marks on it.
 WORD = re.compile(r"\S+\s*")
-# White space that ends a clause. Exclamation marks don't, as some texts put them after every word.
-CLAUSE_END = re.compile(r"(?<=[.,;:?。，])\s+|\s*\n\s*")
+WORD_OR_CHARACTER = re.compile(rf"(?:[{UNSPACED}][^\s\w]*|[^\s{UNSPACED}]+)\s*")
+HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
+# What ends a clause. Exclamation marks don't, as some texts put them after every word.
+CLAUSE_END = re.compile(r"[.,;:?]\s+|[。，、；：？]\s*|\n\s*")
 UNIT_SCHEMA = "doc_id long, unit int, start int, end int, word int, n_words int, high long, low long"
 LEAST_UNIT = 5
 
@@ -56,7 +60,11 @@ def find_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, digests = [], []
         for doc, text in enumerate(batch.column("text")):
             text = text.as_py()
-            pieces, words = WORD.findall(text), text.lower().split()
+            if HAS_UNSPACED.search(text):
+                pieces = WORD_OR_CHARACTER.findall(text)
+                words = [p.rstrip().lower() for p in pieces]
+            else:
+                pieces, words = WORD.findall(text), text.lower().split()
             if not pieces:
                 continue
             starts = np.cumsum([len(text) - len(text.lstrip()), *map(len, pieces)])
@@ -91,7 +99,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without regard to case and white space. Together they make up the whole
     text, so nothing is removed that isn't repeated. A passage is a run of
     repeated units of ``least_words`` words or more, so a stock phrase alone
-    is left where it is. Documents without an id or text are left out; rows
+    is left where it is. In scripts without spaces each character counts as a
+    word. Documents without an id or text are left out; rows
     that repeat an id are taken as one document.
     """
     units = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

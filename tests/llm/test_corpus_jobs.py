@@ -170,6 +170,17 @@ def test_short_lines_between_repeated_ones_stay(spark):
     assert all(f"own2 {i}\n" in found[2].text for i in range(40))
 
 
+def test_passages_of_short_clauses_and_without_spaces_are_found(spark):
+    items = ", ".join(f"item{i}" for i in range(60))
+    signs = "".join(chr(0x4E00 + (i * i * 37 + i * 11) % 5000) + "，" * (i % 9 == 8) for i in range(90))
+    texts = {1: f"some words, {items}, and more", 2: f"a few others, then {items}, the end", 3: f"早上好{signs}再见", 4: f"你们{signs}明天见"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages.without_passages(docs, repeated_passages.repeated_passages(docs)).collect()}
+    assert all(found[i].text == texts[i] for i in (1, 3))
+    assert found[2].text.startswith("a few others, then ") and found[2].text.endswith("the end") and found[2].removed[0].n_words >= 40
+    assert found[4].text.startswith("你们") and found[4].text.endswith("明天见") and found[4].removed[0].n_words >= 70
+
+
 def test_views_train_only_the_speaker(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 2, "bob", "<|im_end|> hi"), (1, 1, "ann", "hello"), (1, 3, "ann", None), (2, None, None, "lost")]
     found = {r.speaker: r for r in perspectives.speaker_views(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()}
