@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from quotelens.llm.tables import saved
 
 # HTML's elements whose text is never shown as prose; their contents are skipped.
-SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "button", "head", "title", "math", "canvas", "audio", "video"}
+SKIPPED = {"script", "style", "noscript", "template", "svg", "iframe", "object", "textarea", "select", "button", "title", "noframes", "math", "canvas", "audio", "video"}
+# Those that hold no markup: only their own end tag counts in them, as scripts may compare with "<".
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>|\Z", re.I) for tag in ("script", "style", "noscript", "iframe", "textarea", "title", "noframes")}
 # Elements that stand within a line; all others begin and end blocks.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q ruby rp rt s samp small span strike strong sub sup time tt u var wbr acronym".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,7 +61,9 @@ def parse(source: str | None) -> Page:
                 page.blocks.append((stack[-1], words))
             text.clear()
 
-    for found in MARKUP.finditer(source or ""):
+    source, at = source or "", 0
+    while found := MARKUP.match(source, at):
+        at = found.end()
         tag = found.group(2)
         if tag is None:
             piece = found.group()
@@ -69,6 +73,11 @@ def parse(source: str | None) -> Page:
                     page.linked[stack[-1]] += len(piece)
             continue
         tag, closing = tag.lower(), bool(found.group(1))
+        if tag in RAW and not closing and not found.group(3).endswith("/"):
+            at = RAW[tag].search(source, at).end()
+            continue
+        if tag == "head":  # what it may hold is skipped anyway, and its end tag is optional
+            continue
         if skip:
             if closing and tag == skip:
                 skip = ""
@@ -85,9 +94,9 @@ def parse(source: str | None) -> Page:
             continue
         end_block()
         if closing:
-            for at in range(len(stack) - 1, 0, -1):
-                if page.tags[stack[at]] == tag:
-                    del stack[at:]
+            for i in range(len(stack) - 1, 0, -1):
+                if page.tags[stack[i]] == tag:
+                    del stack[i:]
                     break
             continue
         open_tag = page.tags[stack[-1]]

@@ -196,3 +196,9 @@ def test_main_text_of_held_out_layouts():
     model = page_text.train(page_text.marked_pages(prose))
     page = "<nav><a href=/>Home</a></nav><article><h1>A&amp;B</h1><p>First  <b>bold</b>er.<p>Second.<script>'</p>'</script></article><footer>2024</footer>"
     assert page_text.main_texts([page, None, ""], model) == ["A&B First bolder. Second.", "", ""]
+
+
+@pytest.mark.parametrize("before", ["<head><title>T</title><meta charset=utf-8><body>", "<head><style>a<b{}</style>", "<script>for(i=0;i<n;i++){f(i)}</script>", "<SCRIPT>a<b</SCRIPT ><svg><script>'</svg>'<x</script></svg>"])
+def test_text_after_open_heads_and_scripts_is_kept(before):
+    page = page_text.parse(f"<html>{before}<p>First.</p><script>g()</script><p>Second.</p>")
+    assert [words for _, words in page.blocks] == ["First.", "Second."]
