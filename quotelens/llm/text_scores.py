@@ -5,9 +5,12 @@ often it occurs at all:
 
     P(w | b) = (c(b, w) + k(b) P(w)) / (c(b) + k(b)),    P(w) = (c(w) + 0.1) / (N + 0.1 (V + 1))
 
-The logarithm splits into a part for the pair and one for b alone. So all
-occurrences of a word can be scored in one place, wherever the words before
-and after them are, and texts cross the network once.
+where k(b) is in proportion to c(b), so contexts count alike in a corpus of any size.
+
+The logarithm splits into a part for the pair and one for b alone. A pair is
+scored where all occurrences of its rarer word are counted, and texts cross the
+network once. Counts of frequent words are known everywhere; where both words
+are rare, the count of the first is sent to the place of the second.
 """
 
 from __future__ import annotations
@@ -60,10 +63,13 @@ class Totals:
         is_frequent = self.frequent[at] == words
         return np.where(is_frequent, self.counts[at], otherwise), is_frequent
 
-    def weight_of_words(self, contexts: np.ndarray) -> np.ndarray:
-        """k(b): in proportion to c(b), but the same for all contexts that aren't frequent."""
-        floor = max(1.0, self.tokens / FREQUENT)
-        return self.smoothing * np.maximum(self.known_count(contexts, np.zeros(len(contexts)))[0], floor)
+    def weight_of_words(self, counts: np.ndarray) -> np.ndarray:
+        """k(b) for contexts with these counts."""
+        return self.smoothing * np.maximum(counts, 1.0)
+
+    def place(self, words: np.ndarray) -> np.ndarray:
+        """The shard in which a word's occurrences are counted."""
+        return words.view(np.uint64) % np.uint64(self.shards)
 
     @property
     def scale(self) -> float:
@@ -86,6 +92,22 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.bincount(codes, minlength=len(hashes)))], ["token", "times"])
 
 
+def send_contexts(totals: Totals):
+    """(text) to (shard, token): the rare contexts of rare words that are counted in another shard."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in in_blocks(batches, "text", BLOCK_BYTES):
+            hashes, codes, _ = tokenised(block)
+            rare = ~totals.known_count(hashes, np.zeros(len(hashes)))[1]
+            shards = totals.place(hashes).astype(np.int64)
+            both = np.flatnonzero(rare[codes[1:]] & rare[codes[:-1]])  # texts end with a frequent mark
+            word, context = shards[codes[both + 1]], codes[both]
+            pairs = np.unique((word * len(hashes) + context)[word != shards[context]])
+            yield pa.RecordBatch.from_arrays([pa.array(pairs // len(hashes)), pa.array(hashes[pairs % len(hashes)])], ["shard", "token"])
+
+    return send
+
+
 def send_pairs(totals: Totals):
     """(doc_id, text, learn) to packets: for each shard, a block's tokens with the ones before them and their texts."""
 
@@ -107,9 +129,10 @@ def send_pairs(totals: Totals):
             keys = keys[starts]
             doc, pair = keys & ((1 << doc_bits) - 1), keys >> doc_bits
             word, context = hashes[order[pair >> bits]], hashes[order[pair & ((1 << bits) - 1)]]
-            # A frequent word's occurrences are dealt out by the word before.
-            frequent = totals.known_count(word, np.zeros(len(word)))[1]
+            # A frequent word's occurrences are dealt out by the word before, and go to its place if it is rare.
+            frequent, after_frequent = (totals.known_count(w, np.zeros(len(w)))[1] for w in (word, context))
             shard = (word.view(np.uint64) + np.where(frequent, context.view(np.uint64) % np.uint64(SPREAD), 0).astype(np.uint64)) % np.uint64(totals.shards)
+            shard = np.where(frequent & ~after_frequent, totals.place(context), shard)
             by_shard = np.argsort(shard.astype(np.uint16) if totals.shards < 65536 else shard, kind="stable")
             learn = column(block, "learn").to_numpy(zero_copy_only=False).astype(np.int64)
             doc = doc << 1 | learn[doc]
@@ -129,12 +152,17 @@ def send_pairs(totals: Totals):
 
 
 def score_shard(totals: Totals):
-    """One shard's packets to sums for each text: known tokens, and the logarithms of the base and of the model."""
+    """One shard's packets, and counts of contexts from other shards, to sums for each text: known tokens, and the logarithms of the base and of the model."""
 
     def joined(packets: pa.Table, name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(packets[name].to_pylist()), kind)
 
-    def score(packets: pa.Table) -> pa.Table:
+    def looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The value of each wanted key, of sorted ``keys``; 0 for others."""
+        at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+        return np.where(keys[at] == wanted, values[at], 0) if len(keys) else np.zeros(len(wanted))
+
+    def score(packets: pa.Table, others: pa.Table) -> pa.Table:
         if packets["doc_ids"].null_count == 0:  # the lists of texts pass through
             return pa.Table.from_arrays([packets["block"], pa.nulls(len(packets), pa.binary()), packets["times"], packets["doc_ids"]], schema=SUMS)
         uses, times, doc = joined(packets, "uses", np.int32), joined(packets, "times", np.int32), joined(packets, "doc", np.int32)
@@ -148,7 +176,9 @@ def score_shard(totals: Totals):
         learned = times * (doc & 1)
         count, _ = totals.known_count(words, np.bincount(word, learned, len(words)))
         share = (count + ADDED) / totals.scale
-        weight = totals.weight_of_words(contexts)
+        sent, first = np.unique(others["token"].to_numpy(), return_index=True)
+        here = looked_up(contexts, words, count)
+        weight = totals.weight_of_words(totals.known_count(contexts, np.maximum(here, looked_up(contexts, sent, others["times"].to_numpy()[first])))[0])
         pairs, at = np.unique(word * len(contexts) + context, return_inverse=True)
         seen = np.bincount(at, learned, len(pairs))
         kept = seen > 0
@@ -158,7 +188,7 @@ def score_shard(totals: Totals):
             trie = Trie(w[kept], b[kept], np.log10(seen[kept] + weight[b[kept]] * share[w[kept]]), len(words), len(contexts), Path(folder))
             followed = trie.values(w, b, unseen)[at]
         # Each token but END is also what the next one follows.
-        as_context = np.where(words == END, 0.0, np.log10(count + totals.weight_of_words(words)))
+        as_context = np.where(words == END, 0.0, np.log10(count + totals.weight_of_words(count)))
         terms = np.stack([count[word] > 0, np.log10(count + ADDED)[word], followed - as_context[word]]) * times
 
         block = np.repeat(np.arange(len(sizes)), sizes)
@@ -204,9 +234,10 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     totals = Totals(tokens, words, hashes[order], np.append(frequent["times"].to_numpy(), ends)[order], smoothing, max(1, round(everything / SHARD_TOKENS)))
 
     packets = texts.mapInArrow(send_pairs(totals), PACKET_SCHEMA)
-    sums = packets.groupBy("shard").applyInArrow(score_shard(totals), SUMS_SCHEMA)
+    contexts = texts.select("text").mapInArrow(send_contexts(totals), "shard long, token long").join(counts, "token")
+    sums = packets.groupBy("shard").cogroup(contexts.groupBy("shard")).applyInArrow(score_shard(totals), SUMS_SCHEMA)
     scored = sums.groupBy("block").applyInArrow(add_up, "doc_id long, n_tokens long, n_known long, base double, score double")
-    opening = float(np.log10(ends + totals.weight_of_words(np.array([START]))[0]))
+    opening = float(np.log10(ends + totals.weight_of_words(np.array([ends]))[0]))
     return scored.select(
         "doc_id", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), (F.col("base") - F.col("n_tokens") * float(np.log10(totals.scale))).alias("base_score"), (F.col("score") - opening).alias("score")
     )

@@ -94,7 +94,10 @@ def test_passages_and_proximity(spark, docs, texts):
     assert [r.doc_id for r in near.where("n_hit > 0").collect()] == [1]
 
 
-def test_scores_match_the_formula(docs):
+@pytest.mark.parametrize("frequent, shard_tokens", [(text_scores.FREQUENT, text_scores.SHARD_TOKENS), (18, 3000), (5, 3000)])
+def test_scores_match_the_formula(docs, monkeypatch, frequent, shard_tokens):
+    monkeypatch.setattr(text_scores, "FREQUENT", frequent)
+    monkeypatch.setattr(text_scores, "SHARD_TOKENS", shard_tokens)
     learn = F.col("doc_id") % 3 != 0
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text").collect()
     tokens = {r.doc_id: [*(r.text or "").translate({c: c + 32 for c in range(65, 91)}).split(), None] for r in rows}
