@@ -59,37 +59,54 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 
 def count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(lang, text) to (lang, buckets, counts)."""
+    """(lang, hash, text) to (lang, hash, buckets, counts)."""
     for block in in_blocks(batches, "text", BLOCK_BYTES):
         data, rows = text_bytes(column(block, "text"))
         found = [np.unique(subwords(data[a:b]), return_counts=True) if b - a > 2 else (np.zeros(0, np.uint32),) * 2 for a, b in zip(rows[:-1], rows[1:])]
         lists = [pa.array([f[i].astype(np.int32) for f in found], pa.list_(pa.int32())) for i in (0, 1)]
-        yield pa.RecordBatch.from_arrays([column(block, "lang"), *lists], ["lang", "buckets", "counts"])
+        yield pa.RecordBatch.from_arrays([column(block, "lang"), column(block, "hash"), *lists], ["lang", "hash", "buckets", "counts"])
 
 
-def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most_rows: int = 3000, dimensions: int = 16, epochs: int = 8, rate: float = 0.5, spared: float = 0.002) -> LanguageModel:
+def sample(rows: DataFrame, most_rows: int, least_rows: int) -> pa.Table:
+    """The subwords of about ``most_rows`` different texts, shared out evenly among languages, but ``least_rows`` for each that has them.
+
+    A language gives the texts whose hash is in the lowest part of all hashes, as large a part as it needs.
+    """
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = rows.select("lang", "hash").distinct().groupBy("lang").count().collect()
+    share = max(least_rows, most_rows // max(1, len(sizes)))
+    lasts = [(r["lang"], min(2**63 - 1, share * 2**64 // r["count"] - 2**63)) for r in sizes]
+    lasts = rows.sparkSession.createDataFrame(lasts, "lang string, last long")
+    chosen = rows.join(F.broadcast(lasts), "lang").where("hash <= last").groupBy("lang", "hash").agg(F.min("text").alias("text"))
+    return chosen.mapInArrow(count_subwords, "lang string, hash long, buckets array<int>, counts array<int>").toArrow().sort_by([("hash", "ascending"), ("lang", "ascending")])
+
+
+def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", most_rows: int = 3000, dimensions: int = 16, epochs: int = 8, rate: float = 0.5, spared: float = 0.002, least_rows: int = 100) -> LanguageModel:
     """Fit a model to whole texts with a known language.
 
-    At most ``most_rows`` rows are used, those with the smallest hash of their
-    text; only their subword counts reach the driver. Four fifths train the
+    About ``most_rows`` different texts are used, as many of each language and
+    at least ``least_rows`` where there are so many, so rare languages are learned
+    too; only their subword counts reach the driver. Four fifths train the
     embeddings by stochastic gradient descent. The rest sets the temperature
     that makes scores match how often predictions are right, and the least
     score that is accepted: one that spares all but ``spared`` of the correct
     predictions. Rows whose text or language is null are left out.
     """
     rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    # The sample's last hash is found first, so only texts of the sample are sent to the task that sorts them.
-    last = rows.select(F.xxhash64("text").alias("hash"), "lang").orderBy("hash", "lang").limit(most_rows).agg(F.max("hash")).first()[0]
-    sample = rows.where(F.xxhash64("text") <= F.lit(last)).orderBy(F.xxhash64("text"), "lang").limit(most_rows).mapInArrow(count_subwords, "lang string, buckets array<int>, counts array<int>").toArrow()
-    languages = sorted(set(sample["lang"].to_pylist()))
-    target = np.array([languages.index(x) for x in sample["lang"].to_pylist()], dtype=np.int64)
-    texts = [(np.asarray(b.values, np.int64), np.asarray(c.values, np.float64) / max(1, sum(c.values.to_numpy()))) for b, c in zip(sample["buckets"], sample["counts"])]
+    chosen = sample(rows, most_rows, least_rows)
+    names = chosen["lang"].to_pylist()
+    languages = sorted(set(names))
+    target = np.array([languages.index(x) for x in names], dtype=np.int64)
+    texts = [(np.asarray(b.values, np.int64), np.asarray(c.values, np.float64) / max(1, sum(c.values.to_numpy()))) for b, c in zip(chosen["buckets"], chosen["counts"])]
     random = np.random.default_rng(0)
     embedding, output, bias = random.normal(0, 0.1, (BUCKETS, dimensions)), np.zeros((dimensions, max(1, len(languages)))), np.zeros(max(1, len(languages)))
     if not texts:
         return LanguageModel([UNKNOWN], np.zeros((1, BUCKETS), np.float32), np.zeros(1))
     order = random.permutation(len(texts))
-    held, used = order[: len(order) // 5], order[len(order) // 5 :]
+    order = order[np.argsort(target[order], kind="stable")]
+    # Every fifth text of each language, so that none is only held back.
+    is_held = (np.arange(len(order)) - np.searchsorted(target[order], target[order])) % 5 == 4
+    held, used = order[is_held], order[~is_held]
     for epoch in range(epochs):
         for i in random.permutation(used):
             buckets, share = texts[i]

@@ -125,6 +125,16 @@ def test_language_of_unseen_texts(spark):
     assert not any(r.accepted for r in found if r.doc_id >= 900)
 
 
+def test_rare_languages_are_learned_beside_many_copies(spark):
+    rng = random.Random(4)
+    kinds = {"aa": ["kala", "mako", "tiki", "lano"], "bb": ["strugh", "wexly", "brond", "quest"], "cc": ["zuzim", "ozzuv", "vizzu", "muzov"]}
+    text = lambda k: " ".join(rng.choice(kinds[k]) + rng.choice("xyz") for _ in range(20))
+    rows = [(text(k), k) for k in ["aa"] * 3000 + ["bb"] * 10 + ["cc"] * 3] + [(text("aa"), "aa")] * 3000
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), most_rows=300)
+    unseen = spark.createDataFrame([(text(k), k) for k in "aa bb cc".split() * 20], "text string, lang string")
+    assert language_id.identify(unseen, model).where("lang_pred = lang").count() == 60
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([*url_rules.RULES, (None, "/", "block")], "host string, path string, verdict string")
     cases = {"http://A.example.ORG/en/12?x": ("example.org/en/1", "block"), "http://example.org/en/2": ("org/", "allow"), "x://notexample.org/es/": ("org/", "allow"), "http://a.com/de/x": ("com/de/", "block"), "http://a.com": (None, "allow"), "a.org/": (None, "allow"), None: (None, "allow")}
