@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelens.llm import exact_copies, language_id, near_copies, page_text, perspectives, phrase_index, repeated_passages, source_mix, text_scores, url_rules
+from quotelens.llm import exact_copies, language_id, near_copies, page_text, perplexity, perspectives, phrase_index, repeated_passages, source_mix, text_scores, url_rules
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,8 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How probable each document is under a model of nine tenths of them."""
     docs = table(spark, folder, "documents")
     return text_scores.score_texts(docs, ~held_out(10)).withColumn("held_out", held_out(10))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are well formed and read like their language."""
+    return perplexity.quality(table(spark, folder, "documents"))

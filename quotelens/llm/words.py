@@ -36,10 +36,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, wanted: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """All words of a column with A-Z lower-cased, and for each row the number of words before it (then the total)."""
+def split_words(texts: pa.Array, wanted: np.ndarray, lower: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """All words of a column with A-Z lower-cased (unless ``lower`` is false), and for each row the number of words before it (then the total)."""
     data, rows = text_bytes(texts)
-    data = LOWER[data]
+    data = LOWER[data] if lower else data
     padded = np.zeros(len(data) + 2, dtype=bool)
     inside = padded[1:-1]
     inside[:] = wanted[data]
