@@ -31,7 +31,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of each document, learned from the known languages of four fifths of them."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
     model = language_id.train(docs.where(~held_out(5)))
-    return language_id.identify(docs.select("doc_id", "text", held_out(5).alias("held_out")), model).drop("text")
+    return language_id.identify(docs.withColumn("held_out", held_out(5)), model, returned=["doc_id", "held_out"])
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

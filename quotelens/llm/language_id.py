@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -134,15 +134,15 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with lang_pred, score and accepted, which replace columns of these names.
+def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", returned: Sequence[str] | None = None) -> DataFrame:
+    """``docs`` (only its columns ``returned``, if given) with lang_pred, score and accepted, which replace columns of these names.
 
     The prediction is the most likely language of the whole text and the score
     its calibrated probability. A null text, or one without a letter, is
     ``und`` with score 0. Texts under the model's least score aren't accepted,
-    nor is ``und``.
+    nor is ``und``. An empty table gives no rows.
     """
-    columns = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "accepted")]
+    columns = [c for c in returned or docs.columns if c.lower() not in ("lang_pred", "score", "accepted")]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few megabytes, whatever the corpus
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
