@@ -20,9 +20,9 @@ from quotelens.llm.tables import saved, without
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and texts whose language can't be told."""
-    judged = identify(docs.select(F.struct("*").alias("row"), "text"), train(docs.where(~held_out(5))))
-    return judged.where("accepted").select("row.*")
+    """Drop texts without letters (nulls too) and texts whose language can't be told. Documents without an id stay."""
+    judged = identify(docs, train(docs.where(~held_out(5))), returned=["doc_id"])
+    return without(docs, judged.where("NOT accepted").select("doc_id"))
 
 
 def one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +36,9 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
-    found = find_passages(build_index(docs), table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold ten consecutive words of a benchmark item, or a whole item of five to nine. Shorter ones are common phrases."""
+    items = table(spark, sf_dir, "benchmark").where(F.regexp_count("text", F.lit(r"\S+")) >= 5)
+    found = find_passages(build_index(docs), items)
     return without(docs, found.where("n_hit > 0").select("doc_id"))
 
 
