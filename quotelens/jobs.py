@@ -20,6 +20,7 @@ from quotelens.operators.periods import to_date, to_datetime
 from quotelens.session import new_run_dir
 from quotelens import schemas
 from quotelens.plans import staging
+from quotelens.plans.publish import publish_over_raw, staged_table
 from quotelens.plans.staging import stage_quotes as build_staged
 from quotelens.sources import pages, payloads, sinks
 from quotelens.sources.tables import read_table, table_path
@@ -317,7 +318,7 @@ def decode_quotes(spark: SparkSession, base: str, target: str | None = None) ->
     fresh folder under the work folder). Returns the decoded rows.
     """
     target = target or new_run_dir(spark, "decode_quotes")
-    decoded, quarantined = payloads.decode_quote_payloads(read_table(spark, base, "quote_payloads"))
+    decoded, quarantined = payloads.decode_quote_payloads(read_table(spark, base, "quote_payloads"), sinks.materialize)
     decoded = decoded.select(*schemas.DECODED_QUOTES.fieldNames())
     sinks.write_parquet(quarantined, f"{target}/quarantine", "overwrite")
     sinks.write_parquet(decoded, f"{target}/decoded", "overwrite")
@@ -325,8 +326,8 @@ def decode_quotes(spark: SparkSession, base: str, target: str | None = None) ->
 
 
 def decoded_cap_lookups(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    """Decoded company-info replies as (cap lookups, quarantined replies)."""
-    return payloads.decode_cap_payloads(read_table(spark, base, "cap_payloads"))
+    """Decoded company-info replies as (cap lookups, quarantined replies), parsed and written once."""
+    return payloads.decode_cap_payloads(read_table(spark, base, "cap_payloads"), sinks.materialize)
 
 
 def cap_snapshot(spark: SparkSession, base: str, as_of=None) -> DataFrame:
@@ -350,7 +351,7 @@ def cap_history(spark: SparkSession, base: str, target: str | None = None) -> Da
     target = target or f"{new_run_dir(spark, 'cap_history')}/cap_history"
     lookups, quarantined = decoded_cap_lookups(spark, base)
     sinks.append_new(lookups.select(*schemas.CAP_LOOKUPS.fieldNames()), target, schemas.CAP_LOOKUPS, ["request_id"])
-    sinks.write_parquet(quarantined, f"{target}_quarantine", "append")
+    sinks.append_new(quarantined, f"{target}_quarantine", quarantined.schema, ["request_id"])
     return spark.read.schema(schemas.CAP_LOOKUPS).parquet(target)
 
 
@@ -394,8 +395,6 @@ def overwrite_market_caps(
 def publish_leaderboards(spark: SparkSession, base: str) -> DataFrame:
     """Publish the fifteen board views over the folder's quotes and caps, which
     are read when a view is. Returns the published (namespace, view_name) pairs."""
-    from quotelens.plans.publish import publish_over_raw
-
     return publish_over_raw(spark, table_path(base, "raw_quotes"), table_path(base, "market_caps"))
 
 
@@ -415,8 +414,10 @@ def refresh_caps_if_stale(
 
 
 def sector_change(spark: SparkSession, base: str, as_of=None, period: str = "this_year") -> DataFrame:
-    """Sectors ranked by the cap-weighted mean percent change of their stocks over ``period``."""
-    return insights.sector_change(staged_view(spark, base), period, _as_of(spark, base, as_of))
+    """Sectors ranked by the cap-weighted mean percent change of their stocks over ``period``. ``as_of`` defaults to the date of the latest quote that has a market cap."""
+    staged = staged_view(spark, base)
+    as_of = as_of or staged.agg(F.max("call_at")).first()[0] or dt.date.today()
+    return insights.sector_change(staged, period, to_date(as_of))
 
 
 def daily_bars(spark: SparkSession, base: str) -> DataFrame:
@@ -457,10 +458,10 @@ def restate_past_caps(spark: SparkSession, base: str) -> DataFrame:
     of the view ``staging.restated_quotes``.
     """
     lookups, _ = decoded_cap_lookups(spark, base)
-    staged = staging.stage_with_past_caps(_raw(spark, base), sinks.materialize(lookups, "cap_lookups"))
+    staged = staging.stage_with_past_caps(_raw(spark, base), lookups)
     target = f"{new_run_dir(spark, 'restated')}/stg_quotes"
     staging.write_staged(staged, target, "append")
-    sinks.point_view(spark, "staging.restated_quotes", target)
+    sinks.point_view(spark, "staging.restated_quotes", staged_table(spark, target))
     return staging.read_staged(spark, target).select(*schemas.STAGED_COLUMNS)
 
 
@@ -473,14 +474,15 @@ def rebuild_from_landing(spark: SparkSession, base: str, as_of=None, namespace:
     change over to them. ``as_of`` defaults to the date of the latest quote.
     """
     run = new_run_dir(spark, "rebuilt")
-    decoded, bad_quotes = payloads.decode_quote_payloads(read_table(spark, base, "quote_payloads"))
+    decoded, bad_quotes = payloads.decode_quote_payloads(read_table(spark, base, "quote_payloads"), sinks.materialize)
     lookups, bad_caps = decoded_cap_lookups(spark, base)
     sinks.write_parquet(bad_quotes, f"{run}/quote_quarantine")
     sinks.write_parquet(bad_caps, f"{run}/cap_quarantine")
     raw = sinks.write_checked(members.quote_snapshot(decoded, html_constituents(spark, base)), f"{run}/raw_quotes", schemas.RAW_QUOTES)
     caps = sinks.write_checked(payloads.cap_snapshot(lookups), f"{run}/market_caps", schemas.MARKET_CAPS)
     staging.write_staged(build_staged(raw, caps), f"{run}/stg_quotes", "append")
-    for table in ("raw_quotes", "market_caps", "stg_quotes"):
-        sinks.point_view(spark, f"{namespace}.{table}", f"{run}/{table}")
+    for table in ("raw_quotes", "market_caps"):
+        sinks.point_view(spark, f"{namespace}.{table}", f"parquet.`{run}/{table}`")
+    sinks.point_view(spark, f"{namespace}.stg_quotes", staged_table(spark, f"{run}/stg_quotes"))
     latest = raw.agg(F.max("call_at")).first()[0] or dt.datetime.now()
     return lb.all_leaderboards(staging.read_staged(spark, f"{run}/stg_quotes"), to_date(as_of or latest))

@@ -1,19 +1,17 @@
 """Loading the staged table incrementally, by high-water mark.
 
-The staged table is Parquet partitioned by call date. Each load reads the
-mark (the largest staged call time) before it writes, stages only the new
-raw rows after the mark and appends them as new files, so readers never see
-a partly replaced table and a failed load leaves nothing behind to undo.
-Late rows are picked up by a second kind of load that looks back a bounded
-span behind the mark and skips (ticker, call time) pairs already staged; it
-reads only the date partitions of that span.
+The staged table is partitioned by call date. Each load reads the mark (the
+largest staged call time) before it writes, stages only the new raw rows after
+it and publishes them all at once, so a load that was cut off leaves the mark
+where it was and can simply be run again. Late rows are picked up by a second
+kind of load that looks back a bounded span behind the mark and skips (ticker,
+call time) pairs already staged; it reads only the dates of that span.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,30 +19,22 @@ from pyspark.sql import functions as F
 from quotelens import schemas
 from quotelens.functions.calendar import wall_clock
 from quotelens.operators.quality import dedupe_quotes
-from quotelens.plans.staging import PARTITION_COLUMN, read_staged, stage_quotes, write_staged
-from quotelens.sources.sinks import read_if_exists
+from quotelens.plans.staging import PARTITION_COLUMN, by_date, cap_dimension, read_staged, stage_quotes, stage_with_caps, write_staged
+from quotelens.sources import published
+from quotelens.sources.sinks import materialize
 
 
-def read_target(spark: SparkSession, target: str) -> DataFrame | None:
-    """The staged table at ``target``, or None when it does not exist yet."""
-    if read_if_exists(spark, target, schemas.STAGED_QUOTES) is None:
-        return None
-    return read_staged(spark, target)
+def latest_day(spark: SparkSession, target: str) -> dt.date | None:
+    """The latest call date in the staged table, by its record of loads."""
+    contents = published.current(spark, target)
+    days = [part.split("=")[1] for part in (contents.partitions() if contents else []) if part[-1].isdigit()]
+    return dt.date.fromisoformat(max(days)) if days else None
 
 
 def high_water_mark(spark: SparkSession, target: str) -> dt.datetime | None:
-    """Largest staged call time, or None for a missing or empty table.
-
-    Only the latest date partition is read: its date comes from the names of
-    the table's files, which Spark has listed anyway.
-    """
-    staged = read_target(spark, target)
-    if staged is None:
-        return None
-    days = re.findall(rf"/{PARTITION_COLUMN}=(\d{{4}}-\d\d-\d\d)/", "\n".join(staged.inputFiles()))
-    if not days:
-        return None
-    return staged.where(F.col(PARTITION_COLUMN) == F.lit(max(days)).cast("date")).agg(F.max("call_at")).first()[0]
+    """Largest staged call time, or None for a missing or empty table. Only the latest day is read."""
+    day = latest_day(spark, target)
+    return read_staged(spark, target, day).agg(F.max("call_at")).first()[0] if day else None
 
 
 def incremental_stage(
@@ -82,7 +72,7 @@ def load_late_rows(
 
     Among new rows sharing a pair the one with the largest price wins (nulls
     lowest), then the largest remaining columns in raw order. Staged pairs
-    are read only from the date partitions the look-back span touches.
+    are read only from the dates that the look-back span touches.
     Returns the appended staged rows; a rerun appends nothing.
     """
     mark = high_water_mark(spark, target)
@@ -93,8 +83,7 @@ def load_late_rows(
         start = mark - lookback
         candidates = new_raw.where(F.col("call_at") >= wall_clock(start))
         staged_pairs = (
-            read_staged(spark, target)
-            .where(F.col(PARTITION_COLUMN) >= F.lit(start.date()))
+            read_staged(spark, target, start.date())
             .where(F.col("call_at") >= wall_clock(start))
             .select("ticker_symbol", "call_at")
         )
@@ -109,29 +98,31 @@ def load_late_rows(
     return batch.select(*schemas.STAGED_COLUMNS)
 
 
-def backfill_daily(
-    spark: SparkSession, raw: DataFrame, market_caps: DataFrame, target: str, work: str
-) -> DataFrame:
+def _months(raw: DataFrame) -> list[dt.datetime]:
+    """The first instant of each month with raw rows, in order."""
+    rows = raw.where(F.col("call_at").isNotNull()).select(F.year("call_at").alias("y"), F.month("call_at").alias("m")).distinct()
+    return sorted(dt.datetime(r.y, r.m, 1) for r in rows.collect())
+
+
+def backfill_daily(spark: SparkSession, raw: DataFrame, market_caps: DataFrame, target: str) -> DataFrame:
     """Rebuild the staged table one calendar day at a time, in date order.
 
-    The caps are the same for every day of a backfill, so the raw rows after
-    the target's mark are staged against them in one pass and written once to
-    a new folder under ``work``, partitioned by call date; each day's load
-    then reads only that day's files. A rerun after a failure thus restarts
-    at the first unfinished day and stages no row twice. Returns the target
-    after the last day.
+    Each day becomes visible as a load of its own. Days are staged a month at
+    a time, so raw rows aren't scanned once per day. A rerun after a failure
+    goes on at the first unfinished day, whose rows are all still missing, and
+    stages no row twice. Returns the target after the last day.
     """
-    run = f"{work.rstrip('/')}/backfill-{uuid.uuid4().hex[:12]}"
-    by_day = f"{run}/staged_by_day"
     mark = high_water_mark(spark, target)
-    unfinished = raw if mark is None else raw.where(F.col("call_at") > wall_clock(mark))
-    write_staged(stage_quotes(unfinished, market_caps), by_day, "overwrite")
-    staged = read_staged(spark, by_day)
-    days = [r[0] for r in staged.select(PARTITION_COLUMN).distinct().orderBy(PARTITION_COLUMN).collect()]
-    for day in days:
-        write_staged(staged.where(F.col(PARTITION_COLUMN).eqNullSafe(F.lit(day))).select(*schemas.STAGED_COLUMNS), target, "append")
-    if read_target(spark, target) is None:
-        write_staged(stage_quotes(raw.where(F.lit(False)), market_caps), target, "append")
+    raw = raw if mark is None else raw.where(F.col("call_at") > wall_clock(mark))
+    caps = materialize(cap_dimension(market_caps), "caps")
+    for start in _months(raw):
+        end = dt.datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
+        month = raw.where((F.col("call_at") >= wall_clock(start)) & (F.col("call_at") < wall_clock(end)))
+        load, days = published.write_load(by_date(stage_with_caps(month, caps)), target, PARTITION_COLUMN)
+        contents = published.current(spark, target) or published.Contents()
+        for n in range(1, len(days) + 1):
+            cut = [*contents.cut, load] if n < len(days) else [c for c in contents.cut if c != load]
+            contents = published.publish(spark, target, replace(contents, loads={**contents.loads, load: days[:n]}, cut=list(dict.fromkeys(cut))))
     return read_staged(spark, target)
 
 

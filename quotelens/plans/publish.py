@@ -23,6 +23,7 @@ from quotelens.functions.volume import VOLUME_DECIMAL, VOLUME_NUMBER, VOLUME_SUF
 from quotelens.operators.leaderboards import MEASURE_COLUMNS, RANK_COLUMNS, label_names, value_decimals
 from quotelens.operators.periods import PERIODS
 from quotelens.plans.staging import PARTITION_COLUMN
+from quotelens.sources import published
 
 STAGING_NAMESPACE = "staging"
 NAMESPACES = {"val": "byValue", "vol": "byVolume", "chg": "byChange"}
@@ -169,17 +170,30 @@ def board_columns(measure: str, period: str) -> list[tuple[str, str]]:
 
 
 def staged_table(spark: SparkSession, target: str) -> str:
-    """The catalog table over the staged folder ``target``, with all of its date partitions registered.
+    """The catalog view of the staged table at ``target``, with the dates of its latest loads.
 
-    Queries over it look up the dates they need in the catalog and list only
-    their folders. Called again after a load, it registers the new dates.
+    Behind it is a catalog table of the loads' partitions, so queries list only the folders of the
+    dates they need. Called again after a load, it registers what the load has written. After a
+    merge of files it makes a new table and turns the view over to it.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {STAGING_NAMESPACE}")
-    name = f"{STAGING_NAMESPACE}.stg_quotes_{zlib.crc32(target.encode()):08x}"
-    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGED_QUOTES.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}, {PARTITION_COLUMN} date) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{target}'")
-    spark.sql(f"MSCK REPAIR TABLE {name}")
-    return name
+    view = f"stg_quotes_{zlib.crc32(target.encode()):08x}"
+    contents = published.current(spark, target) or published.Contents()
+    wanted = {f"{published.LOAD_COLUMN}={load}/{part}" for load, parts in contents.loads.items() for part in parts}
+    tables = sorted(r.tableName for r in spark.sql(f"SHOW TABLES IN {STAGING_NAMESPACE} LIKE '{view}_v*'").collect())
+    known = {r.partition for r in spark.sql(f"SHOW PARTITIONS {STAGING_NAMESPACE}.{tables[-1]}").collect()} if tables else set()
+    if not tables or known - wanted:
+        known = set()
+        tables.append(f"{view}_v{contents.number:012d}")
+        columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.STAGED_QUOTES.fields)
+        partitions = f"{published.LOAD_COLUMN} string, {PARTITION_COLUMN} date"
+        spark.sql(f"CREATE TABLE {STAGING_NAMESPACE}.{tables[-1]} ({columns}, {partitions}) USING parquet PARTITIONED BY ({published.LOAD_COLUMN}, {PARTITION_COLUMN}) LOCATION '{target}'")
+    missing = [dict(pair.split("=") for pair in part.split("/")) for part in sorted(wanted - known)]
+    if missing:
+        specs = " ".join("PARTITION (" + ", ".join(f"{k} = " + ("null" if v.startswith("__") else f"'{v}'") for k, v in part.items()) + ")" for part in missing)
+        spark.sql(f"ALTER TABLE {STAGING_NAMESPACE}.{tables[-1]} ADD IF NOT EXISTS {specs}")
+    spark.sql(f"CREATE OR REPLACE VIEW {STAGING_NAMESPACE}.{view} AS SELECT * FROM {STAGING_NAMESPACE}.{tables[-1]}")
+    return f"{STAGING_NAMESPACE}.{view}"
 
 
 def publish_over_raw(spark: SparkSession, raw_quotes: str, market_caps: str) -> DataFrame:

@@ -11,6 +11,8 @@ splits.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,7 @@ from quotelens.functions import location as loc
 from quotelens.functions.prices import stock_index
 from quotelens.functions.volume import parse_volume
 from quotelens.operators.caps import caps_over_time, total_cap, total_caps_at, usable_caps
+from quotelens.sources import published
 
 # Staged tables are partitioned by this date so period filters prune files.
 PARTITION_COLUMN = "call_date"
@@ -95,29 +98,40 @@ def staged_columns(joined: DataFrame) -> DataFrame:
     )
 
 
-def with_partition_column(staged: DataFrame) -> DataFrame:
-    return staged.withColumn(PARTITION_COLUMN, F.to_date("call_at"))
+PARTITION = T.StructField(PARTITION_COLUMN, T.DateType(), True)
+
+
+def by_date(staged: DataFrame) -> DataFrame:
+    """Staged rows with their partition column, brought together by date.
+
+    An ordinary day is then one file however many tasks staged it; days too large for one task are split.
+    """
+    return staged.select(*schemas.STAGED_COLUMNS, F.to_date("call_at").alias(PARTITION_COLUMN)).hint("rebalance", PARTITION_COLUMN)
 
 
-def write_staged(staged: DataFrame, path: str, mode: str) -> None:
-    """Write staged rows partitioned by call date (``append`` or ``overwrite``).
+def write_staged(staged: DataFrame, path: str, mode: str, batch: tuple[str, int] | None = None) -> None:
+    """Write staged rows partitioned by call date (``append`` or ``overwrite``), all visible at once.
 
-    Rows are brought together by date first, so an ordinary day is one file
-    however many tasks staged it; days too large for one task are split.
+    ``batch`` names the stream and batch that the rows came with; appended again, they are ignored.
     """
-    if mode not in ("append", "overwrite"):
+    if mode == "overwrite":
+        published.overwrite(by_date(staged), path, PARTITION_COLUMN)
+    elif mode == "append":
+        published.append(by_date(staged), path, PARTITION_COLUMN, batch)
+    else:
         raise ValueError(f"unsupported write mode {mode!r}")
-    (
-        with_partition_column(staged.select(*schemas.STAGED_COLUMNS))
-        .hint("rebalance", PARTITION_COLUMN)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
 
 
-def read_staged(spark, path: str) -> DataFrame:
-    """Read a staged table; ``call_date`` is kept for partition pruning."""
-    schema = T.StructType([*schemas.STAGED_QUOTES.fields, T.StructField(PARTITION_COLUMN, T.DateType(), True)])
-    return spark.read.schema(schema).parquet(path)
+def read_staged(spark, path: str, since: dt.date | None = None) -> DataFrame:
+    """Read a staged table (from the date ``since`` on); ``call_date`` is kept for partition pruning."""
+    recent = f"{PARTITION_COLUMN}={since or dt.date.min}"
+    return published.read(spark, path, schemas.STAGED_QUOTES, PARTITION, lambda part: part >= recent).drop(published.LOAD_COLUMN)
+
+
+def compact_staged(spark, path: str) -> DataFrame:
+    """Merge the files that several loads have left for the same day, and return the staged table.
+
+    Rows keep all values they were loaded with. Readers see either the old files or the merged ones.
+    """
+    published.merge_loads(spark, path, schemas.STAGED_QUOTES, PARTITION)
+    return read_staged(spark, path)

@@ -10,6 +10,8 @@ map-side and is not skewed by a hot ticker.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ REASON_ERROR = "error"
 REASON_NO_BODY = "no_body"
 REASON_NOT_OBJECT = "not_json_object"
 
+# Writes a table under a label and reads it back.
+Store = Callable[[DataFrame, str], DataFrame]
+
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -92,14 +97,21 @@ def _with_reason(payloads: DataFrame) -> DataFrame:
     return payloads.select("*", parsed.alias("_json")).withColumn("reason", reason)
 
 
-def _split(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split(payloads: DataFrame, values: dict[str, Column], store: Store | None, label: str) -> tuple[DataFrame, DataFrame]:
+    """Decodable replies with ``values`` in place of their text, and the others as they landed plus ``reason``.
+
+    ``store``, such as ``sinks.materialize``, writes both in one go, so that each reply is parsed once.
+    """
     tagged = _with_reason(one_landing_per_request(payloads))
-    good = tagged.where(F.col("reason").isNull())
-    bad = tagged.where(F.col("reason").isNotNull()).drop("_json")
-    return good, bad
+    good = F.col("reason").isNull()
+    kept = [F.when(~good, F.col("body")).alias("body") if c == "body" else F.col(c) for c in payloads.columns]
+    rows = tagged.select(*kept, "reason", *[F.when(good, value).alias(f"_{name}") for name, value in values.items()])
+    rows = store(rows, label) if store else rows
+    decoded = rows.where(good).select("*", *[F.col(f"_{name}").alias(name) for name in values if name not in payloads.columns])
+    return decoded, rows.where(~good).select(*payloads.columns, "reason")
 
 
-def decode_quote_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_quote_payloads(payloads: DataFrame, store: Store | None = None) -> tuple[DataFrame, DataFrame]:
     """Split quote-service replies into (decoded, quarantined).
 
     Decoded: one row per decodable request with request_id, ticker_symbol,
@@ -107,36 +119,23 @@ def decode_quote_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     change_point and change_percentage, then the exact reply time
     ``fetched_at``. Quarantined: the landed row plus ``reason``.
     """
-    good, bad = _split(payloads)
     j = F.col("_json")
-    decoded = good.select(
-        "request_id",
-        "ticker_symbol",
-        whole_second(F.col("fetched_at")).alias("call_at"),
-        json_string(j, "total_vol").alias("total_vol"),
-        json_number(j, "price").alias("price"),
-        json_number(j, "change_point").alias("change_point"),
-        json_number(j, "change_percentage").alias("change_percentage"),
-        "fetched_at",
-    )
-    return decoded, bad
+    values = {"call_at": whole_second(F.col("fetched_at")), "total_vol": json_string(j, "total_vol")}
+    values |= {name: json_number(j, name) for name in ("price", "change_point", "change_percentage")}
+    decoded, bad = _split(payloads, values, store, "decoded-quotes")
+    return decoded.select("request_id", "ticker_symbol", *values, "fetched_at"), bad
 
 
-def decode_cap_payloads(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+def decode_cap_payloads(payloads: DataFrame, store: Store | None = None) -> tuple[DataFrame, DataFrame]:
     """Split company-info replies into (cap lookups, quarantined).
 
     Lookups: request_id, ticker_symbol (dotted), market_cap (from
     ``marketCap``; null when absent or not an integer) and call_at (the
     reply time). Quarantined: the landed row plus ``reason``.
     """
-    good, bad = _split(payloads)
-    lookups = good.select(
-        "request_id",
-        dotted_symbol(F.col("ticker_symbol")).alias("ticker_symbol"),
-        json_integer(F.col("_json"), F.col("body"), "marketCap").alias("market_cap"),
-        F.col("fetched_at").alias("call_at"),
-    )
-    return lookups, bad
+    values = {"market_cap": json_integer(F.col("_json"), F.col("body"), "marketCap")}
+    lookups, bad = _split(payloads, values, store, "cap-lookups")
+    return lookups.select("request_id", dotted_symbol(F.col("ticker_symbol")).alias("ticker_symbol"), "market_cap", F.col("fetched_at").alias("call_at")), bad
 
 
 def cap_snapshot(lookups: DataFrame, as_of=None) -> DataFrame:

@@ -105,7 +105,7 @@ def write_checked(df: DataFrame, path: str, schema: T.StructType, mode: str = "a
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
-def point_view(spark: SparkSession, view: str, path: str) -> None:
-    """Make ``view`` (``namespace.name``) show the Parquet table at ``path`` from now on; what it showed before stays where it is."""
+def point_view(spark: SparkSession, view: str, source: str) -> None:
+    """Make ``view`` (``namespace.name``) show ``source``, a catalog table or parquet.`path`, from now on; what it showed before stays where it is."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {view.split('.')[0]}")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {source}")

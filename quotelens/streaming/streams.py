@@ -3,14 +3,16 @@
 Every job reads its input with ``readStream`` and keeps its progress in a
 checkpoint folder. Outputs are written exactly once:
 
-* Jobs whose batches need fresh side tables (the cap table, the member
-  list) or more than one output use ``foreachBatch``. Each batch is written
-  to its own ``batch_id=<n>`` folder with overwrite, so a batch that is run
-  again after a failure replaces its own files instead of adding copies.
-* Running aggregates are emitted in update mode to the same kind of batch
-  folders; the current table is the latest update of each key
-  (``latest_updates``), and event-time watermarks drop state for keys that
-  can no longer change, so state stays bounded at any input size.
+* The staged table and running tables are published a batch at a time
+  (``quotelens.sources.published``). A batch that is run again after a failure
+  is recognised by its number. Every few batches their files are merged, so
+  reading cost follows the data, not the number of batches.
+* Other outputs get one ``batch_id=<n>`` folder per batch, which a repeated
+  batch overwrites.
+* Running aggregates are emitted in update mode; the current table is the
+  latest update of each key (``latest_updates``), and event-time watermarks
+  drop state for keys that can no longer change, so state stays bounded at any
+  input size.
 
 ``run_available`` processes everything that has landed and stops, which is
 how a scheduled job or a test drives a stream.
@@ -26,11 +28,12 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelens import schemas
-from quotelens.functions.calendar import snap_half_hour
+from quotelens.functions.calendar import snap_half_hour, wall_clock
 from quotelens.operators import members
-from quotelens.plans.staging import stage_quotes, write_staged
-from quotelens.sources import pages, payloads
-from quotelens.sources.sinks import read_if_exists
+from quotelens.operators.insights import poll_coverage
+from quotelens.plans.staging import compact_staged, stage_quotes, write_staged
+from quotelens.sources import pages, payloads, published
+from quotelens.sources.sinks import materialize
 
 BATCH_COLUMN = "batch_id"
 
@@ -44,6 +47,9 @@ SLOT_LATENESS = "4 days 30 minutes"
 
 EVENT_COLUMN = "_event_at"
 
+# Batches whose small files may pile up before they are merged.
+MERGE_EVERY = 24
+
 
 def _micros_since_epoch(ts: Column) -> Column:
     """Wall-clock microseconds since 1970-01-01, independent of time zones."""
@@ -81,25 +87,32 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
 
 
 def latest_updates(spark: SparkSession, root: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """The current table from update-mode batches: each key's last update."""
-    rows = read_batches(spark, root, schema)
-    rest = [c for c in schema.fieldNames() if c not in key]
-    last = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in rest])).alias("_last")
-    return rows.groupBy(*key).agg(last).select(*[F.col(c) if c in key else F.col(f"_last.{c}").alias(c) for c in schema.fieldNames()])
+    """The current running table: each key's last update."""
+    return _last_of_each(published.read(spark, root, _numbered(schema)), schema, key).drop(BATCH_COLUMN)
+
+
+def _numbered(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+
+
+def _last_of_each(updates: DataFrame, schema: T.StructType, key: list[str]) -> DataFrame:
+    rest = [BATCH_COLUMN, *[c for c in schema.fieldNames() if c not in key]]
+    last = F.max(F.struct(*rest)).alias("_last")
+    return updates.groupBy(*key).agg(last).select(*[c if c in key else F.col(f"_last.{c}").alias(c) for c in _numbered(schema).fieldNames()])
 
 
-def _overwrite_batch(df: DataFrame, root: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(root, batch_id))
+def _overwrite_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def update_writer(root: str) -> Callable[[DataFrame, int], None]:
-    """A batch writer for update-mode aggregates: one folder per batch."""
+def update_writer(spark: SparkSession, root: str, schema: T.StructType, key: list[str], checkpoint: str, merge_every: int = MERGE_EVERY) -> Callable[[DataFrame, int], None]:
+    """A batch writer for update-mode aggregates. Whenever ``merge_every`` batches have piled up, only each key's last update is kept."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(batch, root, batch_id)
+        rows = batch.select(*schema.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH_COLUMN))
+        contents = published.append(rows, root, batch=(checkpoint, batch_id))
+        if len(contents.loads) > merge_every:
+            published.overwrite(_last_of_each(published.read(spark, root, _numbered(schema)), schema, key), root)
 
     return write
 
@@ -108,30 +121,24 @@ def update_writer(root: str) -> Callable[[DataFrame, int], None]:
 
 
 def stage_stream(
-    spark: SparkSession, raw_stream: DataFrame, read_caps: Callable[[], DataFrame], target: str, checkpoint: str
+    spark: SparkSession, raw_stream: DataFrame, read_caps: Callable[[], DataFrame], target: str, checkpoint: str, merge_every: int = MERGE_EVERY
 ) -> StreamingQuery:
     """Stage each landed batch of raw quotes with the caps current at that
-    batch, into ``target`` (one folder per batch, partitioned by call date).
+    batch, into the staged table ``target``, in which files of the same day are
+    merged after every ``merge_every`` batches.
 
     ``read_caps`` is called once per batch, so a replaced cap table is
     picked up by the next batch and rows keep the cap they were staged with.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        staged = stage_quotes(batch, read_caps())
-        write_staged(staged, batch_path(target, batch_id), "overwrite")
+        write_staged(stage_quotes(batch, read_caps()), target, "append", (checkpoint, batch_id))
+        if batch_id % merge_every == merge_every - 1:
+            compact_staged(spark, target)
 
     return run_available(raw_stream.writeStream.foreachBatch(write), checkpoint)
 
 
-def read_stream_staged(spark: SparkSession, target: str) -> DataFrame:
-    """The staged table written by ``stage_stream``."""
-    schema = T.StructType(
-        [*schemas.STAGED_QUOTES.fields, T.StructField(BATCH_COLUMN, T.LongType()), T.StructField("call_date", T.DateType())]
-    )
-    return spark.read.schema(schema).parquet(target).select(*schemas.STAGED_COLUMNS)
-
-
 # Repeats.
 
 
@@ -188,7 +195,16 @@ def poll_counts(raw_stream: DataFrame) -> DataFrame:
 
 def poll_counts_stream(raw_stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
     """``poll_counts`` as a running table that every batch updates."""
-    return run_available(poll_counts(raw_stream).writeStream.outputMode("update").foreachBatch(update_writer(target)), checkpoint)
+    write = update_writer(raw_stream.sparkSession, target, POLL_COUNTS, ["aprx_datetime"], checkpoint)
+    return run_available(poll_counts(raw_stream).writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def all_slots(spark: SparkSession, landed: DataFrame, closed: str) -> DataFrame:
+    """The slots that ``closed_slots_stream`` has emitted to ``closed``, and the later ones as they stand in ``landed``."""
+    emitted = spark.read.schema(POLL_COUNTS).parquet(closed)
+    last = emitted.agg(F.max("aprx_datetime")).first()[0]
+    still_open = landed if last is None else landed.where(snap_half_hour(F.col("call_at")) > wall_clock(last))
+    return emitted.unionByName(poll_coverage(still_open))
 
 
 def closed_slots_stream(raw_stream: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
@@ -216,7 +232,8 @@ def half_hour_stream(raw_stream: DataFrame, target: str, checkpoint: str) -> Str
     out = agg.select(
         "aprx_datetime", "ticker_symbol", F.col("_l.t").alias("last_call_at"), (-F.col("_l.np")).alias("price"), "quotes"
     )
-    writer = out.writeStream.outputMode("update").foreachBatch(update_writer(target))
+    write = update_writer(raw_stream.sparkSession, target, HALF_HOUR_PRICES, ["aprx_datetime", "ticker_symbol"], checkpoint)
+    writer = out.writeStream.outputMode("update").foreachBatch(write)
     return run_available(writer, checkpoint)
 
 
@@ -257,7 +274,8 @@ def latest_quote_stream(raw_stream: DataFrame, target: str, checkpoint: str) ->
         F.col("_b.stock_name").alias("stock_name"),
         F.col("_b.industry").alias("industry"),
     )
-    writer = out.writeStream.outputMode("update").foreachBatch(update_writer(target))
+    write = update_writer(raw_stream.sparkSession, target, LATEST_QUOTES, ["ticker_symbol"], checkpoint)
+    writer = out.writeStream.outputMode("update").foreachBatch(write)
     return run_available(writer, checkpoint)
 
 
@@ -276,7 +294,7 @@ def decode_stream(payload_stream: DataFrame, target: str, checkpoint: str) -> St
     undecodable ones go to ``<target>/quarantine`` with their reason."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded, quarantined = payloads.decode_quote_payloads(batch)
+        decoded, quarantined = payloads.decode_quote_payloads(batch, materialize)
         _overwrite_batch(decoded.select(*schemas.DECODED_QUOTES.fieldNames()), f"{target}/decoded", batch_id)
         _overwrite_batch(quarantined, f"{target}/quarantine", batch_id)
 
@@ -302,22 +320,23 @@ def ingest_stream(
     only the batch's own dates are read.
     """
     requests = f"{target}_requests"
-    taken = T.StructType([T.StructField("request_id", T.LongType()), T.StructField(BATCH_COLUMN, T.LongType()), T.StructField("fetched_on", T.DateType())])
+    taken = T.StructType([T.StructField("request_id", T.LongType()), T.StructField(BATCH_COLUMN, T.LongType())])
+    fetched_on = T.StructField("fetched_on", T.DateType())
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("fetched_on", F.to_date("fetched_at"))
-        first, last = batch.agg(F.min("fetched_on"), F.max("fetched_on")).first()
-        known = read_if_exists(spark, requests, taken)
-        if known is not None and first is not None:
-            # A batch that is run again must not meet its own ids.
-            known = known.where((F.col(BATCH_COLUMN) < batch_id) & F.col("fetched_on").between(first, last))
-            batch = batch.join(known.select("request_id", "fetched_on"), ["request_id", "fetched_on"], "left_anti")
-        # A few files a day, however many tasks the batch has.
-        ids = batch.select("request_id", "fetched_on").repartition("fetched_on", F.pmod("request_id", F.lit(4)))
-        _overwrite_batch(ids, requests, batch_id, ("fetched_on",))
-        decoded, quarantined = payloads.decode_quote_payloads(batch.drop("fetched_on"))
+        batch = batch.withColumn("fetched_on", F.to_date("fetched_at")).persist()
+        days = {f"fetched_on={row[0]}" for row in batch.select("fetched_on").distinct().collect()}
+        # A batch that is run again must not meet its own ids.
+        known = published.read(spark, requests, taken, fetched_on, days.__contains__).where(F.col(BATCH_COLUMN) < batch_id)
+        new = batch.join(known.select("request_id", "fetched_on"), ["request_id", "fetched_on"], "left_anti")
+        ids = new.select("request_id", F.lit(batch_id).cast("long").alias(BATCH_COLUMN), "fetched_on").hint("rebalance", "fetched_on")
+        published.append(ids, requests, "fetched_on", (checkpoint, batch_id))
+        decoded, quarantined = payloads.decode_quote_payloads(new.drop("fetched_on"), materialize)
         rows = members.quote_snapshot(decoded, pages.html_constituents(read_pages()))
         _overwrite_batch(rows, target, batch_id)
         _overwrite_batch(quarantined, f"{target}_quarantine", batch_id)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            published.merge_loads(spark, requests, taken, fetched_on)
+        batch.unpersist()
 
     return run_available(payload_stream.writeStream.foreachBatch(write), checkpoint)
