@@ -44,15 +44,20 @@ def _file_system(spark: SparkSession, path: str):
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, place = _file_system(spark, path)
+    return files.exists(place) and files.getFileStatus(place).isDirectory()
+
+
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder, none if there is no such folder."""
     files, place = _file_system(spark, path)
-    return sorted(status.getPath().getName() for status in files.listStatus(place)) if files.exists(place) and files.getFileStatus(place).isDirectory() else []
+    return sorted(status.getPath().getName() for status in files.listStatus(place)) if is_folder(spark, path) else []
 
 
 def current(spark: SparkSession, root: str) -> Contents | None:
     """What the table at ``root`` consists of, or None where nothing was published."""
-    names = [name for name in folder_names(spark, f"{root}/{RECORDS}") if name.endswith(".json")]
+    names = [name for name in folder_names(spark, f"{root}/{RECORDS}") if name.endswith(".json")] if is_folder(spark, root) else []
     if not names:
         return None
     files, place = _file_system(spark, f"{root}/{RECORDS}/{names[-1]}")

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quotelens import schemas
 from quotelens.session import new_run_dir
+from quotelens.sources import published
 
 WRITE_MODES = ("append", "overwrite")
 
@@ -73,17 +71,16 @@ def append_new(df: DataFrame, path: str, schema: T.StructType, keys: list[str])
 def replace_whole(df: DataFrame, root: str, schema: T.StructType, table: str | None = None) -> DataFrame:
     """Replace a table whole, so that readers see the old or the new rows.
 
-    The new contents are written to a new version folder under ``root``;
-    only after the write has committed does the catalog table ``table``
-    (when given) switch its location to it, which is a single metadata
-    change. Earlier versions are left for readers still using them.
-    Returns the new version as read back.
+    ``root`` becomes a published table (``quotelens.sources.published``), which
+    ``read_table`` reads in its current state. The catalog table ``table``
+    (when given) is turned over to the new rows too. Earlier versions are left
+    for readers still using them. Returns the new version as read back.
     """
     spark = df.sparkSession
     rows = df.select(*schema.fieldNames())
     check_layout(rows, schema, root)
-    version = f"{root.rstrip('/')}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    rows.write.mode("errorifexists").parquet(version)
+    (load,) = published.overwrite(rows, root).loads
+    version = f"{root}/{published.LOAD_COLUMN}={load}"
     if table:
         if spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
