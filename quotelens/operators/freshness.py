@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions.durations import is_fresh, limit_count, limit_unit
+from quotelens.sources.sinks import materialize
 
 
 def last_updated(tables: dict[str, DataFrame]) -> DataFrame:
@@ -29,47 +32,36 @@ def last_updated(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def latest_at_or_before(events: DataFrame, rules: DataFrame, keys: list[str]) -> DataFrame:
-    """As-of lookup: for each rule, the latest event time ``t`` at or before ``checked_at``.
+KEY = ["table_name", "_whole", "_ticker"]
+
 
-    ``events`` has ``keys`` and ``t``; ``rules`` has ``rule_id``, ``keys`` and
-    ``checked_at``. Exact times are read only for the days on which a rule asks
-    for their key; there rules and distinct times share one timeline and a
-    window carries the last time forward. A rule with no earlier time on its
-    day takes the latest time of earlier days, found the same way on a timeline
-    of one row per key and day. No rule is paired with all events, and no
-    window holds more than one day of one key's distinct times, or more than
-    one row per day of a key.
+def daily_maxima(tables: dict[str, DataFrame], until: Column) -> DataFrame:
+    """The latest call time of each day up to ``until``, per ticker and for each whole table: ``KEY``, _day, _latest.
+
+    Tables are scanned once; what all rules share is one row per ticker and day.
     """
-    events = events.withColumn("_day", F.to_date("t"))
-    rule_rows = rules.select("rule_id", *keys, "checked_at", F.to_date("checked_at").alias("_day"))
-    rule_days = rule_rows.select(*keys, "_day").distinct()
-    times = events.join(rule_days, [*keys, "_day"], "left_semi").select(*keys, "_day", "t").distinct()
-    timeline = times.select(*keys, "_day", F.col("t").alias("_at"), F.lit(0).alias("_kind"),
-                            F.lit(None).cast("bigint").alias("rule_id"), F.col("t").alias("_t")).unionByName(
-        rule_rows.select(*keys, "_day", F.col("checked_at").alias("_at"), F.lit(1).alias("_kind"), "rule_id",
-                         F.lit(None).cast("timestamp_ntz").alias("_t"))
-    )
-    # Times sort before a rule checked at the same instant ("at or before").
-    within_day = Window.partitionBy(*keys, "_day").orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    same_day = (
-        timeline.withColumn("_same_day", F.last("_t", ignorenulls=True).over(within_day))
-        .where(F.col("_kind") == 1)
-        .select("rule_id", *keys, "_day", "_same_day")
-    )
-    daily = events.groupBy(*keys, "_day").agg(F.max("t").alias("_day_max"))
-    # A rule's day sorts before that day's events, so only earlier days count.
-    days = daily.select(*keys, "_day", F.lit(1).alias("_kind"), "_day_max").unionByName(
-        rule_days.select(*keys, "_day", F.lit(0).alias("_kind"), F.lit(None).cast("timestamp_ntz").alias("_day_max"))
-    )
-    across_days = Window.partitionBy(*keys).orderBy("_day", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    earlier = (
-        days.withColumn("_earlier", F.max("_day_max").over(across_days))
-        .where(F.col("_kind") == 0)
-        .select(*keys, "_day", "_earlier")
-    )
-    out = same_day.join(earlier, [*keys, "_day"], "left")
-    return out.select("rule_id", F.coalesce("_same_day", "_earlier").alias("last_updated"))
+    parts = [df.where(F.col("call_at") <= until).groupBy("ticker_symbol", F.to_date("call_at").alias("_day")).agg(F.max("call_at").alias("_latest")).withColumn("table_name", F.lit(name)) for name, df in tables.items()]
+    tickers = materialize(reduce(DataFrame.unionByName, parts), "daily-maxima")
+    whole = tickers.groupBy("table_name", "_day").agg(F.max("_latest").alias("_latest"))
+    per_ticker = tickers.where(F.col("ticker_symbol").isNotNull()).select("table_name", F.lit(False).alias("_whole"), F.col("ticker_symbol").alias("_ticker"), "_day", "_latest")
+    return per_ticker.unionByName(whole.select("table_name", F.lit(True).alias("_whole"), F.lit("").alias("_ticker"), "_day", "_latest"))
+
+
+def latest_within_day(tables: dict[str, DataFrame], checks: DataFrame) -> DataFrame:
+    """For each check (rule_id, ``KEY``, checked_at, _day), the latest call time at or before it on its own day: rule_id, _same_day.
+
+    Only the days and tickers asked for are read. Their distinct times and the checks share one
+    timeline, on which a window carries the last time forward; it holds one day of one key at most.
+    """
+    asked = checks.select(*KEY, "_day").distinct()
+    keys = F.explode(F.array(F.struct(F.lit(False).alias("_whole"), F.col("ticker_symbol").alias("_ticker")), F.struct(F.lit(True).alias("_whole"), F.lit("").alias("_ticker"))))
+    parts = [df.select(F.lit(name).alias("table_name"), keys.alias("_key"), F.to_date("call_at").alias("_day"), F.col("call_at").alias("_at")) for name, df in tables.items()]
+    events = reduce(DataFrame.unionByName, parts).select("table_name", "_key.*", "_day", "_at")
+    times = events.join(asked, [*KEY, "_day"], "left_semi").distinct().withColumn("_time", F.col("_at"))
+    timeline = times.unionByName(checks.select("rule_id", *KEY, "_day", F.col("checked_at").alias("_at")), allowMissingColumns=True)
+    # Times stand before a check of the same instant.
+    so_far = Window.partitionBy(*KEY, "_day").orderBy("_at", F.col("rule_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    return timeline.withColumn("_same_day", F.last("_time", ignorenulls=True).over(so_far)).where(F.col("rule_id").isNotNull()).select("rule_id", "_same_day")
 
 
 def freshness_check(rules: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -81,34 +73,20 @@ def freshness_check(rules: DataFrame, tables: dict[str, DataFrame]) -> DataFrame
     ``is_fresh`` compares elapsed whole seconds for s, m, h and calendar days
     for d, and is null for an invalid limit or a missing last update.
     Columns: rule_id, last_updated, limit_count, limit_unit, is_fresh.
+
+    Most rules are answered from daily maxima. Exact times are read only for
+    rules checked on a day with later quotes.
     """
-    keys = ["table_name", "_whole", "_ticker"]
-    events = None
-    latest_check = rules.agg(F.max("checked_at")).scalar()
-    for name, df in tables.items():
-        base = df.select(F.lit(name).alias("table_name"), F.col("ticker_symbol"), F.col("call_at").alias("t")).where(F.col("t") <= latest_check)
-        asked = rules.where(F.col("target_table") == name).select("ticker_symbol").distinct()
-        per_ticker = base.join(asked, "ticker_symbol", "left_semi").select(
-            "table_name", F.lit(False).alias("_whole"), F.col("ticker_symbol").alias("_ticker"), "t"
-        )
-        whole = base.select("table_name", F.lit(True).alias("_whole"), F.lit("").alias("_ticker"), "t")
-        part = per_ticker.unionByName(whole)
-        events = part if events is None else events.unionByName(part)
-    rule_keys = rules.select(
-        "rule_id",
-        F.col("target_table").alias("table_name"),
-        F.col("ticker_symbol").isNull().alias("_whole"),
-        F.coalesce(F.col("ticker_symbol"), F.lit("")).alias("_ticker"),
-        "checked_at",
-    )
-    found = latest_at_or_before(events, rule_keys, keys)
-    answered = rules.join(found, "rule_id", "left")
-    count = limit_count(F.col("max_age"))
-    unit = limit_unit(F.col("max_age"))
-    return answered.select(
-        "rule_id",
-        "last_updated",
-        count.alias("limit_count"),
-        unit.alias("limit_unit"),
-        is_fresh(F.col("last_updated"), F.col("checked_at"), count, unit).alias("is_fresh"),
+    checks = rules.select(
+        "rule_id", F.col("target_table").alias("table_name"), F.col("ticker_symbol").isNull().alias("_whole"), F.coalesce("ticker_symbol", F.lit("")).alias("_ticker"), "checked_at", F.to_date("checked_at").alias("_day")
     )
+    daily = daily_maxima(tables, rules.agg(F.date_add(F.max(F.to_date("checked_at")), 1).cast("timestamp_ntz")).scalar())
+    # A check stands after the latest call of its day if that came before it.
+    days = daily.withColumn("_at", F.col("_latest")).unionByName(checks.select("rule_id", *KEY, "_day", F.col("checked_at").alias("_at")), allowMissingColumns=True)
+    so_far = Window.partitionBy(*KEY).orderBy("_at", F.col("rule_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    by_day = days.withColumn("_found", F.last("_latest", ignorenulls=True).over(so_far)).where(F.col("rule_id").isNotNull()).select("rule_id", "_found")
+    between = checks.join(daily, [*KEY, "_day"]).where(F.col("_latest") > F.col("checked_at")).drop("_latest")
+    found = by_day.join(latest_within_day(tables, between), "rule_id", "left").select("rule_id", F.coalesce("_same_day", "_found").alias("last_updated"))
+    count, unit = limit_count(F.col("max_age")), limit_unit(F.col("max_age"))
+    fresh = is_fresh(F.col("last_updated"), F.col("checked_at"), count, unit)
+    return rules.join(found, "rule_id", "left").select("rule_id", "last_updated", count.alias("limit_count"), unit.alias("limit_unit"), fresh.alias("is_fresh"))

@@ -1,10 +1,10 @@
 """Dense ranking without funnelling every row through one task.
 
 ``dense_rank() OVER (ORDER BY m DESC)`` with no partition moves the whole
-input to a single task. Here the distinct values are sorted into ranges, one
-per task. Each range is numbered on its own, and its numbers are shifted by
-the count of values in the ranges before it. The input and the ranges are
-written once to the work folder, so every later read sees the same ranges.
+input to a single task. Here the rows are sorted into ranges of the value, one
+per task, and written once to the work folder, so every later read sees the
+same ranges. Each range is ranked on its own, and its ranks are shifted by the
+number of different values in the ranges before it.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from quotelens.sources.sinks import materialize
 
-_VALUE = "_rank_value"
 _RANGE = "_rank_range"
 
 
@@ -27,20 +26,16 @@ def dense_rank(df: DataFrame, value_col: str, rank_col: str, descending: bool =
     have no gaps, and nulls rank after every value.
     """
     by = list(by)
-    df = materialize(df, "ranked")
-    order = F.col(_VALUE).desc_nulls_last() if descending else F.col(_VALUE).asc_nulls_last()
-    values = df.select(*[F.col(c).alias(f"_rank_by_{c}") for c in by], F.col(value_col).alias(_VALUE)).distinct()
-    groups = values.columns[:-1]
-    ranges = materialize(values.repartitionByRange(*groups, order).withColumn(_RANGE, F.spark_partition_id()), "rank-ranges")
+    order = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_last()
+    ranges = materialize(df.repartitionByRange(*by, order).withColumn(_RANGE, F.spark_partition_id()), "ranked")
+    ranked = ranges.withColumn(rank_col, F.dense_rank().over(Window.partitionBy(*by, _RANGE).orderBy(order)))
     # One row per group and range.
-    sizes = ranges.groupBy(*groups, _RANGE).agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(*groups).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.select(*[F.col(c).alias(f"{c}_") for c in (*groups, _RANGE)], F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_shift"))
-    within = F.row_number().over(Window.partitionBy(*groups, _RANGE).orderBy(order))
-    same_range = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in (*groups, _RANGE)]
-    ranks = ranges.withColumn("_within", within).join(shifts, same_range).select(*groups, _VALUE, (F.col("_shift") + F.col("_within")).cast("int").alias(rank_col))
-    same_value = [df[c].eqNullSafe(ranks[r]) for c, r in zip((*by, value_col), (*groups, _VALUE))]
-    return df.join(ranks, same_value).drop(_VALUE, *groups)
+    groups = [*by, _RANGE]
+    earlier = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranked.groupBy(*groups).agg(F.max(rank_col).alias("_size"))
+    shifts = sizes.select(*[F.col(c).alias(f"_of_{c}") for c in groups], F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_shift"))
+    joined = ranked.join(shifts, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in groups])
+    return joined.select(*df.columns, (F.col(rank_col) + F.col("_shift")).cast("int").alias(rank_col))
 
 
 def sort_by_rank(df: DataFrame, rank_col: str, *tiebreak: str) -> DataFrame:
