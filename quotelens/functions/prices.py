@@ -44,8 +44,8 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
 
 
 def to_cents(value: Column) -> Column:
-    """A value with at most two decimals as a whole number of hundredths; null for NaN."""
-    return F.round(F.when(~F.isnan(value), value) * F.lit(100), 0).cast("bigint")
+    """A value with at most two decimals as a whole number of hundredths; null for NaN and infinite values."""
+    return F.round(value * F.lit(100), 0).try_cast("bigint")
 
 
 def rounded_mean(total: Column, count: Column, units: int, decimals: int) -> Column:
@@ -69,7 +69,7 @@ def rounded_mean(total: Column, count: Column, units: int, decimals: int) -> Col
 
 def point_change(start: Column, end: Column) -> Column:
     """``round(end - start, 2)`` from exact decimal prices."""
-    diff = end.cast(PRICE_DECIMAL) - start.cast(PRICE_DECIMAL)
+    diff = end.try_cast(PRICE_DECIMAL) - start.try_cast(PRICE_DECIMAL)
     return F.round(diff, 2).cast("double")
 
 
@@ -80,8 +80,8 @@ def percent_change(start: Column, end: Column) -> Column:
     ``d = end - start`` and ``s = start``, ten times the percentage is
     ``1000 d / s``, rounded half away from zero by integral division.
     """
-    s = start.cast(PRICE_DECIMAL)
-    d = end.cast(PRICE_DECIMAL) - s
+    s = start.try_cast(PRICE_DECIMAL)
+    d = end.try_cast(PRICE_DECIMAL) - s
     micro = F.lit(1_000_000)
     # Scale both to whole millionths so the ratio is of integers.
     d_units = (d * micro).cast(_WHOLE)

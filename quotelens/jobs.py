@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelens.operators import caps as caps_ops
-from quotelens.operators import freshness, insights, members, quality, ranking
+from quotelens.operators import freshness, insights, members, quality, ranking, series
 from quotelens.operators import leaderboards as lb
 from quotelens.operators.periods import to_date, to_datetime
 from quotelens.session import new_run_dir
@@ -22,7 +22,7 @@ from quotelens import schemas
 from quotelens.plans import staging
 from quotelens.plans.publish import publish_over_raw, staged_table
 from quotelens.plans.staging import stage_quotes as build_staged
-from quotelens.sources import pages, payloads, sinks
+from quotelens.sources import pages, payloads, published, sinks
 from quotelens.sources.tables import read_table, table_path
 
 
@@ -486,3 +486,29 @@ def rebuild_from_landing(spark: SparkSession, base: str, as_of=None, namespace:
     sinks.point_view(spark, f"{namespace}.stg_quotes", staged_table(spark, f"{run}/stg_quotes"))
     latest = raw.agg(F.max("call_at")).first()[0] or dt.datetime.now()
     return lb.all_leaderboards(staging.read_staged(spark, f"{run}/stg_quotes"), to_date(as_of or latest))
+
+
+def fill_missed_polls(spark: SparkSession, base: str) -> DataFrame:
+    """A price for every stock in every poll, carried over missed quotes for up to a week."""
+    return series.fill_missed_polls(_raw(spark, base))
+
+
+def stock_risk(spark: SparkSession, base: str, as_of=None) -> DataFrame:
+    """Volatility, beta and worst fall of each stock over the twelve months up to ``as_of``."""
+    bars = sinks.materialize(daily_bars(spark, base), "daily-bars")
+    return series.stock_risk(bars, cap_weights(spark, base), as_of)
+
+
+def adjusted_quotes(spark: SparkSession, raw_quotes: DataFrame, target: str | None = None) -> DataFrame:
+    """Raw quotes on the present share basis. The splits found are written to ``target`` (default: a fresh folder under the work folder)."""
+    target = target or f"{new_run_dir(spark, 'splits')}/splits"
+    series.find_splits(raw_quotes).write.parquet(target)
+    return series.adjust_splits(raw_quotes, spark.read.parquet(target))
+
+
+def board_history(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The daily boards of every past day, kept as a table at ``target`` (default: a fresh folder under the work folder)."""
+    target = target or f"{new_run_dir(spark, 'board_history')}/board_history"
+    history = lb.board_history(staged_view(spark, base))
+    published.overwrite(history, target)
+    return published.read(spark, target, history.schema).select(*history.columns)

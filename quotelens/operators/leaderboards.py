@@ -9,7 +9,7 @@ rank over the (small) per-stock table. A stock is the exact triple
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.functions import calendar as cal
@@ -203,3 +203,29 @@ def all_leaderboards(staged: DataFrame, as_of) -> DataFrame:
     )
     ranked = dense_rank(boards, "measure", "board_rank", by=["board"])
     return ranked.select("board", "board_rank", *KEY, "measure")
+
+
+def board_history(staged: DataFrame) -> DataFrame:
+    """The three boards for "today" of every day with staged rows, with each stock's rank on the day before.
+
+    The day before is the latest earlier one with staged rows. Each day's boards depend on that
+    day's rows only, and all of them are ranked in one job. Columns: board_date, board,
+    ticker_symbol, stock_name, industry, board_rank, measure, previous_rank and rank_change
+    (positive for a climb); the last two are null for stocks that weren't on the board.
+    """
+    aggregates = {f"_{m}_{n}": c for m in MEASURES for n, c in partial_aggregates(m).items()}
+    daily = staged.groupBy(F.to_date("call_at").alias("board_date"), *KEY).agg(*[c.alias(n) for n, c in aggregates.items()])
+    entries = []
+    for m in MEASURES:
+        part = lambda name, m=m: F.col(f"_{m}_{name}")
+        value = measure_columns(m, part, value_decimals("today"))[MEASURE_COLUMNS[m]].cast("double")
+        entry = F.struct(F.lit(f"{m}_today").alias("board"), value.alias("measure"))
+        entries.append(entry if board_rows_exist(m, part) is None else F.when(board_rows_exist(m, part), entry))
+    boards = daily.select("board_date", *KEY, F.explode(F.array_compact(F.array(*entries))).alias("_b")).select("board_date", "_b.board", *KEY, "_b.measure")
+    ranked = dense_rank(boards, "measure", "board_rank", by=["board_date", "board"])
+    # One row a day. Value boards hold every stock with staged rows, so all days are there.
+    days = ranked.select("board_date").distinct().withColumn("_day", F.row_number().over(Window.orderBy("board_date")))
+    before = Window.partitionBy("board", *KEY).orderBy("_day")
+    previous = F.when(F.lag("_day").over(before) == F.col("_day") - 1, F.lag("board_rank").over(before))
+    rows = ranked.join(days, "board_date").withColumn("previous_rank", previous)
+    return rows.select("board_date", "board", *KEY, "board_rank", "measure", "previous_rank", (F.col("previous_rank") - F.col("board_rank")).alias("rank_change"))

@@ -106,7 +106,7 @@ def board_view_sql(measure: str, period: str, source: str, as_of: str = "current
     label_list = ", ".join(labels)
     if measure in ("val", "vol"):
         if measure == "val":
-            unit = "CAST(round(CASE WHEN NOT isnan(stock_index) THEN stock_index * 100 END, 0) AS BIGINT)"
+            unit = "try_cast(round(stock_index * 100, 0) AS BIGINT)"
             decimals = value_decimals(period)
             den = "n" if decimals == 2 else "n * 100"
             scale = 100.0 if decimals == 2 else 1.0
@@ -126,8 +126,8 @@ board AS (
 SELECT CAST(dense_rank() OVER (ORDER BY {col} DESC NULLS LAST) AS INT) AS {rank}, {label_list}, {KEY_SQL}, {col}
 FROM board"""
     label_cols = ", ".join(_label_sql(n, "fst.t", measure) for n in labels)
-    start = "CAST(fst.p AS DECIMAL(24,6))"
-    end = "CAST(-lst.np AS DECIMAL(24,6))"
+    start = "try_cast(fst.p AS DECIMAL(24,6))"
+    end = "try_cast(-lst.np AS DECIMAL(24,6))"
     return f"""WITH agg AS (
   SELECT {KEY_SQL},
     min(CASE WHEN price IS NOT NULL THEN named_struct('t', call_at, 'p', price) END) AS fst,
