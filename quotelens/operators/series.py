@@ -19,6 +19,25 @@ def usable(price: Column) -> Column:
     return (price > 0) & ~F.isnan(price) & (price < float("inf"))
 
 
+def micros(ts: Column) -> Column:
+    """Wall-clock microseconds since 1970-01-01."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts)
+
+
+def price_alerts(quotes: DataFrame, threshold: float, span: dt.timedelta) -> DataFrame:
+    """Quotes whose price is ``threshold`` percent or more above or below that of the ticker's earliest quote within ``span`` before.
+
+    ``quotes`` has one row per ticker_symbol and call_at, with a price above 0. Columns: ticker_symbol,
+    call_at, price, starting_at, starting_price and pcnt_change.
+    """
+    before = Window.partitionBy("ticker_symbol").orderBy(micros(F.col("call_at"))).rangeBetween(-int(span.total_seconds() * 1_000_000), -1)
+    start = F.first(F.struct("call_at", "price")).over(before)
+    rows = quotes.select("ticker_symbol", "call_at", "price", start.alias("_start"))
+    change = (F.col("price") - F.col("_start.price")) / F.col("_start.price") * 100
+    rows = rows.select("ticker_symbol", "call_at", "price", F.col("_start.call_at").alias("starting_at"), F.col("_start.price").alias("starting_price"), change.alias("pcnt_change"))
+    return rows.where(F.abs("pcnt_change") >= threshold)
+
+
 def find_splits(raw_quotes: DataFrame, tolerance: float = 0.1) -> DataFrame:
     """Stock splits, by the quotes alone: ticker_symbol, split_date and factor.
 
@@ -55,11 +74,10 @@ def fill_missed_polls(raw_quotes: DataFrame, max_age: dt.timedelta = dt.timedelt
     Columns: aprx_datetime, ticker_symbol, price, quoted_at, carried.
     """
     slot = snap_half_hour(F.col("call_at"))
-    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("aprx_datetime"))
-    reach = Window.orderBy("_seconds").rangeBetween(0, int(max_age.total_seconds()))
-    polls = raw_quotes.select(slot.alias("aprx_datetime")).distinct().withColumn("_seconds", seconds)
-    polls = polls.select("aprx_datetime", F.row_number().over(Window.orderBy("_seconds")).alias("_poll"), F.count(F.lit(1)).over(reach).alias("_reach"))
-    last = F.min(F.struct(-F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("call_at")), "price", "call_at")).alias("_last")
+    reach = Window.orderBy("_at").rangeBetween(0, int(max_age.total_seconds() * 1_000_000))
+    polls = raw_quotes.select(slot.alias("aprx_datetime")).distinct().withColumn("_at", micros(F.col("aprx_datetime")))
+    polls = polls.select("aprx_datetime", F.row_number().over(Window.orderBy("_at")).alias("_poll"), F.count(F.lit(1)).over(reach).alias("_reach"))
+    last = F.min(F.struct(-micros(F.col("call_at")), "price", "call_at")).alias("_last")
     priced = raw_quotes.where(usable(F.col("price"))).groupBy("ticker_symbol", slot.alias("aprx_datetime")).agg(last).join(polls, "aprx_datetime")
     following = F.lead("_poll").over(Window.partitionBy("ticker_symbol").orderBy("_poll"))
     until = F.least(F.col("_poll") + F.col("_reach"), following) - 1

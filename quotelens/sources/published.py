@@ -119,6 +119,17 @@ def read(spark: SparkSession, root: str, schema: T.StructType, partition: T.Stru
     return spark.read.schema(full).option("basePath", root).parquet(*paths) if paths else spark.createDataFrame([], full)
 
 
+def replace_partitions(rows: DataFrame | None, root: str, partition_by: str, replaced: set[str], spark: SparkSession | None = None) -> Contents:
+    """Put ``rows`` in place of the partition folders ``replaced``, in one step. None only takes these out of the table."""
+    spark = spark or rows.sparkSession
+    before = current(spark, root) or Contents()
+    left = {load: [part for part in own if part not in replaced] for load, own in before.loads.items()}
+    cut = [load for load, own in left.items() if own and (load in before.cut or len(own) < len(before.loads[load]))]
+    name, parts = write_load(rows, root, partition_by) if rows is not None else ("", [])
+    loads = {load: own for load, own in {**left, name: parts}.items() if own}
+    return publish(spark, root, replace(before, loads=loads, cut=cut))
+
+
 def merge_loads(spark: SparkSession, root: str, schema: T.StructType, partition: T.StructField) -> Contents | None:
     """Bring the rows of each partition that several loads have written into files of one load, in one step.
 
@@ -129,7 +140,4 @@ def merge_loads(spark: SparkSession, root: str, schema: T.StructType, partition:
     if not scattered:
         return before
     rows = read(spark, root, schema, partition, scattered.__contains__).drop(LOAD_COLUMN)
-    name, parts = write_load(rows.hint("rebalance", partition.name), root, partition.name)
-    left = {load: [part for part in own if part not in scattered] for load, own in before.loads.items()}
-    cut = [load for load, own in left.items() if own and len(own) < len(before.loads[load]) or own and load in before.cut]
-    return publish(spark, root, replace(before, loads={**{load: own for load, own in left.items() if own}, name: parts}, cut=cut))
+    return replace_partitions(rows.hint("rebalance", partition.name), root, partition.name, scattered)

@@ -20,6 +20,7 @@ how a scheduled job or a test drives a stream.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,8 @@ from quotelens import schemas
 from quotelens.functions.calendar import snap_half_hour, wall_clock
 from quotelens.operators import members
 from quotelens.operators.insights import poll_coverage
-from quotelens.plans.staging import compact_staged, stage_quotes, write_staged
+from quotelens.operators.series import price_alerts, usable
+from quotelens.plans.staging import PARTITION, compact_staged, stage_quotes, write_staged
 from quotelens.sources import pages, payloads, published
 from quotelens.sources.sinks import materialize
 
@@ -279,6 +281,62 @@ def latest_quote_stream(raw_stream: DataFrame, target: str, checkpoint: str) ->
     return run_available(writer, checkpoint)
 
 
+# Price alerts.
+
+PRICE_ALERTS = T.StructType(
+    [
+        T.StructField("ticker_symbol", T.StringType()),
+        T.StructField("call_at", T.TimestampNTZType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("starting_at", T.TimestampNTZType()),
+        T.StructField("starting_price", T.DoubleType()),
+        T.StructField("pcnt_change", T.DoubleType()),
+    ]
+)
+TIMED_PRICES = T.StructType(PRICE_ALERTS.fields[:3])
+LATE_DAYS = 5
+
+
+def price_alerts_stream(
+    spark: SparkSession, raw_stream: DataFrame, target: str, checkpoint: str, threshold: float = 2.0, span: dt.timedelta = dt.timedelta(minutes=75)
+) -> StreamingQuery:
+    """Alerts for sharp price moves (``series.price_alerts``), in the table ``target`` as soon as a batch brings the quote.
+
+    A late quote can start, change or withdraw alerts after it, so each batch replaces the alerts
+    of the days it touches. For that the last days' quotes are kept in ``<target>_quotes``; what is
+    over five days older than the latest quote is forgotten there and no longer accepted.
+    """
+    recent = f"{target}_quotes"
+    day_of = lambda part: dt.date.fromisoformat(part.split("=")[1])
+    folders = lambda days: {f"{PARTITION.name}={day}" for day in days}
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        known = published.current(spark, recent)
+        first = max(map(day_of, known.partitions())) - dt.timedelta(LATE_DAYS) if known and known.loads else dt.date(1970, 1, 1)
+        priced = batch.where(usable(F.col("price"))).groupBy("ticker_symbol", "call_at").agg(F.min("price").alias("price"))
+        rows = priced.withColumn(PARTITION.name, F.to_date("call_at")).where(F.col(PARTITION.name) >= F.lit(first)).persist()
+        new = [row[0] for row in rows.select(PARTITION.name).distinct().collect()]
+        published.append(rows.hint("rebalance", PARTITION.name), recent, PARTITION.name, (checkpoint, batch_id))
+        rows.unpersist()
+        reach = range(span.days + 2)
+        touched = {day + dt.timedelta(n) for day in new for n in reach}
+        needed = folders(day - dt.timedelta(n) for day in touched for n in reach)
+        quotes = published.read(spark, recent, TIMED_PRICES, PARTITION, needed.__contains__).groupBy("ticker_symbol", "call_at").agg(F.min("price").alias("price"))
+        alerts = price_alerts(quotes, threshold, span).withColumn(PARTITION.name, F.to_date("call_at")).where(F.col(PARTITION.name).isin(touched))
+        published.replace_partitions(alerts.hint("rebalance", PARTITION.name), target, PARTITION.name, folders(touched))
+        days = [day_of(part) for part in published.current(spark, recent).partitions()]
+        forgotten = {day for day in days if day < max(days) - dt.timedelta(LATE_DAYS + span.days + 1)}
+        if forgotten:
+            published.replace_partitions(None, recent, PARTITION.name, folders(forgotten), spark)
+
+    return run_available(raw_stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def read_price_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts as they stand."""
+    return published.read(spark, target, PRICE_ALERTS, PARTITION).select(*PRICE_ALERTS.fieldNames())
+
+
 # Quote replies.
 
 
