@@ -33,7 +33,7 @@ from quotelens.llm.tables import saved
 from quotelens.llm.words import UNSPACED, column, in_blocks, split_words
 
 BLOCK_BYTES = 8 << 20
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 1_000_000
 FREQUENT = 100_000  # words with at least this fraction of all tokens: as many at most
 SPREAD = 64
 ADDED = 0.1
