@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotelens.llm.words import LOWER, column, in_blocks, text_bytes
 
 BUCKETS = 1 << 16
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 UNKNOWN = "und"
 # ASCII characters other than letters all count as a word boundary.
 SYMBOL = np.where(np.array([c < 128 and not chr(c).isalpha() for c in range(256)]), ord(" "), LOWER).astype(np.uint32)

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,16 @@ class Totals:
         return self.tokens + ADDED * (self.words + 1)
 
 
+def packed(array: np.ndarray) -> bytes:
+    """An array compressed after its bytes are sorted by place, as the high ones are much alike."""
+    return zstandard.compress(np.ascontiguousarray(array).view(np.uint8).reshape(-1, array.itemsize).T.tobytes(), 1)
+
+
+def unpacked(parts: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    size = np.dtype(kind).itemsize
+    return [np.frombuffer(zstandard.decompress(part), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for part in parts.to_pylist()]
+
+
 def tokenised(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct tokens as 64-bit hashes (END last), the number of each token in page order, and where each text starts. Each text closes with END."""
     words, rows = split_words(column(block, "text"), UNSPACED)
@@ -143,7 +154,7 @@ def send_pairs(totals: Totals):
                 first = np.flatnonzero(np.diff(word[part], prepend=word[part[0]] + 1))
                 contexts, at = np.unique(context[part], return_inverse=True)
                 arrays = word[part[first]], np.diff(first, append=len(part)).astype(np.int32), contexts, at.astype(np.int32), doc[part].astype(np.int32), times[part].astype(np.int32)
-                packets.append({"shard": int(shard[part[0]]), "block": name, **dict(zip(PACKET.names[2:8], (a.tobytes() for a in arrays)))})
+                packets.append({"shard": int(shard[part[0]]), "block": name, **dict(zip(PACKET.names[2:8], (packed(a) for a in arrays)))})
             yield pa.RecordBatch.from_pylist(packets, schema=PACKET)
             listed = {"shard": -1 - name % totals.shards, "block": name, "times": np.diff(rows).tobytes(), "doc_ids": column(block, "doc_id").to_pylist()}
             yield pa.RecordBatch.from_pylist([listed], schema=PACKET)
@@ -155,7 +166,7 @@ def score_shard(totals: Totals):
     """One shard's packets, and counts of contexts from other shards, to sums for each text: known tokens, and the logarithms of the base and of the model."""
 
     def joined(packets: pa.Table, name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(packets[name].to_pylist()), kind)
+        return np.concatenate(unpacked(packets[name], kind))
 
     def looked_up(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
         """The value of each wanted key, of sorted ``keys``; 0 for others."""
@@ -169,9 +180,9 @@ def score_shard(totals: Totals):
         words, word = np.unique(joined(packets, "words", np.int64), return_inverse=True)
         word = np.repeat(word, uses)
         contexts, context = np.unique(joined(packets, "contexts", np.int64), return_inverse=True)
-        sizes = np.array([len(x) // 4 for x in packets["context"].to_pylist()])
-        listed = np.array([len(x) // 8 for x in packets["contexts"].to_pylist()])
-        context = context[joined(packets, "context", np.int32) + np.repeat(np.cumsum(listed) - listed, sizes)]
+        numbers = unpacked(packets["context"], np.int32)
+        sizes, listed = np.array([len(x) for x in numbers]), np.array([len(x) for x in unpacked(packets["contexts"], np.int64)])
+        context = context[np.concatenate(numbers) + np.repeat(np.cumsum(listed) - listed, sizes)]
 
         learned = times * (doc & 1)
         count, _ = totals.known_count(words, np.bincount(word, learned, len(words)))

@@ -6,6 +6,7 @@ are 0x80 or above, so a set of ASCII separators never cuts a character.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -55,6 +56,14 @@ def split_words(texts: pa.Array, wanted: np.ndarray, lower: bool = True) -> tupl
     return words, np.searchsorted(starts, rows)
 
 
+def release_memory() -> None:
+    """Give back what freed blocks still occupy, as Spark keeps its Python processes for later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def in_blocks(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[pa.Table]:
     """Regroup record batches into tables of about ``size`` bytes of text. A longer single text makes a table alone."""
     held: list[pa.RecordBatch] = []
@@ -74,6 +83,8 @@ def in_blocks(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterat
             row = stop
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+    held.clear()
+    release_memory()
 
 
 def column(table: pa.Table, name: str) -> pa.Array:
