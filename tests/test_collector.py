@@ -7,7 +7,8 @@ import pytest
 
 from quotelens import jobs, schemas
 from quotelens.operators import collector
-from quotelens.sources import pages
+from quotelens.plans.staging import read_staged
+from quotelens.sources import pages, published
 from quotelens.sources.tables import read_table
 from tests.compare import spark_rows
 from tests.conftest import data_dir
@@ -77,3 +78,37 @@ def test_cycle_appends_window_rows_twice_when_run_twice(spark, tmp_path):
     _cycle(spark, base, start, now, tmp_path)
     table = spark.read.schema(schemas.RAW_QUOTES).parquet(str(tmp_path / "raw"))
     assert table.count() == 2 * len(expected)
+
+
+def test_repeated_fetch_skips_finished_lookups(spark, tmp_path):
+    def lookup(symbol):
+        if symbol == "T7" and not (tmp_path / "up").exists():
+            raise KeyboardInterrupt  # ends the task, unlike an error of the lookup
+        (tmp_path / f"asked-{symbol}").open("a").write("x")
+        return symbol
+
+    symbols = spark.createDataFrame([(f"T{i}",) for i in range(12)], "ticker_symbol string")
+    target = str(tmp_path / "replies")
+    with pytest.raises(Exception):
+        collector.fetch_per_symbol(symbols, lookup, target, partitions=1, call="noon")
+    done = len(list(tmp_path.glob("asked-*")))
+    (tmp_path / "up").touch()
+    landed = collector.fetch_per_symbol(symbols, lookup, target, partitions=1, call="noon")
+    assert 0 < done < 12 and sorted(r.body for r in landed.collect()) == sorted(f"T{i}" for i in range(12))
+    assert all(path.read_text() == "x" for path in tmp_path.glob("asked-*"))
+
+
+def test_refreshed_caps_reach_later_staging(spark, tmp_path):
+    """Two cycles with made-up services: caps are looked up when stale, and jobs over the folder then use them."""
+    folder, first = str(tmp_path), dt.datetime(2024, 5, 6, 10)
+    published.overwrite(spark.createDataFrame([("AB.C", 5, first)], schemas.MARKET_CAPS), f"{folder}/market_caps.parquet")
+    cells = "".join(f"<td>{c}\n</td>" for c in ("AB.C", "Abc", "Energy", "Oil", "Austin, Texas"))
+    page = f"<table class='wikitable sortable'><tr><th>Symbol</th></tr><tr>{cells}</tr></table>"
+    services = collector.Services(lambda url: page, lambda symbol: '{"price": 10, "total_vol": "2K"}', lambda symbol: '{"marketCap": 70}' if symbol == "AB-C" else "")
+    run = lambda now: [(r.ticker_symbol, r.call_at, r.hq_state, r.market_cap) for r in collector.live_cycle(spark, folder, ["list"], services, now).collect()]
+    next_day = first + dt.timedelta(days=1)
+    assert run(first) == [("AB.C", first, "Texas", 5)]
+    assert run(next_day) == run(next_day) == [("AB.C", next_day, "Texas", 70)]
+    assert run(next_day.replace(hour=16, minute=30)) == []
+    assert sorted(r.market_cap for r in jobs.staged_view(spark, folder).collect()) == [70, 70]
+    assert sorted(r.market_cap for r in read_staged(spark, f"{folder}/stg_quotes").collect()) == [5, 70]
