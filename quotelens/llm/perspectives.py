@@ -27,7 +27,9 @@ def render(turns: list[dict], speaker: str, narrators: tuple[str, ...]) -> tuple
         elif role in narrators:
             head = role
         else:
-            head = f"user name={role}" if role else "user"
+            # Nor must a name, which also has to stay on its line.
+            name = " ".join(role.replace("<|", "< |").split()) if role else ""
+            head = f"user name={name}" if name else "user"
         head, body = f"{BEGIN}{head}\n", f"{words}{END}"
         if role == speaker:
             trained.append({"start": at + len(head), "end": at + len(head) + len(body)})
