@@ -130,7 +130,9 @@ def segment_matches(width: int, slop: int):
                 """Where the k-th rarest word stands, at most ``slop`` from its due place, and whether it does."""
                 due = anchor + order[window, k] - order[window, 0]
                 base = sought[window, k] << 32
-                at = np.searchsorted(keys, base + np.maximum(due - slop, 0))
+                # Without slop no place of another document can fit, as a gap lies between.
+                least = np.maximum(due - slop, doc_start[np.searchsorted(doc_start, anchor, side="right") - 1]) if slop else np.maximum(due, 0)
+                at = np.searchsorted(keys, base + least)
                 found = keys[np.minimum(at, len(keys) - 1)]
                 return found - base, (at < len(keys)) & (found <= base + due + slop) & (due + slop >= 0)
 
