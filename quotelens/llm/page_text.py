@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -52,6 +53,7 @@ def parse(source: str | None) -> Page:
     """A page's block elements and texts. Unclosed and misplaced tags are repaired as browsers commonly do."""
     page = Page()
     stack, text, links = [0], [], 0
+    open_tags: Counter[str] = Counter()
     skip = ""
 
     def end_block() -> None:
@@ -94,14 +96,15 @@ def parse(source: str | None) -> Page:
             continue
         end_block()
         if closing:
-            for i in range(len(stack) - 1, 0, -1):
-                if page.tags[stack[i]] == tag:
-                    del stack[i:]
+            while open_tags[tag]:
+                ended = page.tags[stack.pop()]
+                open_tags[ended] -= 1
+                if ended == tag:
                     break
             continue
         open_tag = page.tags[stack[-1]]
         if open_tag == "p" or any(tag in s and open_tag in s for s in SIBLINGS):
-            stack.pop()
+            open_tags[page.tags[stack.pop()]] -= 1
         if tag in VOID:
             continue
         links = 0
@@ -110,6 +113,7 @@ def parse(source: str | None) -> Page:
         page.names.append(found.group(3))
         page.linked.append(0)
         stack.append(len(page.tags) - 1)
+        open_tags[tag] += 1
     end_block()
     return page
 
