@@ -35,8 +35,7 @@ from quotelens.llm.words import UNSPACED, column, in_blocks, split_words
 
 BLOCK_BYTES = 8 << 20
 SHARD_TOKENS = 1_000_000
-FREQUENT = 100_000  # words with at least this fraction of all tokens: as many at most
-SPREAD = 64
+FREQUENT = 300_000  # words with at least this fraction of all tokens: as many at most
 ADDED = 0.1
 # No word contains a space.
 START, END = (int(np.array(xxhash.xxh3_64_intdigest(mark), np.uint64).view(np.int64)) for mark in (b" start", b" end"))
@@ -49,7 +48,11 @@ SUMS_SCHEMA = "block long, doc binary, sums binary, doc_ids array<long>"
 
 @dataclass
 class Totals:
-    """What every task must know: sizes of the training text and the counts of its frequent words (sorted by hash)."""
+    """What every task must know: sizes of the training text and the counts of its frequent words (sorted by hash).
+
+    A frequent word's code is its number in that list, which takes little room
+    on the network. Other words have their hash as code.
+    """
 
     tokens: int
     words: int
@@ -58,18 +61,29 @@ class Totals:
     smoothing: float
     shards: int
 
-    def known_count(self, words: np.ndarray, otherwise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The counts of frequent words and ``otherwise`` for the rest; and which are frequent."""
-        at = np.minimum(np.searchsorted(self.frequent, words), len(self.frequent) - 1)
-        is_frequent = self.frequent[at] == words
-        return np.where(is_frequent, self.counts[at], otherwise), is_frequent
+    def coded(self, hashes: np.ndarray) -> np.ndarray:
+        """The code of each hashed word."""
+        at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
+        return np.where(self.frequent[at] == hashes, at, hashes)
+
+    def is_frequent(self, words: np.ndarray) -> np.ndarray:
+        return (words >= 0) & (words < len(self.frequent))
+
+    def known_count(self, words: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        """The counts of frequent words and ``otherwise`` for the rest."""
+        known = self.is_frequent(words)
+        return np.where(known, self.counts[np.where(known, words, 0)], otherwise)
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Over how many shards a word's occurrences are dealt, so that none gets more than a quarter of its size from one word."""
+        return np.ceil(4 * self.shards * self.known_count(words, np.zeros(len(words))) / max(1, self.tokens)).clip(1, self.shards).astype(np.uint64)
 
     def weight_of_words(self, counts: np.ndarray) -> np.ndarray:
         """k(b) for contexts with these counts."""
         return self.smoothing * np.maximum(counts, 1.0)
 
     def place(self, words: np.ndarray) -> np.ndarray:
-        """The shard in which a word's occurrences are counted."""
+        """The shard in which a word's occurrences are counted, or the first of them."""
         return words.view(np.uint64) % np.uint64(self.shards)
 
     @property
@@ -109,7 +123,8 @@ def send_contexts(totals: Totals):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, "text", BLOCK_BYTES):
             hashes, codes, _ = tokenised(block)
-            rare = ~totals.known_count(hashes, np.zeros(len(hashes)))[1]
+            hashes = totals.coded(hashes)
+            rare = ~totals.is_frequent(hashes)
             shards = totals.place(hashes).astype(np.int64)
             both = np.flatnonzero(rare[codes[1:]] & rare[codes[:-1]])  # texts end with a frequent mark
             word, context = shards[codes[both + 1]], codes[both]
@@ -127,7 +142,7 @@ def send_pairs(totals: Totals):
         for number, block in enumerate(in_blocks(batches, "text", BLOCK_BYTES)):
             name = task << 32 | number
             hashes, codes, rows = tokenised(block)
-            hashes = np.append(hashes, START)
+            hashes = totals.coded(np.append(hashes, START))
             before = np.concatenate([[0], codes[:-1]])
             before[rows[:-1]] = len(hashes) - 1
             doc = np.repeat(np.arange(len(block)), np.diff(rows))
@@ -141,8 +156,8 @@ def send_pairs(totals: Totals):
             doc, pair = keys & ((1 << doc_bits) - 1), keys >> doc_bits
             word, context = hashes[order[pair >> bits]], hashes[order[pair & ((1 << bits) - 1)]]
             # A frequent word's occurrences are dealt out by the word before, and go to its place if it is rare.
-            frequent, after_frequent = (totals.known_count(w, np.zeros(len(w)))[1] for w in (word, context))
-            shard = (word.view(np.uint64) + np.where(frequent, context.view(np.uint64) % np.uint64(SPREAD), 0).astype(np.uint64)) % np.uint64(totals.shards)
+            frequent, after_frequent = totals.is_frequent(word), totals.is_frequent(context)
+            shard = (totals.place(word) + context.view(np.uint64) % totals.places(word)) % np.uint64(totals.shards)
             shard = np.where(frequent & ~after_frequent, totals.place(context), shard)
             by_shard = np.argsort(shard.astype(np.uint16) if totals.shards < 65536 else shard, kind="stable")
             learn = column(block, "learn").to_numpy(zero_copy_only=False).astype(np.int64)
@@ -165,6 +180,8 @@ def send_pairs(totals: Totals):
 def score_shard(totals: Totals):
     """One shard's packets, and counts of contexts from other shards, to sums for each text: known tokens, and the logarithms of the base and of the model."""
 
+    end = totals.coded(np.array([END]))[0]
+
     def joined(packets: pa.Table, name: str, kind: type) -> np.ndarray:
         return np.concatenate(unpacked(packets[name], kind))
 
@@ -185,11 +202,11 @@ def score_shard(totals: Totals):
         context = context[np.concatenate(numbers) + np.repeat(np.cumsum(listed) - listed, sizes)]
 
         learned = times * (doc & 1)
-        count, _ = totals.known_count(words, np.bincount(word, learned, len(words)))
+        count = totals.known_count(words, np.bincount(word, learned, len(words)))
         share = (count + ADDED) / totals.scale
         sent, first = np.unique(others["token"].to_numpy(), return_index=True)
         here = looked_up(contexts, words, count)
-        weight = totals.weight_of_words(totals.known_count(contexts, np.maximum(here, looked_up(contexts, sent, others["times"].to_numpy()[first])))[0])
+        weight = totals.weight_of_words(totals.known_count(contexts, np.maximum(here, looked_up(contexts, sent, others["times"].to_numpy()[first]))))
         pairs, at = np.unique(word * len(contexts) + context, return_inverse=True)
         seen = np.bincount(at, learned, len(pairs))
         kept = seen > 0
@@ -199,7 +216,7 @@ def score_shard(totals: Totals):
             trie = Trie(w[kept], b[kept], np.log10(seen[kept] + weight[b[kept]] * share[w[kept]]), len(words), len(contexts), Path(folder))
             followed = trie.values(w, b, unseen)[at]
         # Each token but END is also what the next one follows.
-        as_context = np.where(words == END, 0.0, np.log10(count + totals.weight_of_words(count)))
+        as_context = np.where(words == end, 0.0, np.log10(count + totals.weight_of_words(count)))
         terms = np.stack([count[word] > 0, np.log10(count + ADDED)[word], followed - as_context[word]]) * times
 
         block = np.repeat(np.arange(len(sizes)), sizes)
