@@ -37,6 +37,8 @@ BLOCK_BYTES = 8 << 20
 SHARD_TOKENS = 1_000_000
 FREQUENT = 300_000  # words with at least this fraction of all tokens: as many at most
 ADDED = 0.1
+# Sums travel as whole numbers of these parts of one: known tokens, and the logarithms of the base and of the model.
+STEPS = np.array([[1], [1 << 28], [1 << 16]])
 # No word contains a space.
 START, END = (int(np.array(xxhash.xxh3_64_intdigest(mark), np.uint64).view(np.int64)) for mark in (b" start", b" end"))
 
@@ -101,6 +103,16 @@ def unpacked(parts: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(zstandard.decompress(part), np.uint8).reshape(size, -1).T.copy().view(kind).ravel() for part in parts.to_pylist()]
 
 
+def packed_sums(sums: np.ndarray) -> bytes:
+    """Rows of known tokens, base and model score, rounded to their steps. The sign goes last, so that small numbers have empty high bytes."""
+    steps = np.rint(sums * STEPS).astype(np.int64)
+    return packed(steps << 1 ^ steps >> 63)
+
+
+def unpacked_sums(part: pa.ChunkedArray) -> list[np.ndarray]:
+    return [((steps >> 1 ^ -(steps & 1)).reshape(3, -1) / STEPS) for steps in unpacked(part, np.int64)]
+
+
 def tokenised(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's distinct tokens as 64-bit hashes (END last), the number of each token in page order, and where each text starts. Each text closes with END."""
     words, rows = split_words(column(block, "text"), UNSPACED)
@@ -221,9 +233,9 @@ def score_shard(totals: Totals):
 
         block = np.repeat(np.arange(len(sizes)), sizes)
         texts, at = np.unique(block << 32 | doc >> 1, return_inverse=True)
-        sums = np.stack([np.bincount(at, t, len(texts)) for t in terms], axis=1)
+        sums = np.stack([np.bincount(at, t, len(texts)) for t in terms])
         cuts = np.searchsorted(texts >> 32, np.arange(len(sizes) + 1))
-        parts = [(texts[a:b].astype(np.int32).tobytes(), sums[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:])]
+        parts = [(packed(np.diff(texts[a:b].astype(np.int32), prepend=np.int32(0))), packed_sums(sums[:, a:b])) for a, b in zip(cuts[:-1], cuts[1:])]
         return pa.Table.from_arrays([packets["block"], pa.array([p[0] for p in parts], pa.binary()), pa.array([p[1] for p in parts], pa.binary()), packets["doc_ids"]], schema=SUMS)
 
     return score
@@ -234,10 +246,10 @@ def add_up(parts: pa.Table) -> pa.Table:
     lists = parts.filter(pc.is_null(parts["doc"]))
     rest = parts.filter(pc.is_valid(parts["doc"]))
     n_tokens = np.frombuffer(lists["sums"][0].as_py(), np.int64)
-    sums = np.zeros((len(n_tokens), 3))
-    for doc, part in zip(rest["doc"].to_pylist(), rest["sums"].to_pylist()):
-        sums[np.frombuffer(doc, np.int32)] += np.frombuffer(part, np.float64).reshape(-1, 3)
-    return pa.table({"doc_id": lists["doc_ids"].combine_chunks().flatten(), "n_tokens": n_tokens, "n_known": np.round(sums[:, 0]).astype(np.int64), "base": sums[:, 1], "score": sums[:, 2]})
+    sums = np.zeros((3, len(n_tokens)))
+    for steps, part in zip(unpacked(rest["doc"], np.int32), unpacked_sums(rest["sums"])):
+        sums[:, np.cumsum(steps)] += part
+    return pa.table({"doc_id": lists["doc_ids"].combine_chunks().flatten(), "n_tokens": n_tokens, "n_known": np.rint(sums[0]).astype(np.int64), "base": sums[1], "score": sums[2]})
 
 
 def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col: str = "text", smoothing: float = 1.0) -> DataFrame:
