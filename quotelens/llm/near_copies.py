@@ -45,21 +45,19 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(compute, "doc_id long, fingerprint long")
 
 
-def kept_bits(most: int) -> list[int]:
-    """Masks such that two fingerprints that differ in at most ``most`` bits agree on all bits of one mask at least.
+def finer(mask: int, most: int) -> list[int]:
+    """Masks that each add one part of the bits outside ``mask`` to it, cut into ``most + 1`` parts.
 
-    Cut into ``most + 1`` bands, one band is equal; so is one part of the
-    other bits when they are cut in the same way. Each mask is one such pair,
-    and selective enough that unrelated fingerprints rarely share it.
+    Two fingerprints that agree on ``mask`` and differ in at most ``most``
+    bits agree on all bits of at least one of them.
     """
-    masks = []
-    for band in range(most + 1):
-        inside = [b for b in range(64) if b * (most + 1) // 64 == band]
-        outside = [b for b in range(64) if b not in inside]
-        for part in range(most + 1):
-            own = inside + [b for i, b in enumerate(outside) if i * (most + 1) // len(outside) == part]
-            masks.append(sum(1 << b for b in own))
-    return masks
+    free = [b for b in range(64) if not mask >> b & 1]
+    return [mask | sum(1 << b for i, b in enumerate(free) if i * (most + 1) // len(free) == part) for part in range(most + 1)]
+
+
+def kept_bits(most: int) -> list[int]:
+    """Masks selective enough that unrelated fingerprints rarely share one, while near ones always do."""
+    return [mask for band in finer(0, most) for mask in finer(band, most)]
 
 
 def signed(bits: int) -> int:
@@ -176,6 +174,33 @@ def connected(links: DataFrame) -> DataFrame:
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def grouped(prints: DataFrame, most: int, largest: int = 1 << 18) -> DataFrame:
+    """(mask, part, fingerprint): distinct fingerprints in groups that agree on the bits of a mask, such that all near ones share a group.
+
+    Pages of one template may agree on far more bits than chance allows. A
+    group of more than ``largest`` is therefore split by further bits until
+    none is. This ends, as few fingerprints can differ in few bits only.
+    """
+    largest = max(largest, 1 << most)
+    signed_masks = lambda masks: [signed(m) for m in masks]
+    part = F.col("fingerprint").bitwiseAND(F.col("mask")).alias("part")
+    masks = kept_bits(most)
+    groups = prints.select("fingerprint", F.explode(F.array(*map(F.lit, signed_masks(masks)))).alias("mask")).select("mask", part, "fingerprint")
+    settled = []
+    while True:
+        # Written, so Spark knows their size and sends them to the rows when they are few.
+        large = saved(groups.groupBy("mask", "part").count().where(F.col("count") > largest).select("mask", "part"), "large-groups")
+        if large.isEmpty():
+            return reduce(DataFrame.union, [*settled, groups])
+        settled.append(groups.join(large, ["mask", "part"], "left_anti"))
+        split = {m: finer(m, most) for m in masks}
+        steps = prints.sparkSession.createDataFrame([(signed(m), signed_masks(f)) for m, f in split.items()], "mask long, finer array<long>")
+        # At most a few thousand masks, whatever the corpus.
+        rest = groups.join(large, ["mask", "part"]).join(F.broadcast(steps), "mask")
+        groups = saved(rest.select("fingerprint", F.explode("finer").alias("mask")).select("mask", part, "fingerprint"), "split-groups")
+        masks = [m for f in split.values() for m in f]
+
+
 def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3, most: int = 3) -> DataFrame:
     """One row per row of ``docs``: doc_id, fingerprint (16 hex digits) and component_id, the smallest id it is linked to.
 
@@ -186,12 +211,11 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Links are sought among distinct fingerprints only, so exact copies cost
     one row, and each task returns its groups' connections, not all pairs.
+    Groups are of bounded size, so templates with many pages don't fill a task.
     """
     prints = saved(fingerprints(docs, id_col, text_col, words_per_shingle), "fingerprints")
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    masked = F.explode(F.array(*[F.struct(F.lit(i).cast("long").alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(signed(m))).alias("part")) for i, m in enumerate(kept_bits(most))]))
-    keyed = classes.select("fingerprint", masked.alias("key")).select("key.mask", "key.part", "fingerprint")
-    keyed = keyed.repartition("mask", "part").sortWithinPartitions("mask", "part", gray_rank(F.col("fingerprint")))
+    classes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")), "distinct-fingerprints")
+    keyed = grouped(classes.select("fingerprint"), most).repartition("mask", "part").sortWithinPartitions("mask", "part", gray_rank(F.col("fingerprint")))
     roots = connected(keyed.mapInArrow(link_groups(most), "a long, b long"))
     members = classes.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", "n", F.coalesce("root", "fingerprint").alias("root"))
     members = saved(members, "fingerprint-classes")

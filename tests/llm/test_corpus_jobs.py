@@ -79,6 +79,23 @@ def test_index_finds_all_close_pairs():
     assert all(any(not m & sum(1 << b for b in bits) for m in masks) for bits in itertools.islice(itertools.combinations(range(64), 3), 0, None, 7))
 
 
+def test_large_groups_are_split_without_losing_links(spark):
+    """Fingerprints of one template: they differ in 14 bits at most, so whole masks are the same in all of them."""
+    rng = random.Random(6)
+    places = rng.sample(range(64), 14)
+    values = sorted({sum(1 << b for b in places if rng.random() < 0.5) ^ (0xABCD << 48) for _ in range(300)})
+    prints = spark.createDataFrame([(near_copies.signed(v),) for v in values], "fingerprint long")
+    groups = near_copies.grouped(prints, 3, largest=40).collect()
+    members = {}
+    for r in groups:
+        assert r.fingerprint & r.mask == r.part
+        members.setdefault((r.mask, r.part), set()).add(r.fingerprint)
+    assert max(map(len, members.values())) <= 40
+    together = {pair for group in members.values() for pair in itertools.combinations(sorted(group), 2)}
+    near = {(a, b) for a, b in itertools.combinations(sorted(map(near_copies.signed, values)), 2) if ((a ^ b) & (1 << 64) - 1).bit_count() <= 3}
+    assert near and near <= together
+
+
 def test_passages_and_proximity(spark, docs, texts):
     passage = texts[1]
     items = spark.createDataFrame([(1, passage), (2, "oak"), (3, None), (4, "unheard words")], "item_id long, text string")
