@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelens.llm.tables import saved
@@ -22,28 +22,29 @@ WORD_OR_CHARACTER = re.compile(rf"(?:[{UNSPACED}][^\s\w]*|[^\s{UNSPACED}]+)\s*")
 HAS_UNSPACED = re.compile(f"[{UNSPACED}]")
 # What ends a clause. Exclamation marks don't, as some texts put them after every word.
 CLAUSE_END = re.compile(r"[.,;:?]\s+|[。，、；：？]\s*|\n\s*")
-UNIT_SCHEMA = "doc_id long, unit int, start int, end int, word int, n_words int, high long, low long"
+UNIT_SCHEMA = "doc_id long, unit int, start int, end int, word int, n_words int, edges int, high long, low long"
 LEAST_UNIT = 5
 
 
 def cuts(words: list[str], rank: np.ndarray) -> list[int]:
     """Where the units of a text begin, and its end.
 
-    Clauses of five words or more stand apart, as do the runs of shorter ones
-    between them. Both are cut further at each place that comes before all
+    Lines and clauses of five words or more stand apart, as do the runs of
+    shorter ones between them. All are cut further at each place that comes before all
     others within a unit's least length: by rank (0 where a line begins, 1 for
     a clause, 2 for other words), then by a hash of the next three words. Only
     nearby words decide, so a passage is cut alike wherever it is pasted.
     """
     many, near = len(words), LEAST_UNIT - 1
-    clauses = np.flatnonzero(rank < 2)
-    long = np.diff(clauses, append=many) >= LEAST_UNIT
-    apart = clauses[long | np.append(True, long[:-1])]
+    apart = []
+    for starts in (np.flatnonzero(rank == 0), np.flatnonzero(rank < 2)):
+        long = np.diff(starts, append=many) >= LEAST_UNIT
+        apart.extend(starts[long | np.append(True, long[:-1])])
     h = np.zeros(many + 2, np.int64)
     h[:many] = np.fromiter(map(zlib.crc32, map(str.encode, words)), np.int64, many)
     order = np.full(many + 2 * near, -1, np.int64)
     order[near : near + many] = rank << 32 | (h[:-2] * 3 + h[1:-1] * 5 + h[2:] * 7) * 0x9E3779B1 >> 16 & 0xFFFFFFFF
-    order[near + apart] = -1
+    order[near + np.array(apart)] = -1
     lowest = order[near : near + many].copy()
     for i in range(2 * near + 1):
         np.minimum(lowest, order[i : i + many], out=lowest)
@@ -55,7 +56,10 @@ def cuts(words: list[str], rank: np.ndarray) -> list[int]:
 
 
 def find_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, text) to one row per unit, with its offsets and a 128-bit digest of its lower-cased words. Units cover all words."""
+    """(doc_id, text) to one row per unit, with its offsets and a 128-bit digest of its lower-cased words. Units cover all words.
+
+    ``edges`` is 1 where a line begins with the unit, 2 where one ends with it, 3 for both.
+    """
     for batch in batches:
         rows, digests = [], []
         for doc, text in enumerate(batch.column("text")):
@@ -79,13 +83,14 @@ def find_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, (a, b) in enumerate(zip(at, at[1:])):
                 # Line breaks stay.
                 end = offsets[number + 1] - (len(pieces[b - 1]) - len(pieces[b - 1].rstrip()) if lines[number + 1] else 0)
-                rows.append((doc, number, offsets[number], end, a, b - a))
+                edges = lines[number] + 2 * (lines[number + 1] or b == len(words))
+                rows.append((doc, number, offsets[number], end, a, b - a, edges))
                 # Shorter units only count together with the words before them.
                 digests.append(xxhash.xxh3_128_digest(" ".join(words[a if b - a >= LEAST_UNIT else max(0, a - LEAST_UNIT) : b]).encode()))
-        table = np.array(rows, dtype=np.int32).reshape(-1, 6).T
+        table = np.array(rows, dtype=np.int32).reshape(-1, 7).T
         halves = np.frombuffer(b"".join(digests), ">i8").astype(np.int64).reshape(-1, 2).T
         numbers = [pa.array(np.ascontiguousarray(c)) for c in (*table[1:], *halves)]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(table[0])), *numbers], ["doc_id", "unit", "start", "end", "word", "n_words", "high", "low"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(table[0])), *numbers], ["doc_id", "unit", "start", "end", "word", "n_words", "edges", "high", "low"])
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_words: int = 20) -> DataFrame:
@@ -98,8 +103,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Units are clauses, pieces of long ones and runs of short ones, compared
     without regard to case and white space. Together they make up the whole
     text, so nothing is removed that isn't repeated. A passage is a run of
-    repeated units of ``least_words`` words or more, so a stock phrase alone
-    is left where it is. In scripts without spaces each character counts as a
+    repeated units of ``least_words`` words or more, or the whole lines in a
+    shorter run if they have five words or more. A stock phrase within a line
+    is left where it is, as is a very short line among others. In scripts without spaces each character counts as a
     word. Documents without an id or text are left out; rows
     that repeat an id are taken as one document.
     """
@@ -113,9 +119,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     again = units.join(firsts, ["high", "low"]).where(place != F.col("first"))
     in_order = Window.partitionBy("doc_id").orderBy("unit")
     runs = again.dropDuplicates(["doc_id", "unit"]).withColumn("run", F.col("unit") - F.row_number().over(in_order))
-    passages = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max(F.col("word") + F.col("n_words")) - F.min("word")).alias("n_words"), F.min_by("first", "unit").alias("first"))
+    # Each run as a whole, and from the first line that begins in it to the last that ends.
+    begins, ends = F.col("edges").bitwiseAND(1) > 0, F.col("edges").bitwiseAND(2) > 0
+
+    def stretch(first: Column, last: Column) -> Column:
+        words = F.max(F.when(last, F.col("word") + F.col("n_words"))) - F.min(F.when(first, F.col("word")))
+        return F.struct(F.min(F.when(first, F.col("start"))).alias("start"), F.max(F.when(last, F.col("end"))).alias("end"), words.alias("n_words"), F.min_by("first", F.when(first, F.col("unit"))).alias("first"))
+
+    found = runs.groupBy("doc_id", "run").agg(stretch(F.lit(True), F.lit(True)).alias("whole"), stretch(begins, ends).alias("lines"))
+    passages = found.select("doc_id", F.when(F.col("whole.n_words") >= least_words, F.col("whole")).when(F.col("lines.n_words") >= LEAST_UNIT, F.col("lines")).alias("passage"))
+    passages = passages.where("passage IS NOT NULL").select("doc_id", "passage.*")
     kept = F.floor(F.col("first") / F.lit(2**31).cast("decimal(10,0)")).cast("long")
-    return passages.where(F.col("n_words") >= least_words).select("doc_id", "start", "end", "n_words", kept.alias("kept_id"), F.pmod("first", F.lit(2**31).cast("decimal(10,0)")).cast("int").alias("kept_start"))
+    return passages.select("doc_id", "start", "end", "n_words", kept.alias("kept_id"), F.pmod("first", F.lit(2**31).cast("decimal(10,0)")).cast("int").alias("kept_start"))
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

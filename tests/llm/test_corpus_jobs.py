@@ -213,6 +213,17 @@ def test_short_lines_between_repeated_ones_stay(spark):
     assert all(f"own2 {i}\n" in found[2].text for i in range(40))
 
 
+def test_repeated_lines_go_whatever_their_length(spark):
+    shared = "Sign up, read on, and save more today!"
+    texts = {d: f"First words of number {d} stand here.\n{shared}\nYes.\nIn story {d} they said: read on, and save more." for d in range(50)}
+    docs = spark.createDataFrame([*texts.items(), (50, shared.upper())], "doc_id long, text string")
+    found = {r.doc_id: r for r in repeated_passages.without_passages(docs, repeated_passages.repeated_passages(docs)).collect()}
+    assert found[0].text == texts[0] and found[50].text == ""
+    for d in range(1, 50):
+        assert found[d].text == texts[d].replace(f"{shared}\nYes.", "")
+        assert [(r.kept_id, r.kept_start) for r in found[d].removed] == [(0, texts[0].index(shared))]
+
+
 def test_passages_of_short_clauses_and_without_spaces_are_found(spark):
     items = ", ".join(f"item{i}" for i in range(60))
     signs = "".join(chr(0x4E00 + (i * i * 37 + i * 11) % 5000) + "，" * (i % 9 == 8) for i in range(90))
