@@ -8,13 +8,24 @@ from pyspark.sql import functions as F
 from quotelens.session import new_run_dir
 
 SPREAD = 32
+# Has Spark delete a query's shuffle files when it ends, not when the driver next collects garbage.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared work folder and read it back: later steps neither repeat its work nor depend on its executors."""
-    folder = new_run_dir(df.sparkSession, label)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = new_run_dir(spark, label)
+    before = spark.conf.get(FREE_SHUFFLES, None)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(folder)
+    finally:
+        if before is None:
+            spark.conf.unset(FREE_SHUFFLES)
+        else:
+            spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def join_spread(rows: DataFrame, groups: DataFrame, keys: list[str], by: str | Column, how: str = "left") -> DataFrame:
