@@ -34,7 +34,8 @@ def merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             new[1:] |= pc.not_equal(values.slice(1), values.slice(0, len(values) - 1)).to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(new)
         sizes = np.add.reduceat(rows.column("group_size").to_numpy(), starts)
-        merged = rows.take(starts).set_column(rows.column_names.index("group_size"), "group_size", pa.array(sizes))
+        # The field stays as it came: a held row must fit the next batch in nullability too.
+        merged = rows.take(starts).set_column(rows.column_names.index("group_size"), rows.schema.field("group_size"), pa.array(sizes))
         *_, last = merged.slice(merged.num_rows - 1).to_batches()
         held = last
         yield from merged.slice(0, merged.num_rows - 1).to_batches()

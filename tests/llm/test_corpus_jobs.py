@@ -51,6 +51,12 @@ def test_exact_copies(docs):
     assert exact_copies.exact_copies(docs.limit(0)).count() == 0
 
 
+def test_exact_copies_in_partitions_of_several_batches(spark):
+    docs = spark.range(0, 25000, 1, 1).selectExpr("id AS doc_id", "CAST(id % 15000 AS STRING) AS text")
+    found = exact_copies.exact_copies(docs).groupBy("group_size", "kept").count().collect()
+    assert {tuple(r) for r in found} == {(1, True, 5000), (2, True, 10000), (2, False, 10000)}
+
+
 def test_near_copies_link_as_all_pairs_do(docs):
     found = near_copies.near_copies(docs).where("doc_id IS NOT NULL").collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in found}
