@@ -2,8 +2,9 @@
 
 Form is judged by counts of words, symbols and repeats. Oddness is the perplexity under a
 language's own n-gram model of bytes in UTF-8 (interpolated modified Kneser-Ney, all documents
-counted). Bytes fall into 32 classes, so a language has at most 32^4 n-grams at any corpus
-size, and its model fits in memory as sorted arrays of n-gram codes.
+counted), five at a time and each as it is. N-grams that a single text has count as unseen,
+so no text vouches for itself. A larger corpus has few new n-grams in common, so the model
+fits in memory as sorted arrays of n-gram codes.
 """
 
 from __future__ import annotations
@@ -20,13 +21,11 @@ from pyspark.sql import functions as F
 from quotelens.llm.tables import saved
 from quotelens.llm.words import UNSPACED, bytes_except, column, in_blocks, split_words, text_bytes
 
-ORDER = 4
-BITS = 5
+ORDER = 5
+BITS = 8
 LANGUAGE = ORDER * BITS
 BLOCK_BYTES = 4 << 20
 
-# Classes: 0 text borders, 1-26 letters and the bytes of all characters beyond ASCII, 27 white space, 28 digits, 29-31 other signs.
-CLASSES = np.array([0] + [27 if chr(i).isspace() else 28 if chr(i).isdigit() else ord(chr(i).lower()) - 96 if chr(i).isalpha() else 29 + i % 3 for i in range(1, 128)] + [1 + i % 26 for i in range(128)], np.int32)
 SYMBOLS = ~bytes_except("#*$%&|<>")
 LINES = bytes_except("\n")
 
@@ -35,16 +34,21 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 
 
 def grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The code of each byte with the three before it, and where the codes of each text start and end. A text closes with a border."""
+    """The code of each byte with the four before it, and where the codes of each text start and end. A text closes with a border, a zero byte."""
     closed = pc.binary_join_element_wise(texts.cast(pa.large_string()).fill_null(""), pa.scalar("\0" * (ORDER - 1), pa.large_string()), pa.scalar("", pa.large_string()))
     data, rows = text_bytes(closed)
-    classes = np.concatenate([np.zeros(ORDER - 1, np.int32), CLASSES[data]])
-    codes = classes[ORDER - 1 :].copy()
+    codes = data.astype(np.int64)
     for back in range(1, ORDER):
-        codes |= classes[ORDER - 1 - back : len(classes) - back] << BITS * back
+        codes[back:] |= data[:-back].astype(np.int64) << BITS * back
     return codes, rows[:-1], rows[1:] - ORDER + 2
 
 
+def distinct(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes, and the number in them of each code."""
+    coded = pa.array(codes).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
 def by_language(block: pa.Table, languages: dict[str, int]) -> Iterator[tuple[int, np.ndarray, pa.Array]]:
     """The number of each language in a block, its rows and their texts."""
     names = column(block, "lang").dictionary_encode()
@@ -67,9 +71,9 @@ class Model:
         for length in self.grams:
             own = shortened(codes, length)
             at, seen = positions(self.contexts[length][0], own >> LANGUAGE << LANGUAGE | (own & (1 << LANGUAGE) - 1) >> BITS)
-            found = found + np.where(seen, self.contexts[length][1][at], 0.0)
+            found[seen] += self.contexts[length][1][at[seen]]
             at, seen = positions(self.grams[length][0], own)
-            found = np.where(seen, self.grams[length][1][at], found)
+            found[seen] = self.grams[length][1][at[seen]]
         return found
 
 
@@ -80,8 +84,8 @@ def shortened(codes: np.ndarray, length: int) -> np.ndarray:
 
 def positions(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each wanted key would stand in sorted ``keys``, and whether it does."""
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
+    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
 def discounts(counts: np.ndarray, language: np.ndarray) -> np.ndarray:
@@ -94,12 +98,27 @@ def discounts(counts: np.ndarray, language: np.ndarray) -> np.ndarray:
     return np.stack([np.clip(o, 0.05, k) for k, o in zip((0.95, 1.9, 2.85), off)], axis=1)
 
 
-def fit(codes: np.ndarray, counts: np.ndarray) -> Model:
-    """A model from the counts of all n-grams of full length."""
+def text_range(at: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest text in each group of n-grams, whose numbers are ``at``."""
+    low, high = np.full(at.max() + 1, np.iinfo(np.int32).max, np.int32), np.full(at.max() + 1, np.iinfo(np.int32).min, np.int32)
+    np.minimum.at(low, at, lowest)
+    np.maximum.at(high, at, highest)
+    return low, high
+
+
+def fit(codes: np.ndarray, counts: np.ndarray, lowest: np.ndarray | None = None, highest: np.ndarray | None = None) -> Model:
+    """A model from the counts of all n-grams of full length.
+
+    ``lowest`` and ``highest`` are the hashes of the texts that have each. Where both are the same, the n-gram is left out in the end.
+    """
     order = np.argsort(codes)
     levels = {ORDER: (codes[order], counts[order])}
+    texts = {} if lowest is None else {ORDER: (lowest[order], highest[order])}
     for length in range(ORDER - 1, 0, -1):  # shorter n-grams count the bytes they follow
-        levels[length] = np.unique(shortened(levels[length + 1][0], length), return_counts=True)
+        own, at, times = np.unique(shortened(levels[length + 1][0], length), return_inverse=True, return_counts=True)
+        levels[length] = own, times
+        if texts:
+            texts[length] = text_range(at, *texts[length + 1])
     model = Model({}, {})
     for length in range(1, ORDER + 1):
         own, times = levels[length]
@@ -115,20 +134,33 @@ def fit(codes: np.ndarray, counts: np.ndarray) -> Model:
             lower = 10 ** values[np.searchsorted(keys, shortened(own, length - 1))]
         model.grams[length] = own, np.log10((times - off) / total[at] + weight[at] * lower)
         model.contexts[length] = contexts, np.log10(weight)
+        if texts:
+            low, high = text_range(at, *texts[length])
+            model.contexts[length] = contexts[low < high], np.log10(weight[low < high])
+    for length, (low, high) in texts.items():
+        own, values = model.grams[length]
+        model.grams[length] = own[low < high], values[low < high]
     return model
 
 
 def count_grams(languages: dict[str, int]):
-    """(lang, text) to (gram, times), where codes carry their language."""
+    """(lang, text, hash) to (gram, times, lowest, highest), where codes carry their language and the last two are hashes of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, "text", BLOCK_BYTES):
-            for language, _, texts in by_language(block, languages):
-                times = np.bincount(grams(texts)[0])
+            for language, rows, texts in by_language(block, languages):
+                hashes = column(block, "hash").to_numpy()[rows]
+                order = np.argsort(hashes)
+                codes, starts, _ = grams(texts.take(pa.array(order)))
+                found, numbers = distinct(codes)
+                text = np.repeat(hashes[order], np.diff(starts, append=len(codes)))
+                lowest, highest = np.empty((2, len(found)), np.int32)
+                highest[numbers] = text  # of several values the last one stays
+                lowest[numbers[::-1]] = text[::-1]
                 # Codes with two borders at the end lie between texts.
-                found = np.flatnonzero(times)
-                found = found[found & (1 << 2 * BITS) - 1 > 0]
-                yield pa.RecordBatch.from_arrays([pa.array(found | language << LANGUAGE), pa.array(times[found])], ["gram", "times"])
+                inside = found & (1 << 2 * BITS) - 1 > 0
+                columns = found | language << LANGUAGE, np.bincount(numbers, minlength=len(found)), lowest, highest
+                yield pa.RecordBatch.from_arrays([pa.array(c[inside]) for c in columns], ["gram", "times", "lowest", "highest"])
 
     return count
 
@@ -136,10 +168,9 @@ def count_grams(languages: dict[str, int]):
 def surprise(model: Model, language: int, texts: pa.Array) -> np.ndarray:
     """Minus the mean log10 probability of each text's bytes."""
     codes, starts, ends = grams(texts)
-    found = np.flatnonzero(np.bincount(codes))
-    values = np.zeros(1 << LANGUAGE)
-    values[found] = -model.log_probabilities(found | language << LANGUAGE)
-    sums = np.concatenate([[0], np.cumsum(values[codes])])
+    found, numbers = distinct(codes)
+    values = -model.log_probabilities(found | language << LANGUAGE)
+    sums = np.concatenate([[0], np.cumsum(values[numbers])])
     return (sums[ends] - sums[starts]) / (ends - starts)
 
 
@@ -206,8 +237,9 @@ def quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lan
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(lang_col), F.lit("")).alias("lang"), F.col(text_col).alias("text"))
     languages = {row.lang: i for i, row in enumerate(texts.select("lang").distinct().orderBy("lang").collect())}
-    counted = texts.select("lang", "text").mapInArrow(count_grams(languages), "gram long, times long").groupBy("gram").agg(F.sum("times").alias("times")).toArrow()
-    model = fit(counted["gram"].to_numpy(), counted["times"].to_numpy()) if len(counted) else Model({}, {})
+    found = texts.select("lang", "text", F.hash("text").alias("hash")).mapInArrow(count_grams(languages), "gram long, times long, lowest int, highest int")
+    counted = found.groupBy("gram").agg(F.sum("times").alias("times"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest")).toArrow()
+    model = fit(*(counted[c].to_numpy() for c in counted.column_names)) if len(counted) else Model({}, {})
     measured = saved(texts.mapInArrow(measure(model, languages), f"doc_id long, lang string, {MEASURES}, log_perplexity double"), "text-quality")
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated * F.col("n_words"))
     judged = measured.withColumn("base_failed", failed)

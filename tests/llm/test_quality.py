@@ -50,3 +50,15 @@ def test_probabilities_add_up_to_one():
     every = np.arange(1 << perplexity.BITS)
     for context in (*np.unique(codes)[::7] >> perplexity.BITS, 12345):
         assert abs(np.sum(10 ** model.log_probabilities(context << perplexity.BITS | every)) - 1) < 1e-9
+
+
+def test_every_byte_counts():
+    usual = pa.array(["Call 2021-04, room 17: Été à Orléans."] * 20)
+    codes, times = np.unique(perplexity.grams(usual)[0], return_counts=True)
+    inside = codes & (1 << 2 * perplexity.BITS) - 1 > 0
+    model = perplexity.fit(codes[inside], times[inside])
+    # Each differs in signs of one kind: digits, capitals, accents, the fifth byte back.
+    changed = ["Call 1202-40, room 71: Été à Orléans.", "cALL 2021-04, ROOM 17: Été à Orléans.", "Call 2021-04, room 17: Ùtù é Orlàans."]
+    first, *others = perplexity.surprise(model, 0, pa.array([usual[0].as_py(), *changed]))
+    assert all(other > first + 0.1 for other in others)
+    assert len(set(perplexity.grams(pa.array(["abcde", "xbcde"]))[0][[4, 13]])) == 2
