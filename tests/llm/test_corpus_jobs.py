@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from quotelens.llm import exact_copies, language_id, near_copies, page_text, perspectives, phrase_index, repeated_passages, source_mix, text_scores, url_rules
+from quotelens.llm import exact_copies, jobs, language_id, near_copies, page_text, perspectives, phrase_index, repeated_passages, source_mix, text_scores, url_rules
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, lang string, source string, keep_id string, text_sha256 string"
@@ -57,6 +57,13 @@ def test_exact_copies_in_partitions_of_several_batches(spark):
     assert {tuple(r) for r in found} == {(1, True, 5000), (2, True, 10000), (2, False, 10000)}
 
 
+def test_large_files_of_documents_are_searched_for_copies(spark, tmp_path):
+    spark.range(0, 30000, 1, 1).selectExpr("id AS doc_id", "IF(id % 3 = 0, NULL, CAST(id AS STRING)) AS text").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.document_copies(spark, str(tmp_path))
+    assert found.count() == 30000 and found.where("kept").count() == 20001
+    assert found.where("keep_id = 29997 AND group_size = 10000").count() == 10000
+
+
 def test_near_copies_link_as_all_pairs_do(docs):
     found = near_copies.near_copies(docs).where("doc_id IS NOT NULL").collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in found}
