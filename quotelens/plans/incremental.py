@@ -98,31 +98,22 @@ def load_late_rows(
     return batch.select(*schemas.STAGED_COLUMNS)
 
 
-def _months(raw: DataFrame) -> list[dt.datetime]:
-    """The first instant of each month with raw rows, in order."""
-    rows = raw.where(F.col("call_at").isNotNull()).select(F.year("call_at").alias("y"), F.month("call_at").alias("m")).distinct()
-    return sorted(dt.datetime(r.y, r.m, 1) for r in rows.collect())
-
-
 def backfill_daily(spark: SparkSession, raw: DataFrame, market_caps: DataFrame, target: str) -> DataFrame:
     """Rebuild the staged table one calendar day at a time, in date order.
 
-    Each day becomes visible as a load of its own. Days are staged a month at
-    a time, so raw rows aren't scanned once per day. A rerun after a failure
+    Each day becomes visible as a load of its own. All days are staged in one
+    pass, so raw rows are read once. A rerun after a failure
     goes on at the first unfinished day, whose rows are all still missing, and
     stages no row twice. Returns the target after the last day.
     """
     mark = high_water_mark(spark, target)
     raw = raw if mark is None else raw.where(F.col("call_at") > wall_clock(mark))
     caps = materialize(cap_dimension(market_caps), "caps")
-    for start in _months(raw):
-        end = dt.datetime(start.year + start.month // 12, start.month % 12 + 1, 1)
-        month = raw.where((F.col("call_at") >= wall_clock(start)) & (F.col("call_at") < wall_clock(end)))
-        load, days = published.write_load(by_date(stage_with_caps(month, caps)), target, PARTITION_COLUMN)
-        contents = published.current(spark, target) or published.Contents()
-        for n in range(1, len(days) + 1):
-            cut = [*contents.cut, load] if n < len(days) else [c for c in contents.cut if c != load]
-            contents = published.publish(spark, target, replace(contents, loads={**contents.loads, load: days[:n]}, cut=list(dict.fromkeys(cut))))
+    load, days = published.write_load(by_date(stage_with_caps(raw.where(F.col("call_at").isNotNull()), caps)), target, PARTITION_COLUMN)
+    contents = published.current(spark, target) or published.Contents()
+    for n in range(1, len(days) + 1):
+        cut = [*contents.cut, load] if n < len(days) else [c for c in contents.cut if c != load]
+        contents = published.publish(spark, target, replace(contents, loads={**contents.loads, load: days[:n]}, cut=list(dict.fromkeys(cut))))
     return read_staged(spark, target)
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelens import schemas
 from quotelens.plans import incremental, staging
@@ -63,6 +64,15 @@ def test_a_backfill_goes_on_at_the_first_unfinished_day(spark, tables, tmp_path,
     assert rows(incremental.backfill_daily(spark, raw, caps, target)) == rows(staging.stage_quotes(raw, caps))
 
 
+def test_a_backfill_over_months_reads_raw_quotes_once(spark, tables, tmp_path, monkeypatch):
+    raw, caps = tables
+    raw = raw.union(raw.withColumn("call_at", F.expr("call_at + INTERVAL 70 DAYS")))
+    write, loads = published.write_load, []
+    monkeypatch.setattr(published, "write_load", lambda *args: loads.append(args) or write(*args))
+    assert rows(incremental.backfill_daily(spark, raw, caps, str(tmp_path / "staged"))) == rows(staging.stage_quotes(raw, caps))
+    assert len(loads) == 1
+
+
 def test_merging_keeps_rows_readers_and_later_loads(spark, tables, tmp_path):
     raw, caps = tables
     target = str(tmp_path / "staged")
