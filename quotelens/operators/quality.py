@@ -24,12 +24,14 @@ def dedupe_quotes(raw_quotes: DataFrame) -> DataFrame:
 
     Among rows sharing the pair the one with the largest price wins (nulls
     lowest), then the largest of the remaining columns in table order. The
-    choice is an aggregate, so repeats are combined map-side and the result
-    does not depend on partitioning; applying it twice changes nothing.
+    choice is an aggregate, so the result does not depend on partitioning;
+    applying it twice changes nothing. Rows are first dealt into small parts,
+    as the aggregate sorts what a task reads. Repeats are combined in each.
     """
     rest = [c for c in schemas.RAW_COLUMNS if c not in ("call_at", "ticker_symbol", "price")]
     best = F.max(F.struct("price", *rest))
-    agg = raw_quotes.groupBy("ticker_symbol", "call_at").agg(best.alias("_best"))
+    dealt = raw_quotes.withColumn("_part", F.monotonically_increasing_id() % 1024).hint("rebalance", "_part")
+    agg = dealt.groupBy("ticker_symbol", "call_at").agg(best.alias("_best"))
     return agg.select(*[F.col(c) if c in ("call_at", "ticker_symbol") else F.col(f"_best.{c}").alias(c) for c in schemas.RAW_COLUMNS])
 
 

@@ -5,7 +5,9 @@ import datetime as dt
 
 from quotelens import jobs
 from quotelens.operators.periods import filter_period
+from quotelens.operators.quality import dedupe_quotes
 from quotelens.plans import staging
+from quotelens.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -47,3 +49,9 @@ def test_board_aggregation_has_no_python(spark):
         plan = _plan(agg)
         assert "EvalPython" not in plan
         assert "HashAggregate" in plan or "ObjectHashAggregate" in plan or "SortAggregate" in plan
+
+
+def test_repeats_are_sought_in_small_parts(spark):
+    plan = dedupe_quotes(read_table(spark, data_dir("sf0.001"), "raw_quotes"))._jdf.queryExecution().executedPlan().toString()
+    scan, *steps = [line for line in reversed(plan.splitlines()) if "Scan" in line or "Exchange" in line or "Aggregate" in line]
+    assert "Scan" in scan and "REBALANCE" in steps[0] and "Aggregate" in steps[1]
