@@ -21,6 +21,7 @@ from quotelens.llm.tables import saved
 from quotelens.llm.words import ALPHANUMERIC, column, in_blocks, split_words
 
 SEGMENT_BYTES = 8 << 20
+SPLIT_ROWS = 256
 CANDIDATES = 1 << 20
 INDEX_SCHEMA = "segment long, word binary, n int, places binary, doc_ids array<long>"
 MATCH_SCHEMA = "doc_id long, n_words long, n_hit long, items array<string>, first array<int>, last array<int>"
@@ -38,10 +39,18 @@ def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Index rows of (doc_id, text) batches."""
     task = TaskContext.get().partitionId()
     for number, block in enumerate(in_blocks(batches, "text", SEGMENT_BYTES)):
-        words, rows = split_words(column(block, "text"), ALPHANUMERIC)
-        coded = words.dictionary_encode()
-        place = np.arange(len(words)) + np.repeat(np.arange(len(block)), np.diff(rows))
-        ordered = np.sort(coded.indices.to_numpy().astype(np.int64) << 32 | place)
+        texts = column(block, "text")
+        # Splitting takes many times a text's own memory, so only some rows are split at once.
+        parts = [split_words(texts.slice(row, SPLIT_ROWS), ALPHANUMERIC) for row in range(0, len(texts), SPLIT_ROWS)]
+        rows = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(before) for _, before in parts]))])
+        coded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
+        del parts
+        # Each word's code, then its place. Changed in place, as arrays of all words are large.
+        ordered = coded.indices.to_numpy().astype(np.int64)
+        ordered <<= 32
+        ordered += np.arange(len(ordered), dtype=np.int32)
+        ordered += np.repeat(np.arange(len(block), dtype=np.int32), np.diff(rows))
+        ordered.sort()
         counts = np.bincount(ordered >> 32, minlength=len(coded.dictionary))
         offsets = np.concatenate([[0], np.cumsum(counts)]) * 4
         places = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer((ordered & 0xFFFFFFFF).astype(np.int32))])

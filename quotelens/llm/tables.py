@@ -8,23 +8,29 @@ from pyspark.sql import functions as F
 from quotelens.session import new_run_dir
 
 SPREAD = 32
-# Has Spark delete a query's shuffle files when it ends, not when the driver next collects garbage.
-FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WHILE_SAVING = {
+    # Has Spark delete a query's shuffle files when it ends, not when the driver next collects garbage.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Long texts go to Python a few megabytes at a time. By default a batch has 10,000 rows, however long they are.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared work folder and read it back: later steps neither repeat its work nor depend on its executors."""
     spark = df.sparkSession
     folder = new_run_dir(spark, label)
-    before = spark.conf.get(FREE_SHUFFLES, None)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    before = {name: spark.conf.get(name, None) for name in WHILE_SAVING}
+    for name, value in WHILE_SAVING.items():
+        spark.conf.set(name, value)
     try:
         df.write.parquet(folder)
     finally:
-        if before is None:
-            spark.conf.unset(FREE_SHUFFLES)
-        else:
-            spark.conf.set(FREE_SHUFFLES, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(folder)
 
 

@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
-from quotelens.llm import exact_copies, jobs, language_id, near_copies, page_text, perspectives, phrase_index, repeated_passages, source_mix, text_scores, url_rules
+from quotelens.llm import exact_copies, jobs, language_id, near_copies, page_text, perspectives, phrase_index, repeated_passages, source_mix, tables, text_scores, url_rules
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, lang string, source string, keep_id string, text_sha256 string"
@@ -64,6 +65,16 @@ def test_large_files_of_documents_are_searched_for_copies(spark, tmp_path):
     assert found.where("keep_id = 29997 AND group_size = 10000").count() == 10000
 
 
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    long_texts = spark.range(0, 4000, 1, 1).selectExpr("repeat(CAST(id % 10 AS STRING), 10000) AS text")
+    found = tables.saved(long_texts.mapInArrow(sizes, "size long"), "sizes").agg(F.sum("size"), F.max("size")).first()
+    assert found[0] >= 40_000_000 and found[1] < 5_000_000
+
+
 def test_near_copies_link_as_all_pairs_do(docs):
     found = near_copies.near_copies(docs).where("doc_id IS NOT NULL").collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in found}
