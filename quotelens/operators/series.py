@@ -30,9 +30,14 @@ def price_alerts(quotes: DataFrame, threshold: float, span: dt.timedelta) -> Dat
     ``quotes`` has one row per ticker_symbol and call_at, with a price above 0. Columns: ticker_symbol,
     call_at, price, starting_at, starting_price and pcnt_change.
     """
-    before = Window.partitionBy("ticker_symbol").orderBy(micros(F.col("call_at"))).rangeBetween(-int(span.total_seconds() * 1_000_000), -1)
-    start = F.first(F.struct("call_at", "price")).over(before)
-    rows = quotes.select("ticker_symbol", "call_at", "price", start.alias("_start"))
+    at = micros(F.col("call_at"))
+    # Each quote stands at its own time and at the start of its span. Going back in time, the last
+    # quote met up to that start is the earliest within the span: one pass, however dense the quotes.
+    moments = quotes.withColumn("_at", F.explode(F.array(at, at - int(span.total_seconds() * 1_000_000))))
+    own = F.col("_at") == at
+    back = Window.partitionBy("ticker_symbol").orderBy(F.desc("_at"), own.desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    start = F.last(F.when(own, F.struct("call_at", "price")), ignorenulls=True).over(back)
+    rows = moments.withColumn("_start", start).where(~own & (F.col("_start.call_at") < F.col("call_at")))
     change = (F.col("price") - F.col("_start.price")) / F.col("_start.price") * 100
     rows = rows.select("ticker_symbol", "call_at", "price", F.col("_start.call_at").alias("starting_at"), F.col("_start.price").alias("starting_price"), change.alias("pcnt_change"))
     return rows.where(F.abs("pcnt_change") >= threshold)

@@ -1,8 +1,10 @@
 """Splits, gaps, risk, alerts and daily boards on small made-up quotes with known answers."""
 
 import datetime as dt
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelens import schemas
 from quotelens.operators import leaderboards, series
@@ -51,6 +53,15 @@ def test_risk_of_two_stocks(spark):
     assert a.beta == pytest.approx(1) and a.volatility == pytest.approx(0.11547, abs=1e-5) and a.max_drawdown == pytest.approx(0.1) and b.max_drawdown == 0
 
 
+def test_alerts_of_a_densely_quoted_stock(spark):
+    at = F.timestamp_micros(F.lit(1_700_000_000_000_000) + F.col("id") * 40_000).cast("timestamp_ntz")
+    dense = spark.range(100_000).select(F.lit("ABC").alias("ticker_symbol"), at.alias("call_at"), F.when(F.col("id") == 0, 100.0).otherwise(103.0).alias("price"))
+    began = time.monotonic()
+    found = series.price_alerts(dense, 2.0, dt.timedelta(minutes=75)).groupBy("starting_at", "starting_price", "pcnt_change").count().collect()
+    assert [tuple(row) for row in found] == [(dt.datetime(2023, 11, 14, 22, 13, 20), 100.0, 3.0, 99_999)]
+    assert time.monotonic() - began < 60  # Comparing each quote with all of its span takes minutes.
+
+
 def test_late_quotes_correct_alerts(spark, tmp_path):
     landing, target, checkpoint = (str(tmp_path / name) for name in ("landing", "alerts", "checkpoint"))
 
