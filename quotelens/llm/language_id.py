@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotelens.llm.words import LOWER, column, in_blocks, text_bytes
+from quotelens.llm.words import LOWER, column, in_blocks, releasing, text_bytes
 
 BUCKETS = 1 << 16
 BLOCK_BYTES = 1 << 20
@@ -58,6 +58,7 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=-1, keepdims=True)
 
 
+@releasing
 def count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(lang, hash, text) to (lang, hash, buckets, counts)."""
     for block in in_blocks(batches, "text", BLOCK_BYTES):
@@ -75,8 +76,9 @@ def sample(rows: DataFrame, most_rows: int, least_rows: int) -> pa.Table:
     rows = rows.withColumn("hash", F.xxhash64("text"))
     sizes = rows.select("lang", "hash").distinct().groupBy("lang").count().collect()
     share = max(least_rows, most_rows // max(1, len(sizes)))
-    lasts = [(r["lang"], min(2**63 - 1, share * 2**64 // r["count"] - 2**63)) for r in sizes]
-    lasts = rows.sparkSession.createDataFrame(lasts, "lang string, last long")
+    lasts = [min(2**63 - 1, share * 2**64 // r["count"] - 2**63) for r in sizes]
+    # From an Arrow table, as Spark starts further Python processes on the executors to read a list.
+    lasts = rows.sparkSession.createDataFrame(pa.table({"lang": pa.array([r["lang"] for r in sizes], pa.string()), "last": pa.array(lasts, pa.int64())}))
     chosen = rows.join(F.broadcast(lasts), "lang").where("hash <= last").groupBy("lang", "hash").agg(F.min("text").alias("text"))
     return chosen.mapInArrow(count_subwords, "lang string, hash long, buckets array<int>, counts array<int>").toArrow().sort_by([("hash", "ascending"), ("lang", "ascending")])
 
@@ -145,6 +147,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text", retu
     columns = [c for c in returned or docs.columns if c.lower() not in ("lang_pred", "score", "accepted")]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few megabytes, whatever the corpus
 
+    @releasing
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for block in in_blocks(batches, "_text", BLOCK_BYTES):

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.tables import join_spread, saved
+from quotelens.llm.words import releasing
 
 PAIRS = 1 << 21
 ASCII_LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -37,6 +38,7 @@ def fingerprint(text: str | None, words_per_shingle: int = 3, seed: int = 42) ->
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3) -> DataFrame:
     """doc_id and the fingerprint as a signed long, for every row."""
 
+    @releasing
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.fromiter((fingerprint(text.as_py(), words_per_shingle) for text in batch.column("text")), np.uint64, len(batch))
@@ -124,6 +126,7 @@ def join_labels(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 def link_groups(most: int):
     """Sorted rows (mask, part, fingerprint) to links (a, b), b standing for all fingerprints that a group connects."""
 
+    @releasing
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros((3, 0), dtype=np.int64)
         for batch in chain(batches, [None]):
@@ -194,7 +197,7 @@ def grouped(prints: DataFrame, most: int, largest: int = 1 << 18) -> DataFrame:
             return reduce(DataFrame.union, [*settled, groups])
         settled.append(groups.join(large, ["mask", "part"], "left_anti"))
         split = {m: finer(m, most) for m in masks}
-        steps = prints.sparkSession.createDataFrame([(signed(m), signed_masks(f)) for m, f in split.items()], "mask long, finer array<long>")
+        steps = prints.sparkSession.createDataFrame(pa.table({"mask": pa.array(signed_masks(split), pa.int64()), "finer": pa.array(map(signed_masks, split.values()), pa.list_(pa.int64()))}))
         # At most a few thousand masks, whatever the corpus.
         rest = groups.join(large, ["mask", "part"]).join(F.broadcast(steps), "mask")
         groups = saved(rest.select("fingerprint", F.explode("finer").alias("mask")).select("mask", part, "fingerprint"), "split-groups")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelens.llm.tables import saved
-from quotelens.llm.words import ALPHANUMERIC, column, in_blocks, split_words
+from quotelens.llm.words import ALPHANUMERIC, column, in_blocks, release_memory, releasing, split_words
 
 SEGMENT_BYTES = 8 << 20
 SPLIT_ROWS = 256
@@ -35,29 +35,40 @@ INDEX_ARROW = _arrow_schema(segment=pa.int64(), word=pa.binary(), n=pa.int32(),
 MATCH_ARROW = _arrow_schema(doc_id=pa.int64(), n_words=pa.int64(), n_hit=pa.int64(), items=pa.list_(pa.string()), first=pa.list_(pa.int32()), last=pa.list_(pa.int32()))
 
 
+def index_segment(block: pa.Table, segment: int) -> Iterator[pa.RecordBatch]:
+    """A segment's rows: those of its words, and the one that lists its documents."""
+    texts = column(block, "text")
+    coded, lengths = [], []
+    # Splitting takes many times a text's own memory, so only some rows are split at once and their words kept as codes.
+    for row in range(0, len(texts), SPLIT_ROWS):
+        words, before = split_words(texts.slice(row, SPLIT_ROWS), ALPHANUMERIC)
+        coded.append(words.dictionary_encode())
+        lengths.append(np.diff(before))
+    del words
+    rows = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+    coded = pa.chunked_array(coded).unify_dictionaries()
+    distinct = coded.chunk(0).dictionary
+    # Each word's code, then its place. Changed in place, as arrays of all words are large.
+    ordered = np.concatenate([part.indices.to_numpy() for part in coded.chunks], dtype=np.int64)
+    del coded
+    ordered <<= 32
+    ordered += np.arange(len(ordered), dtype=np.int32)
+    ordered += np.repeat(np.arange(len(block), dtype=np.int32), np.diff(rows))
+    ordered.sort()
+    begins = np.searchsorted(ordered, np.arange(len(distinct) + 1, dtype=np.int64) << 32)
+    ordered = ordered.astype(np.int32)  # the places alone
+    places = pa.Array.from_buffers(pa.binary(), len(distinct), [None, pa.py_buffer((begins * 4).astype(np.int32)), pa.py_buffer(ordered)])
+    yield pa.RecordBatch.from_arrays([pa.repeat(segment, len(distinct)).cast(pa.int64()), distinct, pa.array(np.diff(begins), pa.int32()), places, pa.nulls(len(distinct), pa.list_(pa.int64()))], schema=INDEX_ARROW)
+    listed = {"segment": segment, "word": None, "n": len(block), "places": rows.astype(np.int32).tobytes(), "doc_ids": column(block, "doc_id").to_pylist()}
+    yield pa.RecordBatch.from_pylist([listed], schema=INDEX_ARROW)
+
+
+@releasing
 def index_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index rows of (doc_id, text) batches."""
     task = TaskContext.get().partitionId()
     for number, block in enumerate(in_blocks(batches, "text", SEGMENT_BYTES)):
-        texts = column(block, "text")
-        # Splitting takes many times a text's own memory, so only some rows are split at once.
-        parts = [split_words(texts.slice(row, SPLIT_ROWS), ALPHANUMERIC) for row in range(0, len(texts), SPLIT_ROWS)]
-        rows = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(before) for _, before in parts]))])
-        coded = pa.chunked_array([words for words, _ in parts]).dictionary_encode().combine_chunks()
-        del parts
-        # Each word's code, then its place. Changed in place, as arrays of all words are large.
-        ordered = coded.indices.to_numpy().astype(np.int64)
-        ordered <<= 32
-        ordered += np.arange(len(ordered), dtype=np.int32)
-        ordered += np.repeat(np.arange(len(block), dtype=np.int32), np.diff(rows))
-        ordered.sort()
-        counts = np.bincount(ordered >> 32, minlength=len(coded.dictionary))
-        offsets = np.concatenate([[0], np.cumsum(counts)]) * 4
-        places = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer((ordered & 0xFFFFFFFF).astype(np.int32))])
-        segment = task << 32 | number
-        yield pa.RecordBatch.from_arrays([pa.repeat(segment, len(counts)).cast(pa.int64()), coded.dictionary, pa.array(counts, pa.int32()), places, pa.nulls(len(counts), pa.list_(pa.int64()))], schema=INDEX_ARROW)
-        listed = {"segment": segment, "word": None, "n": len(block), "places": rows.astype(np.int32).tobytes(), "doc_ids": column(block, "doc_id").to_pylist()}
-        yield pa.RecordBatch.from_pylist([listed], schema=INDEX_ARROW)
+        yield from index_segment(block, task << 32 | number)
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -110,7 +121,7 @@ def seed_words(width: int):
 def segment_matches(width: int, slop: int):
     """A function from one segment's index rows and the items to look for to its documents with their matches."""
 
-    def matches(index: pa.Table, items: pa.Table) -> pa.Table:
+    def search(index: pa.Table, items: pa.Table) -> pa.Table:
         listed = index.filter(pc.is_null(index["word"]))
         doc_ids = listed["doc_ids"].combine_chunks().flatten() if len(listed) else pa.array([], pa.int64())
         if not len(doc_ids):
@@ -124,7 +135,8 @@ def segment_matches(width: int, slop: int):
         if len(items) and len(postings):
             n = column(postings, "n").to_numpy()
             places = np.frombuffer(b"".join(column(postings, "places").to_pylist()), np.int32)
-            keys = np.repeat(np.arange(len(n), dtype=np.int64), n) << 32 | places
+            keys = np.repeat(np.arange(len(n), dtype=np.int64) << 32, n)
+            keys |= places
             begins = np.cumsum(n, dtype=np.int64) - n
             words = column(items, "words")
             codes = pc.index_in(words.flatten(), value_set=column(postings, "word")).fill_null(-1).to_numpy().astype(np.int64)
@@ -183,6 +195,11 @@ def segment_matches(width: int, slop: int):
             schema=MATCH_ARROW,
         )
 
+    def matches(index: pa.Table, items: pa.Table) -> pa.Table:
+        found = search(index, items)
+        release_memory()
+        return found
+
     return matches
 
 

@@ -7,7 +7,8 @@ are 0x80 or above, so a set of ASCII separators never cuts a character.
 from __future__ import annotations
 
 import ctypes
-from collections.abc import Iterator
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,17 @@ def release_memory() -> None:
         trim(0)
 
 
+def releasing(mapper: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``mapper``, giving back memory once it has ended and its own variables are gone."""
+
+    @functools.wraps(mapper)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from mapper(batches)
+        release_memory()
+
+    return run
+
+
 def in_blocks(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[pa.Table]:
     """Regroup record batches into tables of about ``size`` bytes of text. A longer single text makes a table alone."""
     held: list[pa.RecordBatch] = []
@@ -74,20 +86,27 @@ def in_blocks(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterat
         while row < batch.num_rows:
             stop = int(np.searchsorted(ends, ends[row] + size - held_bytes, side="right")) - 1
             if stop <= row and held:
-                yield pa.Table.from_batches(held).combine_chunks()
-                held, held_bytes = [], 0
+                block = pa.Table.from_batches(held).combine_chunks()
+                held, held_bytes = [], 0  # before the block is used, as it is a copy
+                yield block
+                del block
                 continue
             stop = max(stop, row + 1)
             held.append(batch.slice(row, stop - row))
             held_bytes += int(ends[stop] - ends[row])
             row = stop
     if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-    held.clear()
+        block = pa.Table.from_batches(held).combine_chunks()
+        held = []
+        yield block
+        del block
     release_memory()
 
 
 def column(table: pa.Table, name: str) -> pa.Array:
     """A table's column as one array."""
-    found = table.column(name).combine_chunks()
+    found = table.column(name)
+    if found.num_chunks == 1:
+        return found.chunk(0)  # not a copy
+    found = found.combine_chunks()
     return found if isinstance(found, pa.Array) else pa.concat_arrays(found.chunks) if found.num_chunks else pa.array([], found.type)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from quotelens.llm import exact_copies, jobs, language_id, near_copies, page_text, perspectives, phrase_index, repeated_passages, source_mix, tables, text_scores, url_rules
+from quotelens.llm import exact_copies, jobs, language_id, near_copies, page_text, perspectives, phrase_index, repeated_passages, source_mix, tables, text_scores, url_rules, words
 from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, lang string, source string, keep_id string, text_sha256 string"
@@ -75,6 +75,36 @@ def test_long_texts_reach_python_in_small_batches(spark):
     assert found[0] >= 40_000_000 and found[1] < 5_000_000
 
 
+def test_blocks_of_texts_are_held_once():
+    def batches():
+        for i in range(16):
+            yield pa.RecordBatch.from_pydict({"text": [str(i % 10) * 100_000] * 10})
+
+    before, held = pa.total_allocated_bytes(), []
+    for block in words.in_blocks(batches(), "text", 8_000_000):
+        assert words.column(block, "text").buffers()[2].address == block["text"].chunk(0).buffers()[2].address
+        held.append(pa.total_allocated_bytes() - before)
+        del block
+    assert len(held) == 2 and max(held) < 12_000_000
+
+
+def test_memory_is_released_after_a_function_has_dropped_its_own(monkeypatch):
+    events = []
+
+    class Large:
+        def __del__(self):
+            events.append("dropped")
+
+    @words.releasing
+    def doubled(batches):
+        large = Large()
+        for batch in batches:
+            yield 2 * batch
+
+    monkeypatch.setattr(words, "release_memory", lambda: events.append("released"))
+    assert list(doubled(iter([1, 2]))) == [2, 4] and events == ["dropped", "released"]
+
+
 def test_near_copies_link_as_all_pairs_do(docs):
     found = near_copies.near_copies(docs).where("doc_id IS NOT NULL").collect()
     prints = {r.doc_id: int(r.fingerprint, 16) for r in found}
@@ -179,6 +209,13 @@ def test_language_of_unseen_texts(spark):
     assert not any(r.accepted for r in found if r.doc_id >= 900)
 
 
+def test_training_needs_no_python_processes_for_its_shares(spark, monkeypatch):
+    rows = spark.createDataFrame([("en", f"the cat {i} and the dog") for i in range(20)] + [("fr", f"le chat {i} et le chien") for i in range(20)], "lang string, text string")
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", lambda *_: pytest.fail("a list was sent through Python processes"))
+    assert language_id.train(rows).languages == ["en", "fr"]
+    assert language_id.train(rows.where("lang IS NULL")).languages == ["und"]
+
+
 def test_rare_languages_are_learned_beside_many_copies(spark):
     rng = random.Random(4)
     kinds = {"aa": ["kala", "mako", "tiki", "lano"], "bb": ["strugh", "wexly", "brond", "quest"], "cc": ["zuzim", "ozzuv", "vizzu", "muzov"]}
